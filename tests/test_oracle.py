@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import invoicing, store
+from ledgerline.plans import changes, invoicing, store
 from tests.conftest import assert_same, data_dir, duck
 
 # (report, SQL, order matters)
@@ -71,6 +71,19 @@ CASES = [
     (store.foreign_key_check, store.FOREIGN_KEY_CHECK_SQL, False),
     (store.employees_with_managers, store.EMPLOYEES_WITH_MANAGERS_SQL, False),
     (store.employees_above_office_average, store.EMPLOYEES_ABOVE_OFFICE_AVERAGE_SQL, False),
+    (changes.update_customer_points, changes.UPDATE_CUSTOMER_POINTS_SQL, False),
+    (changes.delete_payment_where, changes.DELETE_PAYMENT_WHERE_SQL, False),
+    (changes.append_payments_generated_ids, changes.APPEND_PAYMENTS_GENERATED_IDS_SQL, False),
+    (changes.append_orders_named_columns, changes.APPEND_ORDERS_NAMED_COLUMNS_SQL, False),
+    (changes.load_order_intake, changes.LOAD_ORDER_INTAKE_SQL, False),
+    (changes.apply_payment_inserts, changes.APPLY_PAYMENT_INSERTS_SQL, False),
+    (changes.apply_payment_deletes, changes.APPLY_PAYMENT_DELETES_SQL, False),
+    (changes.payment_audit_log, changes.PAYMENT_AUDIT_LOG_SQL, False),
+    (changes.validate_payment_requests, changes.VALIDATE_PAYMENT_REQUESTS_SQL, False),
+    (changes.make_payment, changes.MAKE_PAYMENT_SQL, False),
+    (changes.view_update_due_date, changes.VIEW_UPDATE_DUE_DATE_SQL, False),
+    (changes.view_delete_invoice, changes.VIEW_DELETE_INVOICE_SQL, False),
+    (changes.view_restricted_invoices, changes.VIEW_RESTRICTED_INVOICES_SQL, False),
 ]
 
 
