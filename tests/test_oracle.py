@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import changes, invoicing, store
+from ledgerline.plans import blog, changes, invoicing, layout, maintenance, store
 from tests.conftest import assert_same, data_dir, duck
 
 # (report, SQL, order matters)
@@ -84,6 +84,23 @@ CASES = [
     (changes.view_update_due_date, changes.VIEW_UPDATE_DUE_DATE_SQL, False),
     (changes.view_delete_invoice, changes.VIEW_DELETE_INVOICE_SQL, False),
     (changes.view_restricted_invoices, changes.VIEW_RESTRICTED_INVOICES_SQL, False),
+    (maintenance.write_payments_audit, maintenance.WRITE_PAYMENTS_AUDIT_SQL, False),
+    (maintenance.audit_retention_purge, maintenance.AUDIT_RETENTION_PURGE_SQL, False),
+    (maintenance.audit_archive_report, maintenance.AUDIT_ARCHIVE_REPORT_SQL, False),
+    (layout.layout_customers_by_state, layout.LAYOUT_CUSTOMERS_BY_STATE_SQL, False),
+    (layout.layout_customers_state_points, layout.LAYOUT_CUSTOMERS_STATE_POINTS_SQL, False),
+    (layout.layout_audit_by_time, layout.LAYOUT_AUDIT_BY_TIME_SQL, False),
+    (layout.layout_name_prefix, layout.LAYOUT_NAME_PREFIX_SQL, False),
+    (layout.profile_cardinality, layout.PROFILE_CARDINALITY_SQL, False),
+    (layout.profile_prefix_selectivity, layout.PROFILE_PREFIX_SELECTIVITY_SQL, False),
+    (layout.profile_key_order, layout.PROFILE_KEY_ORDER_SQL, False),
+    (blog.post_postings, blog.POST_POSTINGS_SQL, False),
+    (blog.post_search_any, blog.POST_SEARCH_ANY_SQL, False),
+    (blog.post_relevance, blog.POST_RELEVANCE_SQL, True),
+    (blog.post_search_exclude, blog.POST_SEARCH_EXCLUDE_SQL, False),
+    (blog.post_search_require, blog.POST_SEARCH_REQUIRE_SQL, False),
+    (blog.post_search_phrase, blog.POST_SEARCH_PHRASE_SQL, False),
+    (blog.posts_like_phrase, blog.POSTS_LIKE_PHRASE_SQL, False),
 ]
 
 
