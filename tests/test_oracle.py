@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import blog, changes, invoicing, layout, maintenance, store
+from ledgerline.plans import blog, changes, invoicing, layout, maintenance, store, streams
 from tests.conftest import assert_same, data_dir, duck
 
 # (report, SQL, order matters)
@@ -101,6 +101,7 @@ CASES = [
     (blog.post_search_require, blog.POST_SEARCH_REQUIRE_SQL, False),
     (blog.post_search_phrase, blog.POST_SEARCH_PHRASE_SQL, False),
     (blog.posts_like_phrase, blog.POSTS_LIKE_PHRASE_SQL, False),
+    (streams.payment_change_stream, changes.PAYMENT_CHANGE_STREAM_SQL, False),
 ]
 
 
