@@ -461,6 +461,11 @@ def view_check_option_payment(spark: SparkSession, data_dir: str,
     return write_table(nxt, f"{out}/invoices")
 
 
+# With the default arguments the write would empty invoice 3's balance, so the
+# check option rejects it whenever invoice 3 is in the view: invoices stay as they are.
+VIEW_CHECK_OPTION_PAYMENT_SQL = "SELECT * FROM invoices"
+
+
 def view_restricted_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reader-facing view of invoices: payment columns hidden, overpaid
     invoices (data errors under review) hidden, and the published column names
