@@ -708,3 +708,30 @@ EMPLOYEES_ABOVE_OFFICE_AVERAGE_SQL = """
 SELECT employee_id, office_id, salary FROM employees e
 WHERE salary > (SELECT avg(salary) FROM employees i WHERE i.office_id = e.office_id)
 """
+
+
+# ---------------------------------------------------------------------------
+# Reusable SQL table functions (the get-clients procedures as SQL).
+
+CLIENT_FUNCTIONS = ("get_clients", "get_clients_by_state")
+
+# "state trimmed, ignoring case" in Spark SQL text (string literals unescape backslashes).
+_STATE_SPARK_SQL = r"upper(regexp_replace(state, '^\\s+|\\s+$', ''))"
+
+
+def register_client_functions(spark: SparkSession, customers: DataFrame,
+                              view_name: str = "customers_for_functions") -> None:
+    """Define ``get_clients()`` and ``get_clients_by_state(state)`` as SQL table
+    functions over ``customers``; drop them with ``drop_client_functions``."""
+    customers.createOrReplaceTempView(view_name)
+    columns = ", ".join(f"{name} {dtype.upper()}" for name, dtype in customers.dtypes)
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION get_clients()
+        RETURNS TABLE ({columns}) RETURN SELECT * FROM {view_name}""")
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION get_clients_by_state(p_state STRING)
+        RETURNS TABLE ({columns})
+        RETURN SELECT * FROM {view_name} WHERE {_STATE_SPARK_SQL} = upper(trim(p_state))""")
+
+
+def drop_client_functions(spark: SparkSession) -> None:
+    for name in CLIENT_FUNCTIONS:
+        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
