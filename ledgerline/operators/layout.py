@@ -16,23 +16,28 @@ from pyspark.sql import functions as F
 ROWS_PER_FILE = 1_000_000
 
 
-def _file_count(df: DataFrame, rows_per_file: int, minimum: int = 1) -> int:
+def file_count(df: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Files for a rewrite of ``df``: about ``rows_per_file`` rows each, and at
+    least one per core so the write uses the whole cluster."""
     rows = df.count()
-    return max(minimum, -(-rows // rows_per_file))
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_file))
 
 
 def write_partitioned(df: DataFrame, path: str, key: str, key_expr: Column,
-                      files_per_key: int = 1) -> DataFrame:
+                      tiebreak: list[str], num_files: int | None = None,
+                      rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write ``df`` into one folder per value of ``key_expr`` (stored as ``key``).
 
-    Rows are shuffled by the key plus a hash spread of ``files_per_key``
-    buckets, so a hot key is written by several tasks in parallel instead of
-    one, and no task writes a file for every key.  NULL keys get their own
-    folder.  Returns the written table, which prunes folders on ``key``.
+    Rows are range-partitioned on (key, tiebreak...), so a key holding a third
+    of the table spans many tasks and files while rare keys share one task;
+    each task writes files for only the one or two keys in its range.  NULL
+    keys get their own folder.  Returns the written table, which prunes
+    folders on ``key``.
     """
     keyed = df.withColumn(key, key_expr)
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_key))
-    keyed.repartition(key, spread).write.partitionBy(key).parquet(path)
+    files = num_files or file_count(df, rows_per_file)
+    (keyed.repartitionByRange(files, F.col(key), *[F.col(c) for c in tiebreak])
+     .write.partitionBy(key).parquet(path))
     return df.sparkSession.read.parquet(path)
 
 
@@ -45,7 +50,7 @@ def write_range_clustered(df: DataFrame, path: str, order: list[str | Column],
     within, so min/max statistics let a range filter skip whole files and row
     groups.  With ``partition_by``, files are also split into folders.
     """
-    files = num_files or _file_count(df, rows_per_file)
+    files = num_files or file_count(df, rows_per_file)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     if partition_by:
         clustered = df.repartitionByRange(files, F.col(partition_by), *cols)

@@ -37,8 +37,13 @@ def zero() -> Column:
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per ``change_id``; replays are exact copies, so any one will do."""
-    return changes.dropDuplicates(["change_id"])
+    """One row per ``change_id``.
+
+    Rows sharing a change id are exact copies (replays), so a hash distinct on
+    the whole row removes them; unlike keeping the first row per id, it runs
+    as a code-generated hash aggregate with map-side combining and no sort.
+    """
+    return changes.distinct()
 
 
 def is_quarantined(action: str = "action_type", amount: str = "amount") -> Column:
@@ -127,19 +132,29 @@ def change_deltas(resolved: DataFrame) -> DataFrame:
                     (F.coalesce(F.col("img_amount"), zero()) * sign).alias("delta")))
 
 
-def final_payments(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """The payments table after the whole feed.
+def touched_versions(base: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """For the payments the feed names: (their ids, their rows before, their rows after).
 
     Per payment the last valid change decides: an insert leaves its row, a
-    delete leaves nothing.  Payments no change names stay as they are.
+    delete leaves nothing.  The last change is a ``max_by`` per payment id, a
+    partial aggregate, so only one row per payment crosses the shuffle.
     """
     valid = distinct_changes(changes).filter(~is_quarantined())
     last = (valid.groupBy("payment_id")
             .agg(F.max_by(F.struct("action_type", *PAYMENT_VALUES), F.col("change_id")).alias("_l")))
-    inserted = (last.filter(F.col("_l.action_type") == INSERT)
-                .select("payment_id", *[F.col(f"_l.{c}").alias(c) for c in PAYMENT_VALUES]))
-    untouched = base.join(last.select("payment_id"), "payment_id", "left_anti")
-    return untouched.select(*base.columns).unionByName(inserted.select(*base.columns))
+    touched = last.select("payment_id")
+    before = base.join(touched, "payment_id", "left_semi")
+    after = (last.filter(F.col("_l.action_type") == INSERT)
+             .select("payment_id", *[F.col(f"_l.{c}").alias(c) for c in PAYMENT_VALUES])
+             .select(*base.columns))
+    return touched, before, after
+
+
+def final_payments(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The payments table after the whole feed; payments no change names stay."""
+    touched, _, after = touched_versions(base, changes)
+    untouched = base.join(touched, "payment_id", "left_anti")
+    return untouched.select(*base.columns).unionByName(after)
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str, table_name: str,

@@ -123,7 +123,7 @@ def append_orders_named_columns(spark: SparkSession, data_dir: str) -> DataFrame
     rows; they are written as new files of the orders table.
     """
     orders = _t(spark, data_dir, "store_orders")
-    intake = (_t(spark, data_dir, "order_intake").dropDuplicates(["intake_id"])
+    intake = (_t(spark, data_dir, "order_intake").distinct()
               .select("intake_id", "customer_id", "order_date", "status"))
     numbered = assign_ids(intake, "intake_id", "order_id", _max_id(orders, "order_id"))
     rows = conform(numbered.drop("intake_id"), orders)
@@ -162,7 +162,7 @@ def load_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     without its order.  Returns the loaded lines.
     """
     orders = _t(spark, data_dir, "store_orders")
-    intake = (_t(spark, data_dir, "order_intake").dropDuplicates(["intake_id"])
+    intake = (_t(spark, data_dir, "order_intake").distinct()
               .withColumn("reason", intake_rejection_reason()))
     out = new_output_dir(spark, "order_intake_load")
     checked = write_table(intake, f"{out}/checked")
@@ -307,13 +307,12 @@ def payment_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generic change log between payments before and after the feed.
 
     Only payment ids the feed names are compared; all other rows are equal in
-    both snapshots by construction.
+    both snapshots by construction, so the bulk of the table is read once by a
+    semi join and never shuffled.
     """
-    payments = _t(spark, data_dir, "payments")
-    changes = _t(spark, data_dir, "payment_changes")
-    new = propagate.final_payments(payments, changes)
-    return propagate.snapshot_diff(payments, new, "payment_id", "payments",
-                                   candidates=changes.select("payment_id"))
+    _, before, after = propagate.touched_versions(_t(spark, data_dir, "payments"),
+                                                  _t(spark, data_dir, "payment_changes"))
+    return propagate.snapshot_diff(before, after, "payment_id", "payments")
 
 
 # ---------------------------------------------------------------------------

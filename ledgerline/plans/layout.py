@@ -26,7 +26,7 @@ def layout_customers_by_state(spark: SparkSession, data_dir: str, state: str = "
     only that state's folder."""
     copy = layout.write_partitioned(read_table(spark, data_dir, "customers"),
                                     new_output_dir(spark, "customers_by_state"),
-                                    "state_key", text.normalized_code("state"))
+                                    "state_key", text.normalized_code("state"), ["customer_id"])
     return copy.filter(F.col("state_key") == F.lit(state.upper())).select(*CUSTOMERS_COLUMNS)
 
 
@@ -40,8 +40,7 @@ def layout_customers_state_points(spark: SparkSession, data_dir: str, state: str
     customers = read_table(spark, data_dir, "customers").withColumn(
         "state_key", text.normalized_code("state"))
     copy = layout.write_range_clustered(customers, new_output_dir(spark, "customers_state_points"),
-                                        ["points"], partition_by="state_key",
-                                        num_files=spark.sparkContext.defaultParallelism)
+                                        ["points"], partition_by="state_key")
     return (copy.filter((F.col("state_key") == F.lit(state.upper()))
                         & (F.col("points") > F.lit(min_points)))
             .select(*CUSTOMERS_COLUMNS))
@@ -60,8 +59,7 @@ def layout_audit_by_time(spark: SparkSession, data_dir: str,
     disjoint time range); a range read skips files outside ``[lo, hi)``."""
     audit = read_table(spark, data_dir, "payments_audit")
     copy = layout.write_range_clustered(audit, new_output_dir(spark, "payments_audit_by_time"),
-                                        ["action_date"],
-                                        num_files=spark.sparkContext.defaultParallelism)
+                                        ["action_date"])
     return copy.filter((F.col("action_date") >= F.lit(lo)) & (F.col("action_date") < F.lit(hi)))
 
 
@@ -80,7 +78,7 @@ def layout_name_prefix(spark: SparkSession, data_dir: str, prefix: str = "a") ->
     customers = read_table(spark, data_dir, "customers").withColumn(
         "name_key", layout.prefix_key("last_name", NAME_KEY_LENGTH))
     copy = layout.write_range_clustered(customers, new_output_dir(spark, "customers_by_name"),
-                                        ["name_key"], num_files=spark.sparkContext.defaultParallelism)
+                                        ["name_key"])
     probe = prefix.lower()[:NAME_KEY_LENGTH]
     return (copy.filter(F.col("name_key").startswith(probe)
                         & text.starts_with_ci("last_name", prefix))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.layout import file_count
 from ledgerline.session import new_output_dir
 from ledgerline.sources.sinks import write_table, write_typed
 from ledgerline.sources.tables import PAYMENTS_AUDIT_MAX_LENGTHS, PAYMENTS_AUDIT_SCHEMA, read_table
@@ -47,6 +48,18 @@ WHERE client_id IS NOT NULL AND date IS NOT NULL AND amount IS NOT NULL
 """
 
 
+def write_by_year(audit: DataFrame, path: str) -> None:
+    """Write audit rows into one folder per year of ``action_date``.
+
+    Rows are range-partitioned on the action time first, so each task holds a
+    contiguous stretch of time and writes files for one or two years, instead
+    of every task writing a small file into every year.
+    """
+    (audit.repartitionByRange(file_count(audit), "action_date")
+     .withColumn("action_year", F.year("action_date"))
+     .write.partitionBy("action_year").parquet(path))
+
+
 def purge_before(audit: DataFrame, cutoff: dt.datetime, column: str = "action_date") -> DataFrame:
     """Audit rows kept by retention: those on or after ``cutoff``.
 
@@ -64,7 +77,7 @@ def audit_retention_purge(spark: SparkSession, data_dir: str,
     cutoff = one_year_before(as_of)
     kept = purge_before(read_table(spark, data_dir, "payments_audit"), cutoff)
     out = new_output_dir(spark, "payments_audit_retained")
-    kept.withColumn("action_year", F.year("action_date")).write.partitionBy("action_year").parquet(out)
+    write_by_year(kept, out)
     return spark.read.parquet(out).drop("action_year")
 
 
@@ -81,7 +94,7 @@ def audit_archive_report(spark: SparkSession, data_dir: str,
     audit = read_table(spark, data_dir, "payments_audit")
     stale = audit.filter(F.col("action_date") < F.lit(cutoff))
     out = new_output_dir(spark, "payments_audit_archive")
-    stale.withColumn("action_year", F.year("action_date")).write.partitionBy("action_year").parquet(out)
+    write_by_year(stale, out)
     archive = spark.read.parquet(out)
     return (archive.groupBy("action_year", "action_type")
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum("amount").alias("amount_total"))

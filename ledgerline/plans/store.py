@@ -607,10 +607,13 @@ def order_item_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-line keys (order_id, product_id) held by two or more rows, with the
     number of distinct versions among them (NULL equal to NULL).
 
-    Two aggregations, both with map-side partial aggregation: exact copies
-    collapse first, so a hot product never lands in one task as raw rows.
+    Rows are shuffled once, on the key; both aggregations then run inside
+    the same tasks, because a partitioning on (order_id, product_id) already
+    clusters every finer grouping.  A key holds the lines of one order for
+    one product, so no group grows with the table, however popular the
+    product.
     """
-    items = _t(spark, data_dir, "order_items")
+    items = _t(spark, data_dir, "order_items").repartition("order_id", "product_id")
     versions = items.groupBy("order_id", "product_id", "quantity", "unit_price").agg(
         F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy("order_id", "product_id")
@@ -694,12 +697,14 @@ def employees_above_office_average(spark: SparkSession, data_dir: str) -> DataFr
     """Employees paid more than their own office's average salary.
 
     The correlated subquery becomes one aggregate per office joined back; a
-    NULL office forms no group, so its employees never qualify.
+    NULL office forms no group, so its employees never qualify.  The
+    per-office averages are one row per office, and adaptive execution
+    broadcasts them once their measured size is known.
     """
     e = _t(spark, data_dir, "employees")
     averages = (e.filter(F.col("office_id").isNotNull()).groupBy("office_id")
                 .agg(F.avg("salary").alias("_office_avg")))
-    return (e.join(broadcast_if_small(averages), "office_id")
+    return (e.join(averages, "office_id")
             .filter(F.col("salary") > F.col("_office_avg"))
             .select("employee_id", "office_id", "salary"))
 
