@@ -31,6 +31,15 @@ def in_year_of(c: str | Column, as_of: dt.datetime | dt.date) -> Column:
     return (col >= F.lit(lo)) & (col < F.lit(hi))
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal for a wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone shifts it when it is compared with TIMESTAMP_NTZ columns.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def month_name(c: str | Column) -> Column:
     """Full English month name ('January')."""
     return F.date_format(_col(c), "MMMM")

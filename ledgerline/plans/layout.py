@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import text
+from ledgerline.functions import dates, text
 from ledgerline.operators import layout, profile
 from ledgerline.session import new_output_dir
 from ledgerline.sources.tables import CUSTOMERS_COLUMNS, read_table
@@ -60,7 +60,7 @@ def layout_audit_by_time(spark: SparkSession, data_dir: str,
     audit = read_table(spark, data_dir, "payments_audit")
     copy = layout.write_range_clustered(audit, new_output_dir(spark, "payments_audit_by_time"),
                                         ["action_date"])
-    return copy.filter((F.col("action_date") >= F.lit(lo)) & (F.col("action_date") < F.lit(hi)))
+    return copy.filter((F.col("action_date") >= dates.ntz(lo)) & (F.col("action_date") < dates.ntz(hi)))
 
 
 LAYOUT_AUDIT_BY_TIME_SQL = """

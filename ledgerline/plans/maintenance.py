@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import ntz
 from ledgerline.operators.layout import file_count
 from ledgerline.session import new_output_dir
 from ledgerline.sources.sinks import write_table, write_typed
@@ -65,7 +66,7 @@ def purge_before(audit: DataFrame, cutoff: dt.datetime, column: str = "action_da
 
     The comparison is on the bare column, so it reaches the Parquet scan.
     """
-    return audit.filter(F.col(column) >= F.lit(cutoff))
+    return audit.filter(F.col(column) >= ntz(cutoff))
 
 
 def audit_retention_purge(spark: SparkSession, data_dir: str,
@@ -92,7 +93,7 @@ def audit_archive_report(spark: SparkSession, data_dir: str,
     partitioned by year, then report them by year and action from the archive."""
     cutoff = one_year_before(as_of)
     audit = read_table(spark, data_dir, "payments_audit")
-    stale = audit.filter(F.col("action_date") < F.lit(cutoff))
+    stale = audit.filter(F.col("action_date") < ntz(cutoff))
     out = new_output_dir(spark, "payments_audit_archive")
     write_by_year(stale, out)
     archive = spark.read.parquet(out)

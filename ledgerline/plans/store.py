@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import dates, text
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import broadcast_if_small, left_join_many
 from ledgerline.operators.subqueries import lookup_scalar, not_in
 from ledgerline.session import shared_dir
 from ledgerline.sources.tables import read_table, register_in_namespace, table_path
@@ -408,10 +408,14 @@ FROM shippers s CROSS JOIN products p
 
 
 def customers_orders_left(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers with their orders, customers without orders kept."""
+    """All customers with their orders, customers without orders kept.
+
+    Written so that a customer with a large share of all orders is split
+    across tasks (see ``operators.joins.left_join_many``).
+    """
     c = _t(spark, data_dir, "customers").select("customer_id", "first_name")
     o = _t(spark, data_dir, "store_orders").select("customer_id", "order_id")
-    return c.join(o, "customer_id", "left").select("customer_id", "first_name", "order_id")
+    return left_join_many(c, o, "customer_id").select("customer_id", "first_name", "order_id")
 
 
 CUSTOMERS_ORDERS_LEFT_SQL = """
@@ -439,7 +443,7 @@ def customers_orders_left_chain(spark: SparkSession, data_dir: str) -> DataFrame
     """Customers left-joined to orders and then to shippers; nothing is dropped."""
     c = _t(spark, data_dir, "customers").select("customer_id")
     o = _t(spark, data_dir, "store_orders").select("customer_id", "order_id", "shipper_id")
-    return (c.join(o, "customer_id", "left").join(_shippers(spark, data_dir), "shipper_id", "left")
+    return (left_join_many(c, o, "customer_id").join(_shippers(spark, data_dir), "shipper_id", "left")
             .select("customer_id", "order_id", "shipper_name"))
 
 

@@ -43,11 +43,15 @@ def build_session(master: str | None = None, app_name: str = "ledgerline",
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
+# Private folders made for local-mode sessions that name no shared folder.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
+def _master(spark: SparkSession) -> str:
     try:
-        return spark.sparkContext.master.startswith("local")
+        return spark.sparkContext.master
     except Exception:
-        return False
+        return spark.conf.get("spark.master", "") or ""
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -55,7 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Only a local-mode session without one gets a private folder, because there
-    every task runs on this machine.
+    every task runs on this machine; a cluster session without one is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -65,12 +69,18 @@ def shared_dir(spark: SparkSession) -> str:
             configured = None
     if configured:
         return configured.rstrip("/")
-    if not _is_local(spark):
+    if not _master(spark).startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    key = _master(spark)
+    if key not in _LOCAL_FOLDERS:
+        folder = tempfile.mkdtemp(prefix="ledgerline-")
+        try:
+            spark.sparkContext.setCheckpointDir(folder)
+        except Exception:
+            pass
+        _LOCAL_FOLDERS[key] = folder
+    return _LOCAL_FOLDERS[key].rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
