@@ -29,16 +29,40 @@ def column_cardinality(df: DataFrame) -> DataFrame:
     return _unpivot_stats(one, df.columns, ["row_count", "null_count", "distinct_count"])
 
 
-def approx_cardinality(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """Exact row count and a HyperLogLog++ distinct estimate for every column.
-
-    ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps the
-    error within a few percent while each column's sketch stays a few KB.
+def sketch_input(df: DataFrame, column: str) -> Column:
+    """The column in a form an HLL sketch accepts, one value per distinct value:
+    integers as BIGINT, strings as they are, anything else as its text."""
+    dtype = dict(df.dtypes)[column]
+    if dtype in ("tinyint", "smallint", "int", "bigint"):
+        return F.col(column).cast("bigint")
+    if dtype == "string":
+        return F.col(column)
+    return F.col(column).cast("string")
+
+
+def column_sketches(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One row: the row count and a mergeable HLL sketch per column.
+
+    Sketches of separate loads combine with ``hll_union_agg``, so a table's
+    distinct counts can be kept current without rescanning old data.
     """
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in df.columns:
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"approx_distinct__{c}"))
-    one = df.agg(*aggs)
+        aggs.append(F.hll_sketch_agg(sketch_input(df, c), lg_k).alias(f"sketch__{c}"))
+    return df.agg(*aggs)
+
+
+def approx_cardinality(df: DataFrame, table_name: str, lg_k: int = 14) -> DataFrame:
+    """Exact row count and an HLL distinct estimate for every column.
+
+    With ``lg_k`` = 14 a sketch holds 2^14 four-bit buckets (8 KB) and the
+    relative standard error is about 0.8%, so a 5% error is a six-sigma event.
+    The sketches are built by a partial aggregate on every task and merged
+    once; no value is shuffled.
+    """
+    sketches = column_sketches(df, lg_k)
+    one = sketches.select(
+        "rows", *[F.hll_sketch_estimate(f"sketch__{c}").alias(f"approx_distinct__{c}") for c in df.columns])
     for c in df.columns:
         one = one.withColumn(f"row_count__{c}", F.col("rows"))
     out = _unpivot_stats(one, df.columns, ["row_count", "approx_distinct"])
