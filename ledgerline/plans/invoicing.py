@@ -9,6 +9,7 @@ suite runs it in DuckDB and compares.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -341,3 +342,80 @@ def read_invoices_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 READ_INVOICES_TYPED_SQL = "SELECT * FROM invoices"
+
+# ---------------------------------------------------------------------------
+# Reports built on the open-balance view and on payments.
+
+AGING_AS_OF = dt.date(2024, 12, 31)
+
+# Aging buckets of an open balance: (label, last day past due in the bucket).
+AGING_BUCKETS = [("current", 0), ("1-30", 30), ("31-60", 60), ("61-90", 90)]
+AGING_LAST = "over 90"
+
+
+def aging_bucket(days_past_due):
+    """The aging label of an open invoice from its days past due."""
+    expr = None
+    for label, last in AGING_BUCKETS:
+        expr = F.when(days_past_due <= last, label) if expr is None else expr.when(days_past_due <= last, label)
+    return expr.otherwise(AGING_LAST)
+
+
+def invoice_aging_report(spark: SparkSession, data_dir: str, as_of: dt.date = AGING_AS_OF) -> DataFrame:
+    """Open balances per client and aging bucket (days past due on ``as_of``).
+
+    Reads the open-balance view; counts and sums per (client, bucket) are
+    partial aggregates, so a client with many open invoices is combined on
+    every task before the shuffle.
+    """
+    view = invoices_with_balance(spark, data_dir)
+    days = F.datediff(F.lit(as_of), F.col("due_date"))
+    return (view.withColumn("bucket", aging_bucket(days))
+            .groupBy("client_id", "bucket")
+            .agg(F.count(F.lit(1)).alias("invoice_count"), F.sum("balance").alias("balance_total")))
+
+
+INVOICE_AGING_REPORT_SQL = """
+SELECT client_id,
+       CASE WHEN DATE '2024-12-31' - due_date <= 0 THEN 'current'
+            WHEN DATE '2024-12-31' - due_date <= 30 THEN '1-30'
+            WHEN DATE '2024-12-31' - due_date <= 60 THEN '31-60'
+            WHEN DATE '2024-12-31' - due_date <= 90 THEN '61-90' ELSE 'over 90' END AS bucket,
+       count(*) AS invoice_count, sum(invoice_total - payment_total) AS balance_total
+FROM invoices WHERE invoice_total - payment_total > 0
+GROUP BY ALL
+"""
+
+# Payment method codes and their names; any other code is reported as unknown.
+PAYMENT_METHOD_NAMES = {1: "Card", 2: "Cash", 3: "Transfer"}
+UNKNOWN_METHOD = "Unknown"
+
+
+def payment_method_name(code_col: str = "payment_method"):
+    code = F.col(code_col)
+    expr = None
+    for value, name in PAYMENT_METHOD_NAMES.items():
+        expr = F.when(code == value, name) if expr is None else expr.when(code == value, name)
+    return expr.otherwise(UNKNOWN_METHOD)
+
+
+def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per month and payment method: count, exact total, and how many
+    lack an amount.  Method names come from a fixed code list, so no join is
+    needed; unknown codes are kept under their own name."""
+    pay = read_table(spark, data_dir, "payments")
+    return (pay.groupBy(F.trunc("date", "month").alias("month"),
+                        payment_method_name().alias("method"))
+            .agg(F.count(F.lit(1)).alias("payment_count"),
+                 F.sum("amount").alias("amount_total"),
+                 F.count_if(F.col("amount").isNull()).alias("missing_amounts")))
+
+
+PAYMENT_METHOD_MIX_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+       CASE payment_method WHEN 1 THEN 'Card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'Transfer' ELSE 'Unknown' END
+         AS method,
+       count(*) AS payment_count, sum(amount) AS amount_total,
+       count(*) FILTER (WHERE amount IS NULL) AS missing_amounts
+FROM payments GROUP BY ALL
+"""

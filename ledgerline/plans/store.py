@@ -744,3 +744,27 @@ def register_client_functions(spark: SparkSession, customers: DataFrame,
 def drop_client_functions(spark: SparkSession) -> None:
     for name in CLIENT_FUNCTIONS:
         spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
+
+
+# ---------------------------------------------------------------------------
+# Order fulfilment by year.
+
+
+def order_status_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per order year and status name, with how many have shipped and
+    the average days from order to shipment (NULL when none shipped)."""
+    o = _t(spark, data_dir, "store_orders")
+    shipped = F.col("shipped_date").isNotNull()
+    return (o.groupBy(F.year("order_date").alias("order_year"), _status_name().alias("status_name"))
+            .agg(F.count(F.lit(1)).alias("order_count"),
+                 F.count_if(shipped).alias("shipped_count"),
+                 F.avg(F.datediff("shipped_date", "order_date")).alias("avg_days_to_ship")))
+
+
+ORDER_STATUS_BY_YEAR_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS order_year,
+       CASE status WHEN 1 THEN 'Open' WHEN 2 THEN 'In transit' WHEN 3 THEN 'Fulfilled' END AS status_name,
+       count(*) AS order_count, count(shipped_date) AS shipped_count,
+       avg(shipped_date - order_date) AS avg_days_to_ship
+FROM store_orders GROUP BY ALL
+"""
