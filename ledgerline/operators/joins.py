@@ -1,10 +1,10 @@
 """Join helpers.
 
-Spark picks the join algorithm.  The only explicit broadcasts here are for a
-side whose size has been checked (``broadcast_if_small``) or is one row by
-construction (a global aggregate).  Anything else is left to the planner and
-to adaptive execution, which converts a sort-merge join into a broadcast join
-only after measuring the real size, and splits skewed partitions.
+Spark picks the join algorithm.  The only explicit broadcast here is for a
+side whose size has been checked (``broadcast_if_small``); one-row lookups
+are scalar subqueries.  Anything else is left to the planner and to adaptive
+execution, which converts a sort-merge join into a broadcast join only after
+measuring the real size, and splits skewed partitions of inner joins.
 """
 
 from __future__ import annotations

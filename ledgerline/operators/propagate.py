@@ -28,7 +28,6 @@ from ledgerline.functions.dates import utc_wall_time
 INSERT = "Insert"
 DELETE = "Delete"
 PAYMENT_VALUES = ["client_id", "invoice_id", "date", "amount", "payment_method"]
-AUDIT_COLUMNS = ["client_id", "date", "amount", "action_type", "action_date"]
 
 
 def zero() -> Column:

@@ -43,8 +43,6 @@ PAYMENTS_AUDIT_MAX_LENGTHS = {"action_type": 50}
 
 CUSTOMERS_COLUMNS = ["customer_id", "first_name", "last_name", "birth_date",
                      "phone", "state", "points"]
-STORE_ORDERS_COLUMNS = ["order_id", "customer_id", "order_date", "status",
-                        "comments", "shipped_date", "shipper_id"]
 
 
 def table_path(data_dir: str, name: str) -> str:
