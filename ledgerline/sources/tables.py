@@ -75,10 +75,12 @@ def check_schema(actual: T.StructType, declared: T.StructType) -> None:
 def read_typed(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Read ``path`` under a declared schema, failing on any type mismatch.
 
-    The schema in the file footers is checked before any row is read, and the
-    result is selected in declared column order; nothing is cast silently.
+    Every file's footer is read (in parallel) and merged before any row is
+    read, so one file holding another type fails the read instead of being
+    widened or cast; the merged schema must then match the declaration.  The
+    result is selected in declared column order.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.option("mergeSchema", "true").parquet(path)
     check_schema(df.schema, declared)
     return df.select(*[field.name for field in declared.fields])
 

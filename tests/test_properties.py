@@ -125,3 +125,13 @@ def test_time_layout_skips_files(spark):
     assert df.count() >= 0
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(action_date), GreaterThanOrEqual(action_date" in plan
+
+
+def test_typed_read_fails_when_one_file_differs(spark):
+    folder = tempfile.mkdtemp(prefix="typed-files-")
+    table = os.path.join(folder, "invoices.parquet")
+    good = read_table(spark, data_dir("odd"), "invoices").limit(3)
+    good.write.parquet(table)
+    good.withColumn("client_id", F.col("client_id").cast("int")).write.mode("append").parquet(table)
+    with pytest.raises(Exception):
+        read_typed(spark, table, INVOICES_SCHEMA).collect()
