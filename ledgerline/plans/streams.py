@@ -41,8 +41,10 @@ def payment_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     state = f"{out}/state"
     run_change_stream(spark, table_path(data_dir, "payment_changes"),
                       table_path(data_dir, "payments"), state)
-    write_table(stream.audit_rows(spark, state), f"{out}/audit_added")
+    effects = write_table(stream.current_effects(spark, state), f"{out}/effects")
+    write_table(stream.audit_rows(spark, state, effects), f"{out}/audit_added")
+    write_table(stream.quarantined(spark, state), f"{out}/quarantine")
     write_table(stream.payments_state(spark, state, read_table(spark, data_dir, "payments")),
                 f"{out}/payments")
-    return write_table(stream.invoice_totals(spark, state, read_table(spark, data_dir, "invoices")),
-                       f"{out}/invoices")
+    return write_table(stream.invoice_totals(spark, state, read_table(spark, data_dir, "invoices"),
+                                             effects), f"{out}/invoices")

@@ -17,9 +17,11 @@ no watermark is needed.
 
 Folders under the state directory:
 ``changes/epoch=N``     the distinct changes received in batch N
-``touched/epoch=N``     the payment ids batch N re-resolved
-``effects/epoch=N``     the resolved changes of those payments
-``quarantine/epoch=N``  inserts without an amount received in batch N
+``effects/epoch=N``     the effective changes of the payments batch N named
+
+The payments a batch re-resolved are exactly the payment ids of its stored
+changes, and the quarantined inserts are the stored inserts without an
+amount, so neither needs a folder of its own.
 """
 
 from __future__ import annotations
@@ -45,12 +47,7 @@ class PaymentChangeSink:
         spark = batch.sparkSession
         received = propagate.distinct_changes(batch)
         received.write.mode("overwrite").parquet(self._path("changes", epoch))
-        arrived = spark.read.parquet(self._path("changes", epoch))
-        arrived.filter(propagate.is_quarantined()).write.mode("overwrite").parquet(
-            self._path("quarantine", epoch))
-        touched = arrived.select("payment_id").distinct()
-        touched.write.mode("overwrite").parquet(self._path("touched", epoch))
-        touched = spark.read.parquet(self._path("touched", epoch))
+        touched = spark.read.parquet(self._path("changes", epoch)).select("payment_id").distinct()
         history = (spark.read.parquet(f"{self.state_dir}/changes")
                    .filter(F.col("epoch") <= epoch).drop("epoch")
                    .join(touched, "payment_id", "left_semi"))
@@ -77,20 +74,28 @@ def current_effects(spark: SparkSession, state_dir: str) -> DataFrame:
     aggregation), then joined back on (payment id, batch).
     """
     state = state_dir.rstrip("/")
-    latest = (spark.read.parquet(f"{state}/touched").groupBy("payment_id")
+    latest = (spark.read.parquet(f"{state}/changes").groupBy("payment_id")
               .agg(F.max("epoch").alias("epoch")))
     effects = spark.read.parquet(f"{state}/effects")
     return effects.join(latest, ["payment_id", "epoch"], "left_semi")
 
 
-def audit_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Inserts received without an amount; they had no effect."""
+    changes = spark.read.parquet(f"{state_dir.rstrip('/')}/changes").drop("epoch")
+    return propagate.distinct_changes(changes).filter(propagate.is_quarantined())
+
+
+def audit_rows(spark: SparkSession, state_dir: str, effects: DataFrame | None = None) -> DataFrame:
     """The audit log rows of every effective change, each exactly once."""
-    return propagate.change_audit(current_effects(spark, state_dir))
+    return propagate.change_audit(effects if effects is not None else current_effects(spark, state_dir))
 
 
-def invoice_totals(spark: SparkSession, state_dir: str, invoices: DataFrame) -> DataFrame:
+def invoice_totals(spark: SparkSession, state_dir: str, invoices: DataFrame,
+                   effects: DataFrame | None = None) -> DataFrame:
     """Invoices with paid totals brought up to date by the current effects."""
-    return propagate.apply_deltas(invoices, propagate.change_deltas(current_effects(spark, state_dir)))
+    current = effects if effects is not None else current_effects(spark, state_dir)
+    return propagate.apply_deltas(invoices, propagate.change_deltas(current))
 
 
 def payments_state(spark: SparkSession, state_dir: str, base: DataFrame) -> DataFrame:

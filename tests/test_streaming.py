@@ -56,7 +56,7 @@ def test_stream_with_restart_equals_batch(spark):
     con = duck(folder)
     assert_same(invoices.collect(), con.execute(INVOICE_SQL).fetchall())
     assert_same(stream.audit_rows(spark, state).collect(), con.execute(AUDIT_SQL).fetchall())
-    epochs = spark.read.parquet(os.path.join(state, "touched")).select("epoch").distinct().count()
+    epochs = spark.read.parquet(os.path.join(state, "changes")).select("epoch").distinct().count()
     assert epochs > 2
 
 
