@@ -43,15 +43,18 @@ def write_partitioned(df: DataFrame, path: str, key: str, key_expr: Column,
 
 def write_range_clustered(df: DataFrame, path: str, order: list[str | Column],
                           num_files: int | None = None, partition_by: str | None = None,
-                          rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+                          rows_per_file: int = ROWS_PER_FILE,
+                          tiebreak: list[str] | None = None) -> DataFrame:
     """Write ``df`` range-partitioned and sorted on ``order``.
 
     Every file covers a disjoint range of the leading sort key and is sorted
     within, so min/max statistics let a range filter skip whole files and row
-    groups.  With ``partition_by``, files are also split into folders.
+    groups.  ``tiebreak`` columns extend the range key so that many rows with
+    one value of ``order`` are still cut into several files.  With
+    ``partition_by``, files are also split into folders.
     """
     files = num_files or file_count(df, rows_per_file)
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    cols = [F.col(c) if isinstance(c, str) else c for c in list(order) + list(tiebreak or [])]
     if partition_by:
         clustered = df.repartitionByRange(files, F.col(partition_by), *cols)
         clustered = clustered.sortWithinPartitions(F.col(partition_by), *cols)

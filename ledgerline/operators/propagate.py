@@ -10,7 +10,8 @@ an earlier insert — and subtracts its amount (NULL counting 0); otherwise it
 does nothing.  Every effective change yields one audit row.
 
 Everything here is keyed by payment id.  The per-payment order is resolved
-with a ``lag`` over a window partitioned by payment id, invoice deltas are
+with a look-back that stays balanced even if one payment id carried a third
+of the feed (``operators.sequence.previous_in_key``), invoice deltas are
 summed per invoice (map-side partial aggregation collapses busy invoices), and
 only invoices that a change touches are joined, never the whole payment table
 with itself.
@@ -20,10 +21,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import utc_wall_time
+from ledgerline.operators.sequence import previous_in_key
 
 INSERT = "Insert"
 DELETE = "Delete"
@@ -96,14 +98,11 @@ def resolve_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     base_rows = base.select("payment_id", *[F.col(c).alias(f"base_{c}") for c in PAYMENT_VALUES],
                             F.lit(True).alias("base_exists"))
     staged = valid.join(base_rows, "payment_id", "left")
-    order = Window.partitionBy("payment_id").orderBy("change_id")
-    prev_type = F.lag("action_type").over(order)
-    staged = staged.withColumn("_prev_type", prev_type)
-    for c in PAYMENT_VALUES:
-        staged = staged.withColumn(f"_prev_{c}", F.lag(c).over(order))
+    staged = previous_in_key(staged, "payment_id", "change_id", ["action_type", *PAYMENT_VALUES],
+                             prefix="_prev_")
     is_insert = F.col("action_type") == INSERT
-    from_prev = F.col("_prev_type") == INSERT
-    from_base = F.col("_prev_type").isNull() & F.coalesce(F.col("base_exists"), F.lit(False))
+    from_prev = F.col("_prev_action_type") == INSERT
+    from_base = F.col("_prev_action_type").isNull() & F.coalesce(F.col("base_exists"), F.lit(False))
     effective = is_insert | (~is_insert & (F.coalesce(from_prev, F.lit(False)) | from_base))
     images = {}
     for c in PAYMENT_VALUES:

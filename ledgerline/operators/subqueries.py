@@ -93,6 +93,10 @@ def not_in(df: DataFrame, key: str, values: DataFrame, value_key: str) -> DataFr
 
 
 def semi_join(df: DataFrame, key: str, values: DataFrame, value_key: str) -> DataFrame:
-    """``key IN (SELECT value_key ...)`` or ``= ANY``: each row of ``df`` at most once."""
-    right = values.select(F.col(value_key).alias("_in_key"))
+    """``key IN (SELECT value_key ...)`` or ``= ANY``: each row of ``df`` at most once.
+
+    The subquery is reduced to its distinct values first (a partial aggregate),
+    so a value repeated in a third of its rows reaches the join once.
+    """
+    right = values.select(F.col(value_key).alias("_in_key")).distinct()
     return df.join(right, F.col(key) == F.col("_in_key"), "left_semi")

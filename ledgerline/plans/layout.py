@@ -40,7 +40,8 @@ def layout_customers_state_points(spark: SparkSession, data_dir: str, state: str
     customers = read_table(spark, data_dir, "customers").withColumn(
         "state_key", text.normalized_code("state"))
     copy = layout.write_range_clustered(customers, new_output_dir(spark, "customers_state_points"),
-                                        ["points"], partition_by="state_key")
+                                        ["points"], partition_by="state_key",
+                                        tiebreak=["customer_id"])
     return (copy.filter((F.col("state_key") == F.lit(state.upper()))
                         & (F.col("points") > F.lit(min_points)))
             .select(*CUSTOMERS_COLUMNS))
@@ -59,7 +60,7 @@ def layout_audit_by_time(spark: SparkSession, data_dir: str,
     disjoint time range); a range read skips files outside ``[lo, hi)``."""
     audit = read_table(spark, data_dir, "payments_audit")
     copy = layout.write_range_clustered(audit, new_output_dir(spark, "payments_audit_by_time"),
-                                        ["action_date"])
+                                        ["action_date"], tiebreak=["client_id", "date", "amount"])
     return copy.filter((F.col("action_date") >= dates.ntz(lo)) & (F.col("action_date") < dates.ntz(hi)))
 
 
@@ -78,7 +79,7 @@ def layout_name_prefix(spark: SparkSession, data_dir: str, prefix: str = "a") ->
     customers = read_table(spark, data_dir, "customers").withColumn(
         "name_key", layout.prefix_key("last_name", NAME_KEY_LENGTH))
     copy = layout.write_range_clustered(customers, new_output_dir(spark, "customers_by_name"),
-                                        ["name_key"])
+                                        ["name_key"], tiebreak=["customer_id"])
     probe = prefix.lower()[:NAME_KEY_LENGTH]
     return (copy.filter(F.col("name_key").startswith(probe)
                         & text.starts_with_ci("last_name", prefix))

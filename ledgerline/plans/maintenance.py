@@ -52,11 +52,12 @@ WHERE client_id IS NOT NULL AND date IS NOT NULL AND amount IS NOT NULL
 def write_by_year(audit: DataFrame, path: str) -> None:
     """Write audit rows into one folder per year of ``action_date``.
 
-    Rows are range-partitioned on the action time first, so each task holds a
-    contiguous stretch of time and writes files for one or two years, instead
-    of every task writing a small file into every year.
+    Rows are range-partitioned on the action time first (other columns break
+    ties, so many rows at one instant still spread over tasks), so each task
+    holds a contiguous stretch of time and writes files for one or two years,
+    instead of every task writing a small file into every year.
     """
-    (audit.repartitionByRange(file_count(audit), "action_date")
+    (audit.repartitionByRange(file_count(audit), "action_date", "client_id", "date", "amount")
      .withColumn("action_year", F.year("action_date"))
      .write.partitionBy("action_year").parquet(path))
 

@@ -568,9 +568,11 @@ CUSTOMERS_BY_STATE_IFNULL_SQL = "SELECT * FROM customers WHERE state IS NOT NULL
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whose id appears on no order (an anti join)."""
+    """Customers whose id appears on no order (an anti join against the
+    distinct customer ids of orders, so a busy customer's orders are combined
+    before the shuffle)."""
     c = _t(spark, data_dir, "customers")
-    o = _t(spark, data_dir, "store_orders").select("customer_id")
+    o = _t(spark, data_dir, "store_orders").select("customer_id").distinct()
     return c.join(o, "customer_id", "left_anti")
 
 

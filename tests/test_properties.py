@@ -135,3 +135,18 @@ def test_typed_read_fails_when_one_file_differs(spark):
     good.withColumn("client_id", F.col("client_id").cast("int")).write.mode("append").parquet(table)
     with pytest.raises(Exception):
         read_typed(spark, table, INVOICES_SCHEMA).collect()
+
+
+def test_previous_in_key_equals_lag_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from ledgerline.operators.sequence import previous_in_key
+
+    # One key holds most rows; order values are unique and unevenly spread.
+    rows = [(7 if i % 3 else i % 11, i * 3 + (i % 5), f"v{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, o long, v string")
+    got = previous_in_key(df, "k", "o", ["v"], width=17, low=0)
+    want = df.withColumn("_prev_v", F.lag("v").over(Window.partitionBy("k").orderBy("o")))
+    assert sorted(got.collect()) == sorted(want.collect())
+    auto = previous_in_key(df, "k", "o", ["v"])
+    assert sorted(auto.collect()) == sorted(want.collect())
