@@ -40,6 +40,12 @@ def ntz(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def clock(as_of: dt.datetime) -> dict[str, Column]:
+    """``NOW()``, ``CURDATE()`` and ``CURTIME()`` for a run time given as ``as_of``."""
+    return {"now": ntz(as_of), "current_date": F.lit(as_of.date()),
+            "current_time": F.lit(as_of.strftime("%H:%M:%S"))}
+
+
 def month_name(c: str | Column) -> Column:
     """Full English month name ('January')."""
     return F.date_format(_col(c), "MMMM")

@@ -271,3 +271,24 @@ def test_excluding_a_word_removes_the_post(spark):
                                   "post_id long, title string, body string"))
     got = {r.post_id for r in blog.post_search_exclude(spark, folder, "react", "redux").collect()}
     assert got == {2}
+
+
+# --- empty tables and the clock -----------------------------------------------------------------
+
+def test_summaries_of_empty_tables(spark):
+    folder = tables(spark, invoices=([], INVOICES))
+    r = invoicing.invoice_summary(spark, folder).first()
+    assert (r.invoice_count, r.highest, r.lowest, r.average_total, r.total_sum) == (0, None, None, None, None)
+    assert invoicing.unpaid_invoices_by_client(spark, folder).count() == 0
+    u = invoicing.unpaid_invoices_for_client(spark, folder).first()
+    assert (u.invoices_count, u.invoices_total) == (0, None)
+    assert invoicing.invoices_above_all(spark, folder).count() == 0
+
+
+def test_clock_reads_the_run_time(spark):
+    from ledgerline.functions.dates import clock
+
+    row = spark.range(1).select(*[c.alias(k) for k, c in clock(dt.datetime(2000, 6, 15, 8, 30, 5)).items()]).first()
+    assert row.now == dt.datetime(2000, 6, 15, 8, 30, 5)
+    assert row.current_date == dt.date(2000, 6, 15)
+    assert row.current_time == "08:30:05"
