@@ -16,7 +16,9 @@ def run_change_stream(spark: SparkSession, changes_path: str, payments_path: str
                       max_files_per_trigger: int | None = None) -> None:
     """Process every change file under ``changes_path`` that is not yet processed.
 
-    Restarting with the same ``state_dir`` continues from the checkpoint.
+    ``changes_path`` is a folder the changes arrive in (a single local file is
+    watched through its folder).  Restarting with the same ``state_dir``
+    continues from the checkpoint.
     """
     schema = spark.read.parquet(changes_path).schema
     reader = spark.readStream.schema(schema)
@@ -24,27 +26,31 @@ def run_change_stream(spark: SparkSession, changes_path: str, payments_path: str
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = changes_path.rstrip("/")
     if os.path.isfile(source):
-        # A file source watches a folder; a single file is watched through its folder.
         folder, name = os.path.split(source)
         reader = reader.option("pathGlobFilter", name)
         source = folder
-    query = stream.start(spark, reader.parquet(source), payments_path, state_dir)
+    query = stream.start(spark, reader.parquet(source), spark.read.parquet(payments_path), state_dir)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def change_types(spark: SparkSession, changes_path: str) -> dict[str, str]:
+    """Column types of the change feed, to turn the stream's text back into values."""
+    return dict(spark.read.parquet(changes_path).dtypes)
+
+
 def payment_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream payment_changes into invoice totals, the audit log and the payments
-    state; return the invoices after the whole stream."""
+    """Stream payment_changes into invoice totals, the audit log, the quarantine
+    and the payments state; return the invoices after the whole stream."""
     out = new_output_dir(spark, "payment_change_stream")
     state = f"{out}/state"
-    run_change_stream(spark, table_path(data_dir, "payment_changes"),
-                      table_path(data_dir, "payments"), state)
-    effects = write_table(stream.current_effects(spark, state), f"{out}/effects")
-    write_table(stream.audit_rows(spark, state, effects), f"{out}/audit_added")
-    write_table(stream.quarantined(spark, state), f"{out}/quarantine")
-    write_table(stream.payments_state(spark, state, read_table(spark, data_dir, "payments")),
-                f"{out}/payments")
-    return write_table(stream.invoice_totals(spark, state, read_table(spark, data_dir, "invoices"),
-                                             effects), f"{out}/invoices")
+    changes_path = table_path(data_dir, "payment_changes")
+    run_change_stream(spark, changes_path, table_path(data_dir, "payments"), state)
+    types = change_types(spark, changes_path)
+    effects = write_table(stream.current_effects(spark, state, types), f"{out}/effects")
+    write_table(stream.audit_rows(effects), f"{out}/audit_added")
+    write_table(stream.quarantined(spark, state, types), f"{out}/quarantine")
+    write_table(stream.payments_state(read_table(spark, data_dir, "payments"), effects), f"{out}/payments")
+    return write_table(stream.invoice_totals(read_table(spark, data_dir, "invoices"), effects),
+                       f"{out}/invoices")

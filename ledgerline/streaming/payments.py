@@ -1,104 +1,206 @@
 """Keep invoice paid totals and the payment audit log current from a stream of
 payment changes.
 
-The stream is processed with ``foreachBatch``.  Every micro-batch writes only
-folders named by its own batch id, with overwrite, so a batch that Spark
-replays after a failure rewrites the same files and changes nothing.  Progress
-lives in the query's checkpoint, so a stopped job restarts where it left off.
-
-Changes may arrive late (in a later batch than their change order), which can
-change the effect of changes already seen: a delete that found nothing may
-become effective once the insert it names arrives.  So each batch re-resolves,
-for the payments it touches, their whole change history in change order, and
-records the result under its batch id.  The current effect of a payment is
-the one recorded by the last batch that touched it.  Signed sums commute, so
-invoice totals are the base totals plus the sum of the current effects, and
-no watermark is needed.
-
-Folders under the state directory:
-``changes/epoch=N``     the distinct changes received in batch N
-``effects/epoch=N``     the effective changes of the payments batch N named
-
-The payments a batch re-resolved are exactly the payment ids of its stored
-changes, and the quarantined inserts are the stored inserts without an
-amount, so neither needs a folder of its own.
+The work is a stateful streaming operator keyed by payment id
+(``applyInPandasWithState``).  The state of a payment is its own change
+history — normally an insert and perhaps a delete — and the effects already
+reported for it.  Each micro-batch joins its changes to the base payments
+(a stream-static join), hands every payment it names to the operator, and the
+operator re-resolves that payment's history in change order and reports only
+what changed: ``+1`` for an effect that appears, ``-1`` for one that no longer
+holds.  So a change that arrives late (in a later batch than its change
+order) retracts and replaces effects reported earlier, and a batch costs work
+in proportion to its own changes, not to everything received before.
+
+``foreachBatch`` writes each batch's effect deltas to a folder named by the
+batch id, with overwrite; a batch Spark replays after a failure recomputes the
+same deltas from the same state version and rewrites the same folder.  The
+query's checkpoint holds the progress and the state, so a stopped stream
+restarts where it left off.
+
+Current effects are the deltas summed per effect; signed sums commute, so
+invoice totals are the base totals plus the current effects, and no watermark
+is needed.  State never expires, since no bound on lateness is assumed.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.operators import propagate
 
+INSERT, DELETE = propagate.INSERT, propagate.DELETE
+VALUES = ["client_id", "invoice_id", "date", "amount", "payment_method"]
 
-class PaymentChangeSink:
-    """The ``foreachBatch`` function of the payment change stream."""
+# Everything crosses into Python as text, so ids keep every digit and NULLs stay NULLs.
+_CHANGE_FIELDS = ["change_id", "action_type", "changed_at", *VALUES]
+_OUTPUT_FIELDS = ["payment_id", "kind", "sign", "change_id", "action_type", "changed_at", *VALUES]
+OUTPUT_SCHEMA = ", ".join(f"{c} {'int' if c == 'sign' else 'string'}" for c in _OUTPUT_FIELDS)
+STATE_SCHEMA = "history string, reported string, base string"
+
+
+def _as_text(df: DataFrame, prefix: str = "") -> list:
+    """Columns of a change or payment row as text; the time as epoch microseconds."""
+    cols = []
+    for c in df.columns:
+        if c == "changed_at":
+            cols.append(F.unix_micros(F.col(c)).cast("string").alias(prefix + c))
+        else:
+            cols.append(F.col(c).cast("string").alias(prefix + c))
+    return cols
 
-    def __init__(self, base_payments_path: str, state_dir: str):
-        self.base_payments_path = base_payments_path
-        self.state_dir = state_dir.rstrip("/")
 
-    def _path(self, part: str, epoch: int) -> str:
-        return f"{self.state_dir}/{part}/epoch={epoch}"
+def _quarantined(change: dict) -> bool:
+    """An insert without an amount cannot be applied."""
+    return change["action_type"] == INSERT and change["amount"] is None
 
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        received = propagate.distinct_changes(batch)
-        received.write.mode("overwrite").parquet(self._path("changes", epoch))
-        touched = spark.read.parquet(self._path("changes", epoch)).select("payment_id").distinct()
-        history = (spark.read.parquet(f"{self.state_dir}/changes")
-                   .filter(F.col("epoch") <= epoch).drop("epoch")
-                   .join(touched, "payment_id", "left_semi"))
-        base = spark.read.parquet(self.base_payments_path).join(touched, "payment_id", "left_semi")
-        resolved = propagate.resolve_changes(base, history).filter("effective")
-        resolved.write.mode("overwrite").parquet(self._path("effects", epoch))
 
+def _resolve(history: list[dict], base: dict | None) -> dict[str, dict]:
+    """Effective changes of one payment's history, keyed by change id.
+
+    A delete counts when the previous change is an insert (it removes that
+    row) or when it is the first change and the base row exists.
+    """
+    effects, prev = {}, None
+    valid = [c for c in history if not _quarantined(c)]
+    for change in sorted(valid, key=lambda c: int(c["change_id"])):
+        if change["action_type"] == INSERT:
+            image = {k: change[k] for k in VALUES}
+        elif prev is None:
+            image = base
+        elif prev["action_type"] == INSERT:
+            image = {k: prev[k] for k in VALUES}
+        else:
+            image = None
+        if image is not None:
+            effects[change["change_id"]] = {"action_type": change["action_type"],
+                                            "changed_at": change["changed_at"], **image}
+        prev = change
+    return effects
+
+
+def resolve_payment(key: tuple, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    """The stateful step for one payment id: merge new changes, re-resolve,
+    report the difference from what was reported before."""
+    (payment_id,) = key
+    if state.exists:
+        history_json, reported_json, base_json = state.get
+        history, reported, base = json.loads(history_json), json.loads(reported_json), json.loads(base_json)
+    else:
+        history, reported, base = [], {}, None
+    seen = {c["change_id"] for c in history}
+    out = []
+    for pdf in batches:
+        pdf = pdf.astype(object).where(pd.notna(pdf), None)
+        for row in pdf.to_dict("records"):
+            if row["base_payment_id"] is not None:
+                base = {k: row[f"base_{k}"] for k in VALUES}
+            if row["change_id"] in seen:
+                continue
+            seen.add(row["change_id"])
+            change = {k: row[k] for k in _CHANGE_FIELDS}
+            history.append(change)
+            if _quarantined(change):
+                out.append({"payment_id": payment_id, "kind": "quarantine", "sign": 1, **change})
+    effects = _resolve(history, base)
+    for change_id, effect in reported.items():
+        if effects.get(change_id) != effect:
+            out.append({"payment_id": payment_id, "kind": "effect", "sign": -1,
+                        "change_id": change_id, **effect})
+    for change_id, effect in effects.items():
+        if reported.get(change_id) != effect:
+            out.append({"payment_id": payment_id, "kind": "effect", "sign": 1,
+                        "change_id": change_id, **effect})
+    state.update((json.dumps(history), json.dumps(effects), json.dumps(base)))
+    if out:
+        yield pd.DataFrame(out, columns=_OUTPUT_FIELDS)
+
+
+class DeltaSink:
+    """``foreachBatch``: write the batch's deltas under its own batch id."""
+
+    def __init__(self, state_dir: str):
+        self.state_dir = state_dir.rstrip("/")
+
+    def __call__(self, deltas: DataFrame, epoch: int) -> None:
+        deltas.write.mode("overwrite").parquet(f"{self.state_dir}/deltas/epoch={epoch}")
 
-def start(spark: SparkSession, changes_stream: DataFrame, base_payments_path: str, state_dir: str,
+
+def start(spark: SparkSession, changes_stream: DataFrame, base: DataFrame, state_dir: str,
           available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what is there and stops."""
-    sink = PaymentChangeSink(base_payments_path, state_dir)
-    writer = (changes_stream.writeStream.foreachBatch(sink)
-              .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint"))
+    changes = changes_stream.select(*_as_text(changes_stream.select("payment_id", *_CHANGE_FIELDS)))
+    base_rows = base.select(*_as_text(base.select("payment_id", *VALUES), "base_"))
+    joined = changes.join(base_rows, F.col("payment_id") == F.col("base_payment_id"), "left")
+    deltas = joined.groupBy("payment_id").applyInPandasWithState(
+        resolve_payment, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    writer = (deltas.writeStream.foreachBatch(DeltaSink(state_dir))
+              .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint")
+              .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_effects(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The effective changes as of the last processed batch.
+def _typed(rows: DataFrame, schema: dict[str, str]) -> DataFrame:
+    cols = []
+    for c in rows.columns:
+        if c == "changed_at":
+            cols.append(F.timestamp_micros(F.col(c).cast("bigint")).alias(c))
+        elif c in schema:
+            cols.append(F.col(c).cast(schema[c]).alias(c))
+        else:
+            cols.append(F.col(c))
+    return rows.select(*cols)
 
-    For each payment, only the effects recorded by the last batch that
-    touched it count; one row per payment id is aggregated (partial
-    aggregation), then joined back on (payment id, batch).
-    """
-    state = state_dir.rstrip("/")
-    latest = (spark.read.parquet(f"{state}/changes").groupBy("payment_id")
-              .agg(F.max("epoch").alias("epoch")))
-    effects = spark.read.parquet(f"{state}/effects")
-    return effects.join(latest, ["payment_id", "epoch"], "left_semi")
 
+def _deltas(spark: SparkSession, state_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{state_dir.rstrip('/')}/deltas").drop("epoch")
 
-def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Inserts received without an amount; they had no effect."""
-    changes = spark.read.parquet(f"{state_dir.rstrip('/')}/changes").drop("epoch")
-    return propagate.distinct_changes(changes).filter(propagate.is_quarantined())
 
+def current_effects(spark: SparkSession, state_dir: str, types: dict[str, str]) -> DataFrame:
+    """The effective changes as of the last processed batch: deltas summed per
+    effect (a partial aggregate), keeping those with a positive sum."""
+    effects = _deltas(spark, state_dir).filter(F.col("kind") == "effect")
+    keys = ["payment_id", "change_id", "action_type", "changed_at", *VALUES]
+    current = effects.groupBy(*keys).agg(F.sum("sign").alias("_net")).filter(F.col("_net") > 0)
+    return _typed(current.drop("_net"), types)
 
-def audit_rows(spark: SparkSession, state_dir: str, effects: DataFrame | None = None) -> DataFrame:
-    """The audit log rows of every effective change, each exactly once."""
-    return propagate.change_audit(effects if effects is not None else current_effects(spark, state_dir))
 
+def quarantined(spark: SparkSession, state_dir: str, types: dict[str, str]) -> DataFrame:
+    """Inserts received without an amount; they had no effect."""
+    rows = _deltas(spark, state_dir).filter(F.col("kind") == "quarantine").drop("kind", "sign")
+    return _typed(rows, types)
 
-def invoice_totals(spark: SparkSession, state_dir: str, invoices: DataFrame,
-                   effects: DataFrame | None = None) -> DataFrame:
-    """Invoices with paid totals brought up to date by the current effects."""
-    current = effects if effects is not None else current_effects(spark, state_dir)
-    return propagate.apply_deltas(invoices, propagate.change_deltas(current))
+
+def audit_rows(effects: DataFrame) -> DataFrame:
+    """The audit log rows of every current effect, each exactly once."""
+    return effects.select("client_id", "date", "amount", "action_type",
+                          propagate.utc_wall_time("changed_at").alias("action_date"))
 
 
-def payments_state(spark: SparkSession, state_dir: str, base: DataFrame) -> DataFrame:
-    """The payments table after every change received so far."""
-    changes = spark.read.parquet(f"{state_dir.rstrip('/')}/changes").drop("epoch")
-    return propagate.final_payments(base, changes)
+def invoice_totals(invoices: DataFrame, effects: DataFrame) -> DataFrame:
+    """Invoices with paid totals brought up to date by the current effects."""
+    sign = F.when(F.col("action_type") == INSERT, F.lit(1)).otherwise(F.lit(-1))
+    deltas = effects.select("invoice_id",
+                            (F.coalesce(F.col("amount"), propagate.zero()) * sign).alias("delta"))
+    return propagate.apply_deltas(invoices, deltas)
+
+
+def payments_state(base: DataFrame, effects: DataFrame) -> DataFrame:
+    """The payments table after every change received so far: per payment the
+    last effective change decides (an insert leaves its row, a delete none);
+    payments without effects keep their base row."""
+    last = (effects.groupBy("payment_id")
+            .agg(F.max_by(F.struct("action_type", *VALUES), F.col("change_id").cast("bigint")).alias("_l")))
+    kept = (last.filter(F.col("_l.action_type") == INSERT)
+            .select("payment_id", *[F.col(f"_l.{c}").alias(c) for c in VALUES]))
+    untouched = base.join(last.select("payment_id"), "payment_id", "left_anti")
+    return untouched.select(*base.columns).unionByName(kept.select(*base.columns))

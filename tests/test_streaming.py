@@ -3,6 +3,7 @@ and a stop/restart, whatever batch the changes arrive in."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
@@ -10,13 +11,19 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.plans import changes
-from ledgerline.plans.streams import run_change_stream
+from ledgerline.plans.streams import change_types, run_change_stream
 from ledgerline.sources.tables import read_table, table_path
 from ledgerline.streaming import payments as stream
 from tests.conftest import assert_same, data_dir, duck
 
 INVOICE_SQL = changes.PAYMENT_CHANGE_STREAM_SQL
 AUDIT_SQL = changes.PAYMENT_AUDIT_LOG_SQL
+CHANGES = ("change_id long, batch_id long, action_type string, payment_id long, client_id long, "
+           "invoice_id long, date date, amount decimal(9,2), payment_method int, changed_at timestamp")
+PAYMENTS = ("payment_id long, client_id long, invoice_id long, date date, amount decimal(9,2), "
+            "payment_method int")
+INVOICES = ("invoice_id long, number string, client_id long, invoice_total decimal(9,2), "
+            "payment_total decimal(9,2), invoice_date date, due_date date, payment_date date")
 
 
 def _split_by_arrival(spark, folder: str, target: str) -> list[str]:
@@ -40,6 +47,12 @@ def _stage(paths: list[str], watched: str) -> None:
                 os.link(os.path.join(p, f), os.path.join(watched, os.path.basename(p) + ".parquet"))
 
 
+def _results(spark, folder, state, types):
+    effects = stream.current_effects(spark, state, types)
+    invoices = stream.invoice_totals(read_table(spark, folder, "invoices"), effects).collect()
+    return invoices, stream.audit_rows(effects).collect()
+
+
 def test_stream_with_restart_equals_batch(spark):
     folder = data_dir("sf0.01")
     scratch = tempfile.mkdtemp(prefix="stream-test-")
@@ -52,48 +65,61 @@ def test_stream_with_restart_equals_batch(spark):
     _stage(paths[half:], watched)
     run_change_stream(spark, watched, table_path(folder, "payments"), state, max_files_per_trigger=3)
 
-    invoices = stream.invoice_totals(spark, state, read_table(spark, folder, "invoices"))
+    invoices, audit = _results(spark, folder, state, change_types(spark, watched))
     con = duck(folder)
-    assert_same(invoices.collect(), con.execute(INVOICE_SQL).fetchall())
-    assert_same(stream.audit_rows(spark, state).collect(), con.execute(AUDIT_SQL).fetchall())
-    epochs = spark.read.parquet(os.path.join(state, "changes")).select("epoch").distinct().count()
+    assert_same(invoices, con.execute(INVOICE_SQL).fetchall())
+    assert_same(audit, con.execute(AUDIT_SQL).fetchall())
+    epochs = spark.read.parquet(os.path.join(state, "deltas")).select("epoch").distinct().count()
     assert epochs > 2
 
 
 def test_replayed_batch_changes_nothing(spark):
     folder = data_dir("sf0.01")
-    state = tempfile.mkdtemp(prefix="stream-replay-")
-    feed = read_table(spark, folder, "payment_changes")
-    sink = stream.PaymentChangeSink(table_path(folder, "payments"), state)
-    sink(feed.filter(F.col("batch_id") < 20), 0)
-    sink(feed.filter(F.col("batch_id") >= 20), 1)
-    once = stream.invoice_totals(spark, state, read_table(spark, folder, "invoices")).collect()
-    audit_once = stream.audit_rows(spark, state).collect()
-    sink(feed.filter(F.col("batch_id") >= 20), 1)
-    twice = stream.invoice_totals(spark, state, read_table(spark, folder, "invoices")).collect()
-    assert_same(once, twice)
-    assert_same(audit_once, stream.audit_rows(spark, state).collect())
-    assert_same(once, duck(folder).execute(INVOICE_SQL).fetchall())
+    scratch = tempfile.mkdtemp(prefix="stream-replay-")
+    paths = _split_by_arrival(spark, folder, os.path.join(scratch, "split"))
+    watched = os.path.join(scratch, "incoming")
+    state = os.path.join(scratch, "state")
+    _stage(paths, watched)
+    run_change_stream(spark, watched, table_path(folder, "payments"), state, max_files_per_trigger=10)
+    types = change_types(spark, watched)
+    once = _results(spark, folder, state, types)
+    # Forget that the last batch finished, as after a crash before its commit:
+    # the restarted query runs that batch again from the same state version.
+    commits = os.path.join(state, "_checkpoint", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for marker in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, marker)):
+            os.remove(os.path.join(commits, marker))
+    run_change_stream(spark, watched, table_path(folder, "payments"), state, max_files_per_trigger=10)
+    assert max(int(f) for f in os.listdir(commits) if f.isdigit()) == last
+    twice = _results(spark, folder, state, types)
+    assert_same(once[0], twice[0])
+    assert_same(once[1], twice[1])
+    assert_same(once[0], duck(folder).execute(INVOICE_SQL).fetchall())
 
 
 def test_late_insert_makes_earlier_delete_effective(spark):
-    state = tempfile.mkdtemp(prefix="stream-late-")
-    base_path = os.path.join(state, "base")
-    spark.createDataFrame([(1, 10, 100, None, None, 1)],
-                          "payment_id long, client_id long, invoice_id long, date date, "
-                          "amount decimal(9,2), payment_method int").write.parquet(base_path)
-    schema = ("change_id long, batch_id long, action_type string, payment_id long, client_id long, "
-              "invoice_id long, date date, amount decimal(9,2), payment_method int, changed_at timestamp")
-    sink = stream.PaymentChangeSink(base_path, os.path.join(state, "s"))
-    # The delete (change 2) arrives first; the insert it removes (change 1) arrives later.
-    sink(spark.createDataFrame([(2, 0, "Delete", 7, None, None, None, None, None, None)], schema), 0)
-    assert stream.audit_rows(spark, os.path.join(state, "s")).count() == 0
-    sink(spark.createDataFrame([(1, 1, "Insert", 7, 10, 100, None, Decimal("5.00"), 1, None)], schema), 1)
-    audit = stream.audit_rows(spark, os.path.join(state, "s")).orderBy("action_type").collect()
-    assert [r.action_type for r in audit] == ["Delete", "Insert"]
+    scratch = tempfile.mkdtemp(prefix="stream-late-")
+    base_path = os.path.join(scratch, "payments")
+    spark.createDataFrame([(1, 10, 100, None, None, 1)], PAYMENTS).write.parquet(base_path)
+    watched = os.path.join(scratch, "incoming")
+    state = os.path.join(scratch, "state")
+    ts = dt.datetime(2024, 11, 2, 9, 30)
+    # Made-up changes: the delete (change 2) arrives first; the insert it removes (change 1) later.
+    spark.createDataFrame([(2, 0, "Delete", 7, None, None, None, None, None, ts)], CHANGES) \
+        .coalesce(1).write.mode("append").parquet(watched)
+    run_change_stream(spark, watched, base_path, state)
+    types = change_types(spark, watched)
+    assert stream.current_effects(spark, state, types).count() == 0
+    spark.createDataFrame([(1, 1, "Insert", 7, 10, 100, None, Decimal("5.00"), 1, ts)], CHANGES) \
+        .coalesce(1).write.mode("append").parquet(watched)
+    run_change_stream(spark, watched, base_path, state)
+    effects = stream.current_effects(spark, state, types)
+    audit = stream.audit_rows(effects).orderBy("action_type").collect()
+    assert [(r.action_type, r.amount, r.action_date) for r in audit] == [
+        ("Delete", Decimal("5.00"), ts), ("Insert", Decimal("5.00"), ts)]
     invoices = spark.createDataFrame([(100, "n", 10, Decimal("50.00"), Decimal("0.00"), None, None, None)],
-                                     "invoice_id long, number string, client_id long, "
-                                     "invoice_total decimal(9,2), payment_total decimal(9,2), "
-                                     "invoice_date date, due_date date, payment_date date")
-    total = stream.invoice_totals(spark, os.path.join(state, "s"), invoices).first().payment_total
-    assert total == 0
+                                     INVOICES)
+    assert stream.invoice_totals(invoices, effects).first().payment_total == 0
+    base = spark.read.parquet(base_path)
+    assert [r.payment_id for r in stream.payments_state(base, effects).collect()] == [1]
