@@ -42,7 +42,10 @@ VALUES = ["client_id", "invoice_id", "date", "amount", "payment_method"]
 # Everything crosses into Python as text, so ids keep every digit and NULLs stay NULLs.
 _CHANGE_FIELDS = ["change_id", "action_type", "changed_at", *VALUES]
 _OUTPUT_FIELDS = ["payment_id", "kind", "sign", "change_id", "action_type", "changed_at", *VALUES]
-OUTPUT_SCHEMA = ", ".join(f"{c} {'int' if c == 'sign' else 'string'}" for c in _OUTPUT_FIELDS)
+# One delta per row, as JSON text: a one-column frame is the cheapest to build
+# per payment; the sink parses it on the JVM side.
+OUTPUT_SCHEMA = "delta string"
+DELTA_SCHEMA = ", ".join(f"{c} {'int' if c == 'sign' else 'string'}" for c in _OUTPUT_FIELDS)
 STATE_SCHEMA = "history string, reported string, base string"
 
 
@@ -57,6 +60,15 @@ def _as_text(df: DataFrame, prefix: str = "") -> list:
     return cols
 
 
+def _present(value) -> bool:
+    return value is not None and value == value
+
+
+def _text(value):
+    """A value from the Arrow batch: text, or None for NULL."""
+    return value if _present(value) else None
+
+
 def _quarantined(change: dict) -> bool:
     """An insert without an amount cannot be applied."""
     return change["action_type"] == INSERT and change["amount"] is None
@@ -99,14 +111,16 @@ def resolve_payment(key: tuple, batches: Iterator[pd.DataFrame],
     seen = {c["change_id"] for c in history}
     out = []
     for pdf in batches:
-        pdf = pdf.astype(object).where(pd.notna(pdf), None)
-        for row in pdf.to_dict("records"):
-            if row["base_payment_id"] is not None:
-                base = {k: row[f"base_{k}"] for k in VALUES}
-            if row["change_id"] in seen:
+        position = {c: i for i, c in enumerate(pdf.columns)}
+        change_at = [position[c] for c in _CHANGE_FIELDS]
+        base_at = [position[f"base_{c}"] for c in ["payment_id", *VALUES]]
+        for row in pdf.values.tolist():
+            if _present(row[base_at[0]]):
+                base = {k: _text(row[i]) for k, i in zip(VALUES, base_at[1:])}
+            change = {k: _text(row[i]) for k, i in zip(_CHANGE_FIELDS, change_at)}
+            if change["change_id"] in seen:
                 continue
-            seen.add(row["change_id"])
-            change = {k: row[k] for k in _CHANGE_FIELDS}
+            seen.add(change["change_id"])
             history.append(change)
             if _quarantined(change):
                 out.append({"payment_id": payment_id, "kind": "quarantine", "sign": 1, **change})
@@ -121,7 +135,7 @@ def resolve_payment(key: tuple, batches: Iterator[pd.DataFrame],
                         "change_id": change_id, **effect})
     state.update((json.dumps(history), json.dumps(effects), json.dumps(base)))
     if out:
-        yield pd.DataFrame(out, columns=_OUTPUT_FIELDS)
+        yield pd.DataFrame({"delta": [json.dumps(r) for r in out]})
 
 
 class DeltaSink:
@@ -131,7 +145,8 @@ class DeltaSink:
         self.state_dir = state_dir.rstrip("/")
 
     def __call__(self, deltas: DataFrame, epoch: int) -> None:
-        deltas.write.mode("overwrite").parquet(f"{self.state_dir}/deltas/epoch={epoch}")
+        parsed = deltas.select(F.from_json("delta", DELTA_SCHEMA).alias("d")).select("d.*")
+        parsed.write.mode("overwrite").parquet(f"{self.state_dir}/deltas/epoch={epoch}")
 
 
 def start(spark: SparkSession, changes_stream: DataFrame, base: DataFrame, state_dir: str,
