@@ -26,9 +26,11 @@ is needed.  State never expires, since no bound on lateness is assumed.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,10 +38,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.operators import propagate
 
+# The per-payment step runs in Python workers; ship this module's code with
+# it, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INSERT, DELETE = propagate.INSERT, propagate.DELETE
 VALUES = ["client_id", "invoice_id", "date", "amount", "payment_method"]
 
-# Everything crosses into Python as text, so ids keep every digit and NULLs stay NULLs.
+# Each change (and its base row) crosses into Python as one JSON object of text
+# values, so ids keep every digit, NULLs stay NULLs and a group is two columns.
 _CHANGE_FIELDS = ["change_id", "action_type", "changed_at", *VALUES]
 _OUTPUT_FIELDS = ["payment_id", "kind", "sign", "change_id", "action_type", "changed_at", *VALUES]
 # One delta per row, as JSON text: a one-column frame is the cheapest to build
@@ -49,15 +56,14 @@ DELTA_SCHEMA = ", ".join(f"{c} {'int' if c == 'sign' else 'string'}" for c in _O
 STATE_SCHEMA = "history string, reported string, base string"
 
 
-def _as_text(df: DataFrame, prefix: str = "") -> list:
-    """Columns of a change or payment row as text; the time as epoch microseconds."""
-    cols = []
-    for c in df.columns:
-        if c == "changed_at":
-            cols.append(F.unix_micros(F.col(c)).cast("string").alias(prefix + c))
-        else:
-            cols.append(F.col(c).cast("string").alias(prefix + c))
-    return cols
+def _as_json(df: DataFrame, fields: list[str]):
+    """A row's fields as one JSON object of text values (NULLs kept as null);
+    the change time as epoch microseconds."""
+    values = []
+    for c in fields:
+        col = F.unix_micros(F.col(c)) if c == "changed_at" else F.col(c)
+        values.append(col.cast("string").alias(c))
+    return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
 
 def _present(value) -> bool:
@@ -111,13 +117,10 @@ def resolve_payment(key: tuple, batches: Iterator[pd.DataFrame],
     seen = {c["change_id"] for c in history}
     out = []
     for pdf in batches:
-        position = {c: i for i, c in enumerate(pdf.columns)}
-        change_at = [position[c] for c in _CHANGE_FIELDS]
-        base_at = [position[f"base_{c}"] for c in ["payment_id", *VALUES]]
-        for row in pdf.values.tolist():
-            if _present(row[base_at[0]]):
-                base = {k: _text(row[i]) for k, i in zip(VALUES, base_at[1:])}
-            change = {k: _text(row[i]) for k, i in zip(_CHANGE_FIELDS, change_at)}
+        for change_json, base_json_row in zip(pdf["change"].tolist(), pdf["base"].tolist()):
+            if _present(base_json_row):
+                base = json.loads(base_json_row)
+            change = json.loads(change_json)
             if change["change_id"] in seen:
                 continue
             seen.add(change["change_id"])
@@ -152,9 +155,12 @@ class DeltaSink:
 def start(spark: SparkSession, changes_stream: DataFrame, base: DataFrame, state_dir: str,
           available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what is there and stops."""
-    changes = changes_stream.select(*_as_text(changes_stream.select("payment_id", *_CHANGE_FIELDS)))
-    base_rows = base.select(*_as_text(base.select("payment_id", *VALUES), "base_"))
-    joined = changes.join(base_rows, F.col("payment_id") == F.col("base_payment_id"), "left")
+    changes = changes_stream.select(F.col("payment_id").cast("string").alias("payment_id"),
+                                    _as_json(changes_stream, _CHANGE_FIELDS).alias("change"))
+    base_rows = base.select(F.col("payment_id").cast("string").alias("base_payment_id"),
+                            _as_json(base, VALUES).alias("base"))
+    joined = (changes.join(base_rows, F.col("payment_id") == F.col("base_payment_id"), "left")
+              .select("payment_id", "change", "base"))
     deltas = joined.groupBy("payment_id").applyInPandasWithState(
         resolve_payment, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     writer = (deltas.writeStream.foreachBatch(DeltaSink(state_dir))
