@@ -4,13 +4,21 @@ payment changes.
 The work is a stateful streaming operator keyed by payment id
 (``applyInPandasWithState``).  The state of a payment is its own change
 history — normally an insert and perhaps a delete — and the effects already
-reported for it.  Each micro-batch joins its changes to the base payments
-(a stream-static join), hands every payment it names to the operator, and the
-operator re-resolves that payment's history in change order and reports only
-what changed: ``+1`` for an effect that appears, ``-1`` for one that no longer
-holds.  So a change that arrives late (in a later batch than its change
-order) retracts and replaces effects reported earlier, and a batch costs work
-in proportion to its own changes, not to everything received before.
+reported for it.  Each micro-batch hands every payment it names to the
+operator, which re-resolves that payment's history in change order and
+reports only what changed: ``+1`` for an effect that appears, ``-1`` for one
+that no longer holds.  So a change that arrives late (in a later batch than
+its change order) retracts and replaces effects reported earlier, and a batch
+costs work in proportion to its own changes, not to everything received
+before.
+
+Only one effect depends on the base payments table: a delete that is the
+first change of its payment removes the base row, if there is one.  The
+operator reports such a delete without values, and ``foreachBatch`` fills it
+in by joining that batch's deltas to the base table — a batch query, so
+adaptive execution can broadcast the small side instead of shuffling the
+base table every batch.  A delete with no base row drops out of the join: it
+has no effect.
 
 ``foreachBatch`` writes each batch's effect deltas to a folder named by the
 batch id, with overwrite; a batch Spark replays after a failure recomputes the
@@ -45,15 +53,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 INSERT, DELETE = propagate.INSERT, propagate.DELETE
 VALUES = ["client_id", "invoice_id", "date", "amount", "payment_method"]
 
-# Each change (and its base row) crosses into Python as one JSON object of text
-# values, so ids keep every digit, NULLs stay NULLs and a group is two columns.
+# Each change crosses into Python as one JSON object of text values, so ids
+# keep every digit, NULLs stay NULLs and a group is two narrow columns.
 _CHANGE_FIELDS = ["change_id", "action_type", "changed_at", *VALUES]
 _OUTPUT_FIELDS = ["payment_id", "kind", "sign", "change_id", "action_type", "changed_at", *VALUES]
 # One delta per row, as JSON text: a one-column frame is the cheapest to build
 # per payment; the sink parses it on the JVM side.
 OUTPUT_SCHEMA = "delta string"
 DELTA_SCHEMA = ", ".join(f"{c} {'int' if c == 'sign' else 'string'}" for c in _OUTPUT_FIELDS)
-STATE_SCHEMA = "history string, reported string, base string"
+STATE_SCHEMA = "history string, reported string"
+FROM_BASE = "from_base"
 
 
 def _as_json(df: DataFrame, fields: list[str]):
@@ -66,39 +75,32 @@ def _as_json(df: DataFrame, fields: list[str]):
     return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
 
-def _present(value) -> bool:
-    return value is not None and value == value
-
-
-def _text(value):
-    """A value from the Arrow batch: text, or None for NULL."""
-    return value if _present(value) else None
-
-
 def _quarantined(change: dict) -> bool:
     """An insert without an amount cannot be applied."""
     return change["action_type"] == INSERT and change["amount"] is None
 
 
-def _resolve(history: list[dict], base: dict | None) -> dict[str, dict]:
+def _resolve(history: list[dict]) -> dict[str, dict]:
     """Effective changes of one payment's history, keyed by change id.
 
     A delete counts when the previous change is an insert (it removes that
-    row) or when it is the first change and the base row exists.
+    row); a delete that is the first change removes the base row, if any, and
+    is marked ``from_base`` for the sink to fill in.
     """
     effects, prev = {}, None
     valid = [c for c in history if not _quarantined(c)]
     for change in sorted(valid, key=lambda c: int(c["change_id"])):
+        kind = "effect"
         if change["action_type"] == INSERT:
             image = {k: change[k] for k in VALUES}
         elif prev is None:
-            image = base
+            image, kind = dict.fromkeys(VALUES), FROM_BASE
         elif prev["action_type"] == INSERT:
             image = {k: prev[k] for k in VALUES}
         else:
             image = None
         if image is not None:
-            effects[change["change_id"]] = {"action_type": change["action_type"],
+            effects[change["change_id"]] = {"kind": kind, "action_type": change["action_type"],
                                             "changed_at": change["changed_at"], **image}
         prev = change
     return effects
@@ -110,16 +112,14 @@ def resolve_payment(key: tuple, batches: Iterator[pd.DataFrame],
     report the difference from what was reported before."""
     (payment_id,) = key
     if state.exists:
-        history_json, reported_json, base_json = state.get
-        history, reported, base = json.loads(history_json), json.loads(reported_json), json.loads(base_json)
+        history_json, reported_json = state.get
+        history, reported = json.loads(history_json), json.loads(reported_json)
     else:
-        history, reported, base = [], {}, None
+        history, reported = [], {}
     seen = {c["change_id"] for c in history}
     out = []
     for pdf in batches:
-        for change_json, base_json_row in zip(pdf["change"].tolist(), pdf["base"].tolist()):
-            if _present(base_json_row):
-                base = json.loads(base_json_row)
+        for change_json in pdf["change"].tolist():
             change = json.loads(change_json)
             if change["change_id"] in seen:
                 continue
@@ -127,43 +127,56 @@ def resolve_payment(key: tuple, batches: Iterator[pd.DataFrame],
             history.append(change)
             if _quarantined(change):
                 out.append({"payment_id": payment_id, "kind": "quarantine", "sign": 1, **change})
-    effects = _resolve(history, base)
+    effects = _resolve(history)
     for change_id, effect in reported.items():
         if effects.get(change_id) != effect:
-            out.append({"payment_id": payment_id, "kind": "effect", "sign": -1,
-                        "change_id": change_id, **effect})
+            out.append({"payment_id": payment_id, "sign": -1, "change_id": change_id, **effect})
     for change_id, effect in effects.items():
         if reported.get(change_id) != effect:
-            out.append({"payment_id": payment_id, "kind": "effect", "sign": 1,
-                        "change_id": change_id, **effect})
-    state.update((json.dumps(history), json.dumps(effects), json.dumps(base)))
+            out.append({"payment_id": payment_id, "sign": 1, "change_id": change_id, **effect})
+    state.update((json.dumps(history), json.dumps(effects)))
     if out:
         yield pd.DataFrame({"delta": [json.dumps(r) for r in out]})
 
 
+def _base_as_text(base: DataFrame) -> DataFrame:
+    """Base payments with values as text, the way changes carry them."""
+    return base.select(F.col("payment_id").cast("string").alias("payment_id"),
+                       *[F.col(c).cast("string").alias(c) for c in VALUES])
+
+
 class DeltaSink:
-    """``foreachBatch``: write the batch's deltas under its own batch id."""
+    """``foreachBatch``: fill deletes of base rows from the base table, then
+    write the batch's deltas under its own batch id."""
 
-    def __init__(self, state_dir: str):
+    def __init__(self, state_dir: str, base_payments_path: str):
         self.state_dir = state_dir.rstrip("/")
+        self.base_payments_path = base_payments_path
 
     def __call__(self, deltas: DataFrame, epoch: int) -> None:
-        parsed = deltas.select(F.from_json("delta", DELTA_SCHEMA).alias("d")).select("d.*")
-        parsed.write.mode("overwrite").parquet(f"{self.state_dir}/deltas/epoch={epoch}")
-
-
-def start(spark: SparkSession, changes_stream: DataFrame, base: DataFrame, state_dir: str,
+        spark = deltas.sparkSession
+        # The batch is read twice below; keep it so the stateful step runs once.
+        parsed = deltas.select(F.from_json("delta", DELTA_SCHEMA).alias("d")).select("d.*").persist()
+        try:
+            known = parsed.filter(F.col("kind") != FROM_BASE)
+            base = _base_as_text(spark.read.parquet(self.base_payments_path))
+            filled = (parsed.filter(F.col("kind") == FROM_BASE).drop(*VALUES)
+                      .join(base, "payment_id", "inner")
+                      .withColumn("kind", F.lit("effect")))
+            out = known.unionByName(filled.select(*known.columns))
+            out.write.mode("overwrite").parquet(f"{self.state_dir}/deltas/epoch={epoch}")
+        finally:
+            parsed.unpersist()
+
+
+def start(spark: SparkSession, changes_stream: DataFrame, base_payments_path: str, state_dir: str,
           available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what is there and stops."""
     changes = changes_stream.select(F.col("payment_id").cast("string").alias("payment_id"),
                                     _as_json(changes_stream, _CHANGE_FIELDS).alias("change"))
-    base_rows = base.select(F.col("payment_id").cast("string").alias("base_payment_id"),
-                            _as_json(base, VALUES).alias("base"))
-    joined = (changes.join(base_rows, F.col("payment_id") == F.col("base_payment_id"), "left")
-              .select("payment_id", "change", "base"))
-    deltas = joined.groupBy("payment_id").applyInPandasWithState(
+    deltas = changes.groupBy("payment_id").applyInPandasWithState(
         resolve_payment, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (deltas.writeStream.foreachBatch(DeltaSink(state_dir))
+    writer = (deltas.writeStream.foreachBatch(DeltaSink(state_dir, base_payments_path))
               .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint")
               .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
