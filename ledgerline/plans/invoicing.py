@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.subqueries import compare_all, compare_scalar, compare_some, semi_join
+from ledgerline.operators.views import WritableView
 from ledgerline.sources.tables import INVOICES_SCHEMA, read_table, read_typed, table_path
 
 # ---------------------------------------------------------------------------
@@ -108,10 +109,8 @@ INVOICES_WITH_BALANCE_COLUMNS = ["invoice_id", "number", "client_id", "invoice_t
                                  "payment_date"]
 
 
-def balance_view(invoices: DataFrame):
+def balance_view(invoices: DataFrame) -> WritableView:
     """The open-balance view over ``invoices`` as an updatable view."""
-    from ledgerline.operators.views import WritableView
-
     return WritableView(
         invoices,
         predicate=F.col("balance") > 0,
