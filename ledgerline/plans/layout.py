@@ -54,14 +54,32 @@ SELECT * FROM customers WHERE {_STATE_SQL} = 'CA' AND points > 1000
 AUDIT_RANGE = (dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1))
 
 
+AUDIT_COLUMNS = ["client_id", "date", "amount", "action_type", "action_date"]
+
+
+def _month_start(value: dt.datetime) -> dt.date:
+    return dt.date(value.year, value.month, 1)
+
+
 def layout_audit_by_time(spark: SparkSession, data_dir: str,
                          lo: dt.datetime = AUDIT_RANGE[0], hi: dt.datetime = AUDIT_RANGE[1]) -> DataFrame:
-    """The audit log rewritten range-clustered on action time (each file a
-    disjoint time range); a range read skips files outside ``[lo, hi)``."""
-    audit = read_table(spark, data_dir, "payments_audit")
+    """The audit log rewritten into one folder per month of action time, each
+    range-clustered and sorted on the time, so every file covers a disjoint
+    time range; a read of ``[lo, hi)`` opens only the folders of its months.
+
+    Month folders do the skipping because Parquet readers do not filter row
+    groups on a timestamp without time zone; a DATE partition column prunes
+    whole folders before any file is opened.
+    """
+    audit = read_table(spark, data_dir, "payments_audit").withColumn(
+        "action_month", F.trunc(F.to_date("action_date"), "month"))
     copy = layout.write_range_clustered(audit, new_output_dir(spark, "payments_audit_by_time"),
-                                        ["action_date"], tiebreak=["client_id", "date", "amount"])
-    return copy.filter((F.col("action_date") >= dates.ntz(lo)) & (F.col("action_date") < dates.ntz(hi)))
+                                        ["action_date"], partition_by="action_month",
+                                        tiebreak=["client_id", "date", "amount"])
+    last_month = _month_start(hi - dt.timedelta(microseconds=1))
+    months = (F.col("action_month") >= F.lit(_month_start(lo))) & (F.col("action_month") <= F.lit(last_month))
+    in_range = (F.col("action_date") >= dates.ntz(lo)) & (F.col("action_date") < dates.ntz(hi))
+    return copy.filter(months & in_range).select(*AUDIT_COLUMNS)
 
 
 LAYOUT_AUDIT_BY_TIME_SQL = """

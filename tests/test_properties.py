@@ -119,12 +119,42 @@ def test_state_layout_prunes_partitions(spark):
     assert "= CA)" in partition_filters
 
 
-def test_time_layout_skips_files(spark):
+def _scan_rows_and_files(df) -> tuple[int, int]:
+    """Rows and files the Parquet scans of an executed plan read."""
+    df.collect()
+    stack, rows, files = [df._jdf.queryExecution().executedPlan()], 0, 0
+    while stack:
+        node = stack.pop()
+        metrics = node.metrics()
+        if "Scan" in node.nodeName() and metrics.contains("numOutputRows"):
+            rows += metrics.apply("numOutputRows").value()
+            files += metrics.apply("numFiles").value() if metrics.contains("numFiles") else 0
+        children = node.children()
+        for i in range(children.size()):
+            stack.append(children.apply(i))
+    return rows, files
+
+
+def test_layouts_read_less(spark):
     where = data_dir("sf0.01")
-    df = layout.layout_audit_by_time(spark, where)
-    assert df.count() >= 0
-    plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(action_date), GreaterThanOrEqual(action_date" in plan
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        audit_rows = read_table(spark, where, "payments_audit").count()
+        customer_rows = read_table(spark, where, "customers").count()
+        for report, total in ((layout.layout_audit_by_time, audit_rows),
+                              (layout.layout_customers_by_state, customer_rows),
+                              (layout.layout_customers_state_points, customer_rows),
+                              (layout.layout_name_prefix, customer_rows)):
+            rows, _ = _scan_rows_and_files(report(spark, where))
+            assert rows < total / 2, (report.__name__, rows, total)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_time_layout_prunes_month_folders(spark):
+    plan = _plan(layout.layout_audit_by_time(spark, data_dir("sf0.01")))
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "action_month" in partition_filters
 
 
 def test_typed_read_fails_when_one_file_differs(spark):
