@@ -180,3 +180,32 @@ def test_previous_in_key_equals_lag_with_a_hot_key(spark):
     assert sorted(got.collect()) == sorted(want.collect())
     auto = previous_in_key(df, "k", "o", ["v"])
     assert sorted(auto.collect()) == sorted(want.collect())
+
+
+def test_hot_key_spans_several_files(spark):
+    from ledgerline.functions.text import normalized_code
+    from ledgerline.operators.layout import write_partitioned
+
+    # A third of the rows share one state.
+    rows = [(i, "CA" if i % 3 == 0 else f"S{i % 40}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "customer_id long, state string")
+    folder = tempfile.mkdtemp(prefix="hot-layout-")
+    written = write_partitioned(df, f"{folder}/t", "state_key", normalized_code("state"),
+                                ["customer_id"], num_files=12)
+    ca_files = [f for f in os.listdir(f"{folder}/t/state_key=CA") if f.endswith(".parquet")]
+    assert len(ca_files) >= 3
+    assert written.filter(F.col("state_key") == "CA").count() == 1000
+
+
+def test_left_join_many_equals_left_join_with_a_hot_key(spark):
+    from ledgerline.operators.joins import left_join_many
+
+    one = spark.createDataFrame([(k, f"name{k}") for k in range(50)] + [(None, "no key")],
+                                "k long, name string")
+    # Key 7 holds a third of the facts; some facts name no dimension row.
+    many = spark.createDataFrame([(7 if i % 3 == 0 else i % 90, i) for i in range(3000)],
+                                 "k long, v long")
+    got = left_join_many(one, many, "k")
+    want = one.join(many, "k", "left").select(*got.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
