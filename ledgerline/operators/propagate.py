@@ -52,9 +52,11 @@ def is_quarantined(action: str = "action_type", amount: str = "amount") -> Colum
     return (F.col(action) == INSERT) & F.col(amount).isNull()
 
 
-def split_inserts(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_inserts(changes: DataFrame, deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
     """Distinct inserts of the feed: (applicable, quarantined)."""
-    inserts = distinct_changes(changes.filter(F.col("action_type") == INSERT))
+    inserts = changes.filter(F.col("action_type") == INSERT)
+    if not deduplicated:
+        inserts = distinct_changes(inserts)
     return (inserts.filter(F.col("amount").isNotNull()),
             inserts.filter(F.col("amount").isNull())
             .withColumn("rule", F.lit("amount is NULL")))

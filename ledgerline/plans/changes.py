@@ -207,8 +207,12 @@ def apply_payment_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """After-insert trigger for the feed's inserts: raise invoice paid totals,
     log each applied insert, quarantine inserts without an amount."""
     invoices = _t(spark, data_dir, "invoices")
-    applicable, quarantined = propagate.split_inserts(_t(spark, data_dir, "payment_changes"))
     out = new_output_dir(spark, "apply_payment_inserts")
+    # The feed is deduplicated once; the three outputs read the staged inserts.
+    inserts = write_table(propagate.distinct_changes(
+        _t(spark, data_dir, "payment_changes").filter(F.col("action_type") == propagate.INSERT)),
+        f"{out}/inserts")
+    applicable, quarantined = propagate.split_inserts(inserts, deduplicated=True)
     write_table(quarantined, f"{out}/quarantine")
     write_table(propagate.insert_audit(applicable), f"{out}/audit_added")
     return write_table(propagate.apply_inserts(invoices, applicable), f"{out}/invoices")
@@ -230,12 +234,14 @@ def apply_payment_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     them, lower their invoices' paid totals and log each removal."""
     invoices = _t(spark, data_dir, "invoices")
     payments = _t(spark, data_dir, "payments")
-    deletes = (propagate.distinct_changes(
-        _t(spark, data_dir, "payment_changes").filter(F.col("action_type") == propagate.DELETE))
-        .groupBy("payment_id").agg(F.min_by("changed_at", "change_id").alias("changed_at")))
-    removed = payments.join(deletes, "payment_id")
+    # One row per deleted id, timed by its first delete; replayed copies change
+    # neither the id set nor the first delete, so no separate dedup is needed.
+    deletes = (_t(spark, data_dir, "payment_changes").filter(F.col("action_type") == propagate.DELETE)
+               .groupBy("payment_id").agg(F.min_by("changed_at", "change_id").alias("changed_at")))
     out = new_output_dir(spark, "apply_payment_deletes")
-    write_table(payments.join(deletes, "payment_id", "left_anti"), f"{out}/payments")
+    # The removed payments are found once and staged; every output reads them.
+    removed = write_table(payments.join(deletes, "payment_id"), f"{out}/removed")
+    write_table(payments.join(removed.select("payment_id"), "payment_id", "left_anti"), f"{out}/payments")
     write_table(removed.select("client_id", "date", "amount",
                                F.lit(propagate.DELETE).alias("action_type"),
                                propagate.utc_wall_time("changed_at").alias("action_date")),
