@@ -292,3 +292,31 @@ def test_clock_reads_the_run_time(spark):
     assert row.now == dt.datetime(2000, 6, 15, 8, 30, 5)
     assert row.current_date == dt.date(2000, 6, 15)
     assert row.current_time == "08:30:05"
+
+
+# --- quantified comparisons against DuckDB's own ALL and ANY ----------------------------------
+
+VALUE_SETS = [[], [None], [1], [5], [9], [1, None], [5, None], [9, None], [1, 9], [1, 5, 9],
+              [5, 5], [None, None], [1, 9, None]]
+XS = [None, 1, 5, 9]
+
+
+@pytest.mark.parametrize("op", [">", ">=", "<", "<="])
+def test_quantified_match_duckdb(spark, op):
+    import duckdb
+
+    con = duckdb.connect()
+    for values in VALUE_SETS:
+        s = one(spark, values)
+        con.execute("CREATE OR REPLACE TABLE s (v INTEGER)")
+        if values:
+            con.executemany("INSERT INTO s VALUES (?)", [(v,) for v in values])
+        frame = spark.createDataFrame([(i, x) for i, x in enumerate(XS)], "i int, x int")
+        got = {r.i: (r.a, r.s) for r in frame.select(
+            "i", subqueries.compare_all(F.col("x"), s, "v", op).alias("a"),
+            subqueries.compare_some(F.col("x"), s, "v", op).alias("s")).collect()}
+        for i, x in enumerate(XS):
+            want = con.execute(
+                f"SELECT ?::INTEGER {op} ALL (SELECT v FROM s), ?::INTEGER {op} ANY (SELECT v FROM s)",
+                [x, x]).fetchone()
+            assert got[i] == want, (op, x, values)
