@@ -95,3 +95,12 @@ def test_sql_table_functions(spark):
         store.drop_client_functions(spark)
     with pytest.raises(Exception):
         spark.sql("SELECT * FROM get_clients()").collect()
+
+
+def test_command_line_runs_a_report(spark, capsys):
+    from ledgerline.__main__ import main
+
+    assert main(["invoicing.invoice_summary", data_dir("sf0.01"), "--show", "1"]) == 0
+    assert "invoice_count" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["invoicing.no_such_report", data_dir("sf0.01")])
