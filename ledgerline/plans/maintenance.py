@@ -38,7 +38,7 @@ def write_payments_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = new_output_dir(spark, "payments_audit_typed")
     written, _ = write_typed(read_table(spark, data_dir, "payments_audit"), PAYMENTS_AUDIT_SCHEMA,
-                             f"{out}/table", f"{out}/quarantine", PAYMENTS_AUDIT_MAX_LENGTHS)
+                             out, PAYMENTS_AUDIT_MAX_LENGTHS)
     return written
 
 

@@ -49,26 +49,31 @@ def violation_column(schema: T.StructType, max_lengths: dict[str, int] | None =
                   checks[1:], F.when(checks[0][0], F.lit(checks[0][1])))
 
 
-def write_typed(df: DataFrame, schema: T.StructType, path: str, quarantine_path: str,
+# Folder names of the two sides of a typed write.
+TYPED_TABLE = "table"
+QUARANTINE = "quarantine"
+
+
+def write_typed(df: DataFrame, schema: T.StructType, path: str,
                 max_lengths: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Store rows under a declared schema, quarantining rows that break it.
 
     Values are cast to the declared types (ANSI mode makes a lossy cast fail).
     A row with NULL in a NOT NULL column, or a string longer than its declared
-    length, goes to ``quarantine_path`` with the rule it broke; every other
-    row is written to ``path`` once per occurrence.  Both sides are decided in
-    one pass over the input, which is cached for the two writes.
+    length, is quarantined with the rule it broke; every other row is stored
+    once per occurrence.  One pass over the input writes both sides, as the
+    folders ``path/outcome=table`` (the typed table) and
+    ``path/outcome=quarantine``; nothing is cached.  Returns (table,
+    quarantine).
     """
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    tagged = typed.withColumn("_violation", violation_column(schema, max_lengths))
-    tagged = tagged.persist()
-    try:
-        good = tagged.filter(F.col("_violation").isNull()).drop("_violation")
-        bad = tagged.filter(F.col("_violation").isNotNull()).withColumnRenamed("_violation", "rule")
-        good.write.mode("errorifexists").parquet(path)
-        bad.write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        tagged.unpersist()
-    spark = df.sparkSession
-    written = spark.read.schema(schema).parquet(path)
-    return written, spark.read.parquet(quarantine_path)
+    rule = violation_column(schema, max_lengths)
+    tagged = typed.withColumns({
+        "rule": rule,
+        "outcome": F.when(rule.isNull(), F.lit(TYPED_TABLE)).otherwise(F.lit(QUARANTINE)),
+    })
+    tagged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    table = stored.filter(F.col("outcome") == TYPED_TABLE).select(*[f.name for f in schema.fields])
+    quarantine = stored.filter(F.col("outcome") == QUARANTINE).drop("outcome")
+    return table, quarantine

@@ -88,8 +88,7 @@ def test_typed_write_quarantines_broken_rows(spark):
     df = df.withColumn("date", F.lit("2024-01-01").cast("date")).withColumn(
         "action_date", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
     folder = tempfile.mkdtemp(prefix="typed-write-")
-    good, bad = write_typed(df, PAYMENTS_AUDIT_SCHEMA, f"{folder}/t", f"{folder}/q",
-                            PAYMENTS_AUDIT_MAX_LENGTHS)
+    good, bad = write_typed(df, PAYMENTS_AUDIT_SCHEMA, f"{folder}/t", PAYMENTS_AUDIT_MAX_LENGTHS)
     assert [r.client_id for r in good.collect()] == [1]
     assert sorted(r.rule for r in bad.collect()) == ["action_type longer than 50 characters",
                                                      "amount is NULL"]
