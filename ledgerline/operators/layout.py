@@ -16,11 +16,19 @@ from pyspark.sql import functions as F
 ROWS_PER_FILE = 1_000_000
 
 
+def _cores(df: DataFrame) -> int:
+    spark = df.sparkSession
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def file_count(df: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Files for a rewrite of ``df``: about ``rows_per_file`` rows each, and at
     least one per core so the write uses the whole cluster."""
     rows = df.count()
-    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_file))
+    return max(_cores(df), -(-rows // rows_per_file))
 
 
 def write_partitioned(df: DataFrame, path: str, key: str, key_expr: Column,
