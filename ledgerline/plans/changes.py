@@ -123,8 +123,10 @@ def append_orders_named_columns(spark: SparkSession, data_dir: str) -> DataFrame
     rows; they are written as new files of the orders table.
     """
     orders = _t(spark, data_dir, "store_orders")
-    intake = (_t(spark, data_dir, "order_intake").distinct()
-              .select("intake_id", "customer_id", "order_date", "status"))
+    # Copies of a submission are equal rows, so the projected header dedups them
+    # without shuffling the item lists.
+    intake = (_t(spark, data_dir, "order_intake")
+              .select("intake_id", "customer_id", "order_date", "status").distinct())
     numbered = assign_ids(intake, "intake_id", "order_id", _max_id(orders, "order_id"))
     rows = conform(numbered.drop("intake_id"), orders)
     return write_table(rows, new_output_dir(spark, "store_orders_added"))

@@ -320,3 +320,15 @@ def test_quantified_match_duckdb(spark, op):
                 f"SELECT ?::INTEGER {op} ALL (SELECT v FROM s), ?::INTEGER {op} ANY (SELECT v FROM s)",
                 [x, x]).fetchone()
             assert got[i] == want, (op, x, values)
+
+
+def test_insert_by_position_and_by_name(spark):
+    from ledgerline.operators.changes import conform, insert_rows
+
+    table = spark.createDataFrame([(1, "a", D("1.00"))], "id long, name string, price decimal(9,2)")
+    by_position = spark.createDataFrame([(2, "b", 3)], "x int, y string, z int")
+    after = insert_rows(table, by_position).orderBy("id").collect()
+    assert [(r.id, r.name, r.price) for r in after] == [(1, "a", D("1.00")), (2, "b", D("3.00"))]
+    named = conform(spark.createDataFrame([("c",)], "name string"), table, {"price": F.lit(0)})
+    assert named.dtypes == table.dtypes
+    assert named.first().asDict() == {"id": None, "name": "c", "price": D("0.00")}
