@@ -770,3 +770,35 @@ SELECT CAST(year(order_date) AS INTEGER) AS order_year,
        avg(shipped_date - order_date) AS avg_days_to_ship
 FROM store_orders GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------------------
+# Revenue by month.
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue (exact sum of quantity x unit price) and order count per month of
+    order date, over order lines whose order exists.
+
+    Lines are summed per order before the join, so the join sees one row per
+    order; lines of missing orders drop out in the join, and lines with a NULL
+    quantity or price add nothing.
+    """
+    per_order = (_t(spark, data_dir, "order_items").groupBy("order_id")
+                 .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue")))
+    orders = _t(spark, data_dir, "store_orders").select(
+        "order_id", F.trunc("order_date", "month").alias("month"))
+    return (orders.join(per_order, "order_id")
+            .groupBy("month")
+            .agg(F.count(F.lit(1)).alias("order_count"),
+                 F.sum("_revenue").cast("decimal(38,2)").alias("revenue")))
+
+
+MONTHLY_REVENUE_SQL = """
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, count(*) AS order_count,
+       sum(r.revenue) AS revenue
+FROM store_orders o
+JOIN (SELECT order_id, sum(quantity * unit_price) AS revenue FROM order_items GROUP BY order_id) r
+  ON r.order_id = o.order_id
+GROUP BY ALL
+"""

@@ -105,6 +105,7 @@ CASES = [
     (invoicing.invoice_aging_report, invoicing.INVOICE_AGING_REPORT_SQL, False),
     (invoicing.payment_method_mix, invoicing.PAYMENT_METHOD_MIX_SQL, False),
     (store.order_status_by_year, store.ORDER_STATUS_BY_YEAR_SQL, False),
+    (store.monthly_revenue, store.MONTHLY_REVENUE_SQL, False),
 ]
 
 
