@@ -97,11 +97,17 @@ def resolve_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     and the base table holds the payment.
     """
     valid = distinct_changes(changes).filter(~is_quarantined())
+    staged = previous_in_key(valid, "payment_id", "change_id", ["action_type", *PAYMENT_VALUES],
+                             prefix="_prev_")
+    # Only a delete that is its payment's first change reads the base table.
+    # Those few are looked up with an inner join (either side may be
+    # broadcast), so the base table is never shuffled to meet the whole feed.
+    first_deletes = staged.filter((F.col("action_type") == DELETE)
+                                  & F.col("_prev_action_type").isNull()).select("change_id", "payment_id")
     base_rows = base.select("payment_id", *[F.col(c).alias(f"base_{c}") for c in PAYMENT_VALUES],
                             F.lit(True).alias("base_exists"))
-    staged = valid.join(base_rows, "payment_id", "left")
-    staged = previous_in_key(staged, "payment_id", "change_id", ["action_type", *PAYMENT_VALUES],
-                             prefix="_prev_")
+    from_base = first_deletes.join(base_rows, "payment_id").drop("payment_id")
+    staged = staged.join(from_base, "change_id", "left")
     is_insert = F.col("action_type") == INSERT
     from_prev = F.col("_prev_action_type") == INSERT
     from_base = F.col("_prev_action_type").isNull() & F.coalesce(F.col("base_exists"), F.lit(False))
