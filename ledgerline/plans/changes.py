@@ -265,10 +265,14 @@ FROM invoices i LEFT JOIN d ON d.invoice_id = i.invoice_id
 
 def payment_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows for every effective insert and delete of the feed, in change
-    order; appended to the audit table as new files.  Returns the new rows."""
-    resolved = propagate.resolve_changes(_t(spark, data_dir, "payments"),
-                                         _t(spark, data_dir, "payment_changes"))
+    order; appended to the audit table as new files, with inserts that lack an
+    amount quarantined.  Returns the new audit rows."""
     out = new_output_dir(spark, "payment_audit_log")
+    changes = write_table(propagate.distinct_changes(_t(spark, data_dir, "payment_changes")),
+                          f"{out}/changes")
+    write_table(changes.filter(propagate.is_quarantined()).withColumn("rule", F.lit("amount is NULL")),
+                f"{out}/quarantine")
+    resolved = propagate.resolve_changes(_t(spark, data_dir, "payments"), changes)
     return write_table(propagate.change_audit(resolved), f"{out}/audit_added")
 
 
