@@ -26,6 +26,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.changes import assign_ids
+
 
 def block_width(df: DataFrame, order: str) -> tuple[int, int]:
     """(lowest order value, block width ~ sqrt of the span) for ``order``."""
@@ -60,3 +62,23 @@ def previous_in_key(df: DataFrame, key: str, order: str, columns: list[str],
         for c in columns
     })
     return out.drop(blk, first, "_seq_carry", *[f"_seq_in_{c}" for c in columns])
+
+
+# Pages ending within this many rows are taken with a sorted limit.
+GATHER_LIMIT = 100_000
+
+
+def page(df: DataFrame, key: str, skip: int, take: int, gather_limit: int = GATHER_LIMIT) -> DataFrame:
+    """Rows ``skip + 1`` to ``skip + take`` of ``df`` in ascending ``key`` order.
+
+    ``key`` must be numeric and unique.  A page near the start is a sorted
+    limit: each task keeps its first ``skip + take`` rows and one task merges
+    them.  A deeper page would make that merge hold ``skip + take`` rows, so
+    instead every row gets its position from ``changes.assign_ids`` (numbered
+    inside quantile buckets, in parallel) and the page is a range filter on it.
+    """
+    if skip + take <= gather_limit:
+        return df.orderBy(key).offset(skip).limit(take)
+    numbered = assign_ids(df, key, "_position", 0)
+    return (numbered.filter((F.col("_position") > skip) & (F.col("_position") <= skip + take))
+            .orderBy("_position").drop("_position"))

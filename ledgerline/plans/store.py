@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import dates, text
 from ledgerline.operators.joins import broadcast_if_small, left_join_many
+from ledgerline.operators.sequence import page
 from ledgerline.operators.subqueries import lookup_scalar, not_in
 from ledgerline.session import shared_dir
 from ledgerline.sources.tables import read_table, register_in_namespace, table_path
@@ -213,9 +214,9 @@ ORDER BY {_STATE_SQL} DESC NULLS LAST, lower(first_name) ASC, customer_id ASC
 
 
 def customers_page(spark: SparkSession, data_dir: str, skip: int = 6, take: int = 3) -> DataFrame:
-    """One page of customers in customer id order: skip ``skip`` rows, return ``take``."""
-    c = _t(spark, data_dir, "customers")
-    return c.orderBy("customer_id").offset(skip).limit(take)
+    """One page of customers in customer id order: skip ``skip`` rows, return
+    ``take``; deep pages are numbered in parallel instead of gathered."""
+    return page(_t(spark, data_dir, "customers"), "customer_id", skip, take)
 
 
 CUSTOMERS_PAGE_SQL = "SELECT * FROM customers ORDER BY customer_id LIMIT 3 OFFSET 6"

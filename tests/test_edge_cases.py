@@ -332,3 +332,13 @@ def test_insert_by_position_and_by_name(spark):
     named = conform(spark.createDataFrame([("c",)], "name string"), table, {"price": F.lit(0)})
     assert named.dtypes == table.dtypes
     assert named.first().asDict() == {"id": None, "name": "c", "price": D("0.00")}
+
+
+def test_deep_page_equals_sorted_offset(spark):
+    from ledgerline.operators.sequence import page
+
+    df = spark.range(0, 2000).select(((F.col("id") * 7919) % 10007).alias("k"), F.col("id").alias("v"))
+    shallow = df.orderBy("k").offset(1500).limit(40).collect()
+    deep = page(df, "k", 1500, 40, gather_limit=10).collect()
+    assert deep == shallow
+    assert page(df, "k", 1995, 40, gather_limit=10).count() == 5
