@@ -678,50 +678,6 @@ FOREIGN_KEY_CHECK_SQL = "\nUNION ALL\n".join(
     f"WHERE {pcol} IS NOT NULL) GROUP BY {col}"
     for child, col, parent, pcol in FOREIGN_KEYS)
 
-# ---------------------------------------------------------------------------
-# Staff hierarchy.
-
-
-def employees_with_managers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee with the manager they report to, one level up (a self join)."""
-    e = _t(spark, data_dir, "employees")
-    m = e.select(F.col("employee_id").alias("manager_id"),
-                 F.col("first_name").alias("manager_first_name"),
-                 F.col("last_name").alias("manager_last_name"))
-    return (e.join(m, F.col("reports_to") == F.col("manager_id"))
-            .select("employee_id", "first_name", "manager_id", "manager_first_name",
-                    "manager_last_name"))
-
-
-EMPLOYEES_WITH_MANAGERS_SQL = """
-SELECT e.employee_id, e.first_name, m.employee_id AS manager_id, m.first_name AS manager_first_name,
-       m.last_name AS manager_last_name
-FROM employees e JOIN employees m ON e.reports_to = m.employee_id
-"""
-
-
-def employees_above_office_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employees paid more than their own office's average salary.
-
-    The correlated subquery becomes one aggregate per office joined back; a
-    NULL office forms no group, so its employees never qualify.  The
-    per-office averages are one row per office, and adaptive execution
-    broadcasts them once their measured size is known.
-    """
-    e = _t(spark, data_dir, "employees")
-    averages = (e.filter(F.col("office_id").isNotNull()).groupBy("office_id")
-                .agg(F.avg("salary").alias("_office_avg")))
-    return (e.join(averages, "office_id")
-            .filter(F.col("salary") > F.col("_office_avg"))
-            .select("employee_id", "office_id", "salary"))
-
-
-EMPLOYEES_ABOVE_OFFICE_AVERAGE_SQL = """
-SELECT employee_id, office_id, salary FROM employees e
-WHERE salary > (SELECT avg(salary) FROM employees i WHERE i.office_id = e.office_id)
-"""
-
-
 # ---------------------------------------------------------------------------
 # Reusable SQL table functions (the get-clients procedures as SQL).
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import blog, changes, invoicing, layout, maintenance, store, streams
+from ledgerline.plans import blog, changes, hr, invoicing, layout, maintenance, store, streams
 from tests.conftest import assert_same, data_dir, duck
 
 # (report, SQL, order matters)
@@ -69,8 +69,8 @@ CASES = [
     (store.products_pricier_than, store.PRODUCTS_PRICIER_THAN_SQL, False),
     (store.order_item_key_check, store.ORDER_ITEM_KEY_CHECK_SQL, False),
     (store.foreign_key_check, store.FOREIGN_KEY_CHECK_SQL, False),
-    (store.employees_with_managers, store.EMPLOYEES_WITH_MANAGERS_SQL, False),
-    (store.employees_above_office_average, store.EMPLOYEES_ABOVE_OFFICE_AVERAGE_SQL, False),
+    (hr.employees_with_managers, hr.EMPLOYEES_WITH_MANAGERS_SQL, False),
+    (hr.employees_above_office_average, hr.EMPLOYEES_ABOVE_OFFICE_AVERAGE_SQL, False),
     (changes.update_customer_points, changes.UPDATE_CUSTOMER_POINTS_SQL, False),
     (changes.delete_payment_where, changes.DELETE_PAYMENT_WHERE_SQL, False),
     (changes.append_payments_generated_ids, changes.APPEND_PAYMENTS_GENERATED_IDS_SQL, False),
