@@ -208,3 +208,22 @@ def test_left_join_many_equals_left_join_with_a_hot_key(spark):
     want = one.join(many, "k", "left").select(*got.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_insert_then_delete_restores_totals(spark):
+    where = data_dir("sf0.01")
+    feed = read_table(spark, where, "payment_changes")
+    inserts = feed.filter((F.col("action_type") == "Insert") & F.col("amount").isNotNull()).distinct()
+    top = inserts.agg(F.max("change_id")).first()[0]
+    deletes = inserts.select(
+        (F.col("change_id") + F.lit(top)).alias("change_id"), "batch_id", F.lit("Delete").alias("action_type"),
+        "payment_id", *[F.lit(None).cast(t).alias(c) for c, t in
+                        [("client_id", "bigint"), ("invoice_id", "bigint"), ("date", "date"),
+                         ("amount", "decimal(9,2)"), ("payment_method", "int")]],
+        "changed_at")
+    both = inserts.unionByName(deletes)
+    invoices = read_table(spark, where, "invoices")
+    resolved = propagate.resolve_changes(read_table(spark, where, "payments"), both)
+    after = propagate.apply_deltas(invoices, propagate.change_deltas(resolved))
+    assert after.exceptAll(invoices).count() == 0
+    assert resolved.filter("effective").count() == 2 * inserts.count()
