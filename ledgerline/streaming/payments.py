@@ -1,217 +1,149 @@
 """Keep invoice paid totals and the payment audit log current from a stream of
 payment changes.
 
-The work is a stateful streaming operator keyed by payment id
-(``applyInPandasWithState``).  The state of a payment is its own change
-history — normally an insert and perhaps a delete — and the effects already
-reported for it.  Each micro-batch hands every payment it names to the
-operator, which re-resolves that payment's history in change order and
-reports only what changed: ``+1`` for an effect that appears, ``-1`` for one
-that no longer holds.  So a change that arrives late (in a later batch than
-its change order) retracts and replaces effects reported earlier, and a batch
-costs work in proportion to its own changes, not to everything received
-before.
+Each payment's change history is kept by Spark's own streaming aggregation:
+``groupBy(payment_id).agg(collect_list(...))`` in update mode holds one
+aggregation buffer per payment in the state store, and every micro-batch
+emits the full history of exactly the payments it changed.  ``foreachBatch``
+then resolves each of those histories in change order with array functions —
+sort, drop replayed copies, look back one element — all on the JVM, so a
+batch costs work in proportion to the payments it names, not to everything
+received before, and no Python runs inside tasks.
+
+A change that arrives late (in a later batch than its change order) lands in
+its payment's history at the right place, and the payment's effects are
+recomputed whole; the effects recorded by the latest batch that touched a
+payment replace earlier ones.  Signed sums commute, so invoice totals are the
+base totals plus the current effects, and no watermark is needed.
 
 Only one effect depends on the base payments table: a delete that is the
-first change of its payment removes the base row, if there is one.  The
-operator reports such a delete without values, and ``foreachBatch`` fills it
-in by joining that batch's deltas to the base table — a batch query, so
-adaptive execution can broadcast the small side instead of shuffling the
-base table every batch.  A delete with no base row drops out of the join: it
-has no effect.
-
-``foreachBatch`` writes each batch's effect deltas to a folder named by the
-batch id, with overwrite; a batch Spark replays after a failure recomputes the
-same deltas from the same state version and rewrites the same folder.  The
-query's checkpoint holds the progress and the state, so a stopped stream
-restarts where it left off.
-
-Current effects are the deltas summed per effect; signed sums commute, so
-invoice totals are the base totals plus the current effects, and no watermark
-is needed.  State never expires, since no bound on lateness is assumed.
+first change of its payment removes the base row, if there is one.  Those
+deletes are filled in by joining them to the base table — a batch query, so
+adaptive execution can broadcast the small side instead of shuffling the base
+table.  A delete with no base row drops out of the join: it has no effect.
+
+Each batch writes one folder named by its batch id, with overwrite, so a
+batch Spark replays after a failure rewrites the same folder.  The query's
+checkpoint holds the progress and the state, so a stopped stream restarts
+where it left off.  State is one history per payment ever changed and does
+not expire: a delete may come weeks after its insert.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.operators import propagate
 
-# The per-payment step runs in Python workers; ship this module's code with
-# it, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 INSERT, DELETE = propagate.INSERT, propagate.DELETE
 VALUES = ["client_id", "invoice_id", "date", "amount", "payment_method"]
+# change_id leads, so sorting the history structs sorts by change order.
+HISTORY_FIELDS = ["change_id", "action_type", "changed_at", *VALUES]
+
+# Kinds of rows a batch records for each payment it touched.
+TOUCHED, EFFECT, FROM_BASE, QUARANTINE = "touched", "effect", "from_base", "quarantine"
 
-# Each change crosses into Python as one JSON object of text values, so ids
-# keep every digit, NULLs stay NULLs and a group is two narrow columns.
-_CHANGE_FIELDS = ["change_id", "action_type", "changed_at", *VALUES]
-_OUTPUT_FIELDS = ["payment_id", "kind", "sign", "change_id", "action_type", "changed_at", *VALUES]
-# One delta per row, as JSON text: a one-column frame is the cheapest to build
-# per payment; the sink parses it on the JVM side.
-OUTPUT_SCHEMA = "delta string"
-DELTA_SCHEMA = ", ".join(f"{c} {'int' if c == 'sign' else 'string'}" for c in _OUTPUT_FIELDS)
-STATE_SCHEMA = "history string, reported string"
-FROM_BASE = "from_base"
 
+def _quarantined(c: Column) -> Column:
+    return (c["action_type"] == INSERT) & c["amount"].isNull()
 
-def _as_json(df: DataFrame, fields: list[str]):
-    """A row's fields as one JSON object of text values (NULLs kept as null);
-    the change time as epoch microseconds."""
-    values = []
-    for c in fields:
-        col = F.unix_micros(F.col(c)) if c == "changed_at" else F.col(c)
-        values.append(col.cast("string").alias(c))
-    return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
+def _effect(c: Column, i: Column) -> Column:
+    """The effect of the ``i``-th (0-based) change of a sorted valid history."""
+    prev = F.when(i > 0, F.element_at(F.col("_valid"), i))
+    is_insert = c["action_type"] == INSERT
+    prev_insert = F.coalesce(prev["action_type"] == INSERT, F.lit(False))
+    kind = (F.when(is_insert, F.lit(EFFECT))
+            .when(prev.isNull(), F.lit(FROM_BASE))
+            .when(prev_insert, F.lit(EFFECT)))
+    values = {v: F.when(is_insert, c[v]).when(prev_insert, prev[v]) for v in VALUES}
+    return F.struct(kind.alias("kind"), c["change_id"].alias("change_id"),
+                    c["action_type"].alias("action_type"), c["changed_at"].alias("changed_at"),
+                    *[col.alias(v) for v, col in values.items()])
 
-def _quarantined(change: dict) -> bool:
-    """An insert without an amount cannot be applied."""
-    return change["action_type"] == INSERT and change["amount"] is None
 
+def _field_types(histories: DataFrame) -> dict[str, str]:
+    element = histories.schema["history"].dataType.elementType
+    return {f.name: f.dataType.simpleString() for f in element.fields}
 
-def _resolve(history: list[dict]) -> dict[str, dict]:
-    """Effective changes of one payment's history, keyed by change id.
 
-    A delete counts when the previous change is an insert (it removes that
-    row); a delete that is the first change removes the base row, if any, and
-    is marked ``from_base`` for the sink to fill in.
+def resolve_histories(histories: DataFrame) -> DataFrame:
+    """Rows recorded for payments with the given change histories.
+
+    For each payment: one ``touched`` row, one ``effect`` row per effective
+    change (with the payment row it adds or removes), a ``from_base`` row for
+    a first-change delete (values to be filled from the base table), and a
+    ``quarantine`` row per insert without an amount.
     """
-    effects, prev = {}, None
-    valid = [c for c in history if not _quarantined(c)]
-    for change in sorted(valid, key=lambda c: int(c["change_id"])):
-        kind = "effect"
-        if change["action_type"] == INSERT:
-            image = {k: change[k] for k in VALUES}
-        elif prev is None:
-            image, kind = dict.fromkeys(VALUES), FROM_BASE
-        elif prev["action_type"] == INSERT:
-            image = {k: prev[k] for k in VALUES}
-        else:
-            image = None
-        if image is not None:
-            effects[change["change_id"]] = {"kind": kind, "action_type": change["action_type"],
-                                            "changed_at": change["changed_at"], **image}
-        prev = change
-    return effects
-
-
-def resolve_payment(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """The stateful step for one payment id: merge new changes, re-resolve,
-    report the difference from what was reported before."""
-    (payment_id,) = key
-    if state.exists:
-        history_json, reported_json = state.get
-        history, reported = json.loads(history_json), json.loads(reported_json)
-    else:
-        history, reported = [], {}
-    seen = {c["change_id"] for c in history}
-    out = []
-    for pdf in batches:
-        for change_json in pdf["change"].tolist():
-            change = json.loads(change_json)
-            if change["change_id"] in seen:
-                continue
-            seen.add(change["change_id"])
-            history.append(change)
-            if _quarantined(change):
-                out.append({"payment_id": payment_id, "kind": "quarantine", "sign": 1, **change})
-    effects = _resolve(history)
-    for change_id, effect in reported.items():
-        if effects.get(change_id) != effect:
-            out.append({"payment_id": payment_id, "sign": -1, "change_id": change_id, **effect})
-    for change_id, effect in effects.items():
-        if reported.get(change_id) != effect:
-            out.append({"payment_id": payment_id, "sign": 1, "change_id": change_id, **effect})
-    state.update((json.dumps(history), json.dumps(effects)))
-    if out:
-        yield pd.DataFrame({"delta": [json.dumps(r) for r in out]})
-
-
-def _base_as_text(base: DataFrame) -> DataFrame:
-    """Base payments with values as text, the way changes carry them."""
-    return base.select(F.col("payment_id").cast("string").alias("payment_id"),
-                       *[F.col(c).cast("string").alias(c) for c in VALUES])
-
-
-class DeltaSink:
-    """``foreachBatch``: fill deletes of base rows from the base table, then
-    write the batch's deltas under its own batch id."""
+    staged = (histories
+              .withColumn("_all", F.array_distinct("history"))
+              .withColumn("_valid", F.array_sort(F.filter("_all", lambda c: ~_quarantined(c))))
+              .withColumn("_bad", F.filter("_all", _quarantined)))
+    effects = F.filter(F.transform("_valid", _effect), lambda e: e["kind"].isNotNull())
+    quarantine = F.transform("_bad", lambda c: F.struct(
+        F.lit(QUARANTINE).alias("kind"), *[c[f].alias(f) for f in HISTORY_FIELDS]))
+    touched = F.array(F.struct(
+        F.lit(TOUCHED).alias("kind"),
+        *[F.lit(None).cast(t).alias(f) for f, t in _field_types(histories).items()]))
+    rows = F.concat(touched, effects, quarantine)
+    return staged.select("payment_id", F.explode(rows).alias("r")).select("payment_id", "r.*")
+
+
+class HistorySink:
+    """``foreachBatch``: resolve the updated histories, fill deletes of base
+    rows from the base table, write everything under the batch id."""
 
     def __init__(self, state_dir: str, base_payments_path: str):
         self.state_dir = state_dir.rstrip("/")
         self.base_payments_path = base_payments_path
 
-    def __call__(self, deltas: DataFrame, epoch: int) -> None:
-        spark = deltas.sparkSession
-        # The batch is read twice below; keep it so the stateful step runs once.
-        parsed = deltas.select(F.from_json("delta", DELTA_SCHEMA).alias("d")).select("d.*").persist()
+    def __call__(self, histories: DataFrame, epoch: int) -> None:
+        spark = histories.sparkSession
+        # The resolved batch is read twice below; keep it.
+        resolved = resolve_histories(histories).persist()
         try:
-            known = parsed.filter(F.col("kind") != FROM_BASE)
-            base = _base_as_text(spark.read.parquet(self.base_payments_path))
-            filled = (parsed.filter(F.col("kind") == FROM_BASE).drop(*VALUES)
+            known = resolved.filter(F.col("kind") != FROM_BASE)
+            base = spark.read.parquet(self.base_payments_path).select("payment_id", *VALUES)
+            filled = (resolved.filter(F.col("kind") == FROM_BASE).drop(*VALUES)
                       .join(base, "payment_id", "inner")
-                      .withColumn("kind", F.lit("effect")))
+                      .withColumn("kind", F.lit(EFFECT)))
             out = known.unionByName(filled.select(*known.columns))
             out.write.mode("overwrite").parquet(f"{self.state_dir}/deltas/epoch={epoch}")
         finally:
-            parsed.unpersist()
+            resolved.unpersist()
 
 
 def start(spark: SparkSession, changes_stream: DataFrame, base_payments_path: str, state_dir: str,
           available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what is there and stops."""
-    changes = changes_stream.select(F.col("payment_id").cast("string").alias("payment_id"),
-                                    _as_json(changes_stream, _CHANGE_FIELDS).alias("change"))
-    deltas = changes.groupBy("payment_id").applyInPandasWithState(
-        resolve_payment, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (deltas.writeStream.foreachBatch(DeltaSink(state_dir, base_payments_path))
-              .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint")
-              .outputMode("append"))
+    histories = (changes_stream.groupBy("payment_id")
+                 .agg(F.collect_list(F.struct(*HISTORY_FIELDS)).alias("history")))
+    writer = (histories.writeStream.outputMode("update")
+              .foreachBatch(HistorySink(state_dir, base_payments_path))
+              .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _typed(rows: DataFrame, schema: dict[str, str]) -> DataFrame:
-    cols = []
-    for c in rows.columns:
-        if c == "changed_at":
-            cols.append(F.timestamp_micros(F.col(c).cast("bigint")).alias(c))
-        elif c in schema:
-            cols.append(F.col(c).cast(schema[c]).alias(c))
-        else:
-            cols.append(F.col(c))
-    return rows.select(*cols)
-
-
-def _deltas(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/deltas").drop("epoch")
+def _latest(spark: SparkSession, state_dir: str, kind: str) -> DataFrame:
+    """Rows of ``kind`` recorded by the latest batch that touched each payment."""
+    rows = spark.read.parquet(f"{state_dir.rstrip('/')}/deltas")
+    latest = (rows.filter(F.col("kind") == TOUCHED).groupBy("payment_id")
+              .agg(F.max("epoch").alias("epoch")))
+    return (rows.filter(F.col("kind") == kind).join(latest, ["payment_id", "epoch"], "left_semi")
+            .drop("kind", "epoch"))
 
 
-def current_effects(spark: SparkSession, state_dir: str, types: dict[str, str]) -> DataFrame:
-    """The effective changes as of the last processed batch: deltas summed per
-    effect (a partial aggregate), keeping those with a positive sum."""
-    effects = _deltas(spark, state_dir).filter(F.col("kind") == "effect")
-    keys = ["payment_id", "change_id", "action_type", "changed_at", *VALUES]
-    current = effects.groupBy(*keys).agg(F.sum("sign").alias("_net")).filter(F.col("_net") > 0)
-    return _typed(current.drop("_net"), types)
+def current_effects(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The effective changes as of the last processed batch."""
+    return _latest(spark, state_dir, EFFECT)
 
 
-def quarantined(spark: SparkSession, state_dir: str, types: dict[str, str]) -> DataFrame:
+def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
     """Inserts received without an amount; they had no effect."""
-    rows = _deltas(spark, state_dir).filter(F.col("kind") == "quarantine").drop("kind", "sign")
-    return _typed(rows, types)
+    return _latest(spark, state_dir, QUARANTINE)
 
 
 def audit_rows(effects: DataFrame) -> DataFrame:
@@ -233,7 +165,7 @@ def payments_state(base: DataFrame, effects: DataFrame) -> DataFrame:
     last effective change decides (an insert leaves its row, a delete none);
     payments without effects keep their base row."""
     last = (effects.groupBy("payment_id")
-            .agg(F.max_by(F.struct("action_type", *VALUES), F.col("change_id").cast("bigint")).alias("_l")))
+            .agg(F.max_by(F.struct("action_type", *VALUES), F.col("change_id")).alias("_l")))
     kept = (last.filter(F.col("_l.action_type") == INSERT)
             .select("payment_id", *[F.col(f"_l.{c}").alias(c) for c in VALUES]))
     untouched = base.join(last.select("payment_id"), "payment_id", "left_anti")

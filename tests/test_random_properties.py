@@ -90,27 +90,26 @@ def test_generated_ids_equal_a_global_numbering(spark, keys, per_bucket, start):
     assert got == {k: start + i + 1 for i, k in enumerate(sorted(keys))}
 
 
-@settings(max_examples=300, deadline=None)
-@given(base_ids=st.sets(st.integers(1, 4), max_size=3), feed=st.lists(change, max_size=12))
-def test_stream_resolver_matches_a_replay(base_ids, feed):
-    from ledgerline.streaming.payments import FROM_BASE, _resolve
+@SETTINGS
+@given(base_ids=st.sets(st.integers(1, 6), max_size=4), feed=st.lists(change, max_size=14),
+       replays=st.lists(st.integers(0, 13), max_size=3))
+def test_stream_resolution_matches_a_replay(spark, base_ids, feed, replays):
+    from ledgerline.streaming.payments import EFFECT, FROM_BASE, HISTORY_FIELDS, resolve_histories
 
     base = {pid: (1 + pid % 3, Decimal(pid * 10)) for pid in base_ids}
     numbered = [(i + 1, action, pid, invoice, amount) for i, (action, pid, invoice, amount) in enumerate(feed)]
+    rows = [(cid, 0, action, pid, 7, invoice if action == "Insert" else None, DAY if action == "Insert" else None,
+             amount if action == "Insert" else None, 1 if action == "Insert" else None, T0)
+            for cid, action, pid, invoice, amount in numbered]
+    rows += [rows[i] for i in replays if i < len(rows)]
+    histories = (spark.createDataFrame(rows, CHANGES).groupBy("payment_id")
+                 .agg(F.collect_list(F.struct(*HISTORY_FIELDS)).alias("history")))
     got = []
-    for pid in {p for _, _, p, _, _ in numbered}:
-        history = [{"change_id": str(cid), "action_type": action, "changed_at": "0", "client_id": "7",
-                    "invoice_id": str(invoice) if action == "Insert" else None, "date": None,
-                    "amount": (str(amount) if amount is not None else None) if action == "Insert" else None,
-                    "payment_method": None}
-                   for cid, action, p, invoice, amount in numbered if p == pid]
-        for effect in _resolve(history).values():
-            if effect["kind"] == FROM_BASE:
-                if pid not in base:
-                    continue
-                invoice, amount = base[pid]
-            else:
-                invoice, amount = int(effect["invoice_id"]), Decimal(effect["amount"])
-            got.append((effect["action_type"], pid, invoice, amount))
+    for r in resolve_histories(histories).collect():
+        if r.kind == FROM_BASE and r.payment_id in base:
+            invoice, amount = base[r.payment_id]
+            got.append((r.action_type, r.payment_id, invoice, amount))
+        elif r.kind == EFFECT:
+            got.append((r.action_type, r.payment_id, r.invoice_id, r.amount))
     want, _ = replay(base, numbered)
     assert sorted(got, key=repr) == want

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.plans import changes
-from ledgerline.plans.streams import change_types, run_change_stream
+from ledgerline.plans.streams import run_change_stream
 from ledgerline.sources.tables import read_table, table_path
 from ledgerline.streaming import payments as stream
 from tests.conftest import assert_same, data_dir, duck
@@ -47,8 +47,8 @@ def _stage(paths: list[str], watched: str) -> None:
                 os.link(os.path.join(p, f), os.path.join(watched, os.path.basename(p) + ".parquet"))
 
 
-def _results(spark, folder, state, types):
-    effects = stream.current_effects(spark, state, types)
+def _results(spark, folder, state):
+    effects = stream.current_effects(spark, state)
     invoices = stream.invoice_totals(read_table(spark, folder, "invoices"), effects).collect()
     return invoices, stream.audit_rows(effects).collect()
 
@@ -65,7 +65,7 @@ def test_stream_with_restart_equals_batch(spark):
     _stage(paths[half:], watched)
     run_change_stream(spark, watched, table_path(folder, "payments"), state, max_files_per_trigger=3)
 
-    invoices, audit = _results(spark, folder, state, change_types(spark, watched))
+    invoices, audit = _results(spark, folder, state)
     con = duck(folder)
     assert_same(invoices, con.execute(INVOICE_SQL).fetchall())
     assert_same(audit, con.execute(AUDIT_SQL).fetchall())
@@ -81,8 +81,7 @@ def test_replayed_batch_changes_nothing(spark):
     state = os.path.join(scratch, "state")
     _stage(paths, watched)
     run_change_stream(spark, watched, table_path(folder, "payments"), state, max_files_per_trigger=10)
-    types = change_types(spark, watched)
-    once = _results(spark, folder, state, types)
+    once = _results(spark, folder, state)
     # Forget that the last batch finished, as after a crash before its commit:
     # the restarted query runs that batch again from the same state version.
     commits = os.path.join(state, "_checkpoint", "commits")
@@ -92,7 +91,7 @@ def test_replayed_batch_changes_nothing(spark):
             os.remove(os.path.join(commits, marker))
     run_change_stream(spark, watched, table_path(folder, "payments"), state, max_files_per_trigger=10)
     assert max(int(f) for f in os.listdir(commits) if f.isdigit()) == last
-    twice = _results(spark, folder, state, types)
+    twice = _results(spark, folder, state)
     assert_same(once[0], twice[0])
     assert_same(once[1], twice[1])
     assert_same(once[0], duck(folder).execute(INVOICE_SQL).fetchall())
@@ -109,12 +108,11 @@ def test_late_insert_makes_earlier_delete_effective(spark):
     spark.createDataFrame([(2, 0, "Delete", 7, None, None, None, None, None, ts)], CHANGES) \
         .coalesce(1).write.mode("append").parquet(watched)
     run_change_stream(spark, watched, base_path, state)
-    types = change_types(spark, watched)
-    assert stream.current_effects(spark, state, types).count() == 0
+    assert stream.current_effects(spark, state).count() == 0
     spark.createDataFrame([(1, 1, "Insert", 7, 10, 100, None, Decimal("5.00"), 1, ts)], CHANGES) \
         .coalesce(1).write.mode("append").parquet(watched)
     run_change_stream(spark, watched, base_path, state)
-    effects = stream.current_effects(spark, state, types)
+    effects = stream.current_effects(spark, state)
     audit = stream.audit_rows(effects).orderBy("action_type").collect()
     assert [(r.action_type, r.amount, r.action_date) for r in audit] == [
         ("Delete", Decimal("5.00"), ts), ("Insert", Decimal("5.00"), ts)]
