@@ -61,11 +61,6 @@ def minus_years(c: str | Column, years: int) -> Column:
     return F.add_months(_col(c), -12 * years) if years else _col(c)
 
 
-def timestamp_minus_years(c: str | Column, years: int) -> Column:
-    """Timestamp minus whole years, keeping the time of day."""
-    return _col(c) - F.make_ym_interval(F.lit(years), F.lit(0))
-
-
 def utc_wall_time(c: str | Column) -> Column:
     """A TIMESTAMP (an instant) as its UTC wall-clock TIMESTAMP_NTZ.
 

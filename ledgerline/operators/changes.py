@@ -65,11 +65,6 @@ def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
     return table.unionByName(conform(renamed, table))
 
 
-def next_id_base(table: DataFrame, id_column: str) -> Column:
-    """The largest existing id, or 0 for an empty table, as a scalar subquery."""
-    return F.coalesce(table.agg(F.max(id_column)).scalar(), F.lit(0)).cast("bigint")
-
-
 def assign_ids(rows: DataFrame, order_column: str, id_column: str, base: int,
                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Number rows ``base + 1, base + 2, ...`` in ascending ``order_column``.

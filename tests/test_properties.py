@@ -227,3 +227,15 @@ def test_insert_then_delete_restores_totals(spark):
     after = propagate.apply_deltas(invoices, propagate.change_deltas(resolved))
     assert after.exceptAll(invoices).count() == 0
     assert resolved.filter("effective").count() == 2 * inserts.count()
+
+
+def test_append_rows_adds_files_without_rewriting(spark):
+    from ledgerline.sources.sinks import append_rows
+
+    folder = tempfile.mkdtemp(prefix="append-")
+    table = f"{folder}/t"
+    spark.createDataFrame([(1, "a")], "k long, v string").write.parquet(table)
+    before = set(os.listdir(table))
+    after = append_rows(table, spark.createDataFrame([(2, "b")], "k long, v string"))
+    assert sorted(r.k for r in after.collect()) == [1, 2]
+    assert before <= set(os.listdir(table))
