@@ -1,9 +1,11 @@
 """Blog search: the word index of posts and the searches built on it.
 
-Posts are indexed over title and body together.  A search reads only the
-terms it needs: the postings it uses are built with the other terms dropped
-before the explode, so a query costs one scan of the posts plus a shuffle of
-a few rows per matching post.
+Posts are indexed over title and body together.  ``post_postings`` writes the
+index range-clustered by term, so each file holds a narrow band of terms and
+a search that is given the index reads only the files and row groups whose
+term range contains its words.  Without an index a search builds the postings
+it needs on the fly, dropping other terms before the explode: one scan of the
+posts plus a shuffle of a few rows per matching post.
 """
 
 from __future__ import annotations
@@ -12,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import MIN_TOKEN_LENGTH, STOP_WORDS, query_terms
-from ledgerline.operators import search
+from ledgerline.operators import layout, search
 from ledgerline.session import new_output_dir
-from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import read_table
 
 COLUMNS = ["title", "body"]
@@ -32,55 +33,72 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posts")
 
 
+def _postings(spark: SparkSession, posts: DataFrame, terms: list[str], index: str | None) -> DataFrame:
+    """Postings of ``terms``: read from a written index (the term filter reaches
+    the Parquet scan) or built from the posts."""
+    if index is not None:
+        return spark.read.parquet(index).filter(F.col("term").isin(terms))
+    return search.build_postings(posts, "post_id", COLUMNS, only_terms=terms)
+
+
 def _run_search(spark: SparkSession, data_dir: str, optional: list[str], required: list[str],
-                excluded: list[str], scoring: list[str]) -> DataFrame:
+                excluded: list[str], scoring: list[str], index: str | None = None) -> DataFrame:
     posts = _posts(spark, data_dir)
     needed = query_terms(optional + required + excluded + scoring)
-    postings = search.build_postings(posts, "post_id", COLUMNS, only_terms=needed)
+    postings = _postings(spark, posts, needed, index)
     return search.search(posts, postings, "post_id", optional, required, excluded, scoring)
 
 
-def post_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word index of posts (post_id, term, tf), written for reuse."""
+def write_post_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the word index of posts, range-clustered and sorted by term."""
     postings = search.build_postings(_posts(spark, data_dir), "post_id", COLUMNS)
-    return write_table(postings, new_output_dir(spark, "post_postings"))
+    return layout.write_range_clustered(postings, path or new_output_dir(spark, "post_postings"),
+                                        ["term"], tiebreak=["post_id"])
+
+
+def post_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word index of posts (post_id, term, tf), written for reuse by the searches."""
+    return write_post_index(spark, data_dir)
 
 
-def post_search_any(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+def post_search_any(spark: SparkSession, data_dir: str, words: list[str] | None = None,
+                    index: str | None = None) -> DataFrame:
     """Posts containing any of ``words`` in either column, with their score."""
     words = words or ANY_WORDS
-    return _run_search(spark, data_dir, words, [], [], words)
+    return _run_search(spark, data_dir, words, [], [], words, index)
 
 
-def post_relevance(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+def post_relevance(spark: SparkSession, data_dir: str, words: list[str] | None = None,
+                   index: str | None = None) -> DataFrame:
     """Matching posts with a score and a 0-to-1 relevance, best first."""
-    scored = post_search_any(spark, data_dir, words)
+    scored = post_search_any(spark, data_dir, words, index)
     return (search.with_relevance(scored)
             .orderBy(F.desc("score"), F.asc("post_id")))
 
 
 def post_search_exclude(spark: SparkSession, data_dir: str, optional: str = OPTIONAL_WORD,
-                        excluded: str = EXCLUDED_WORD) -> DataFrame:
+                        excluded: str = EXCLUDED_WORD, index: str | None = None) -> DataFrame:
     """Boolean search 'x -y': posts with ``optional`` and without ``excluded``,
     scored on both words."""
-    return _run_search(spark, data_dir, [optional], [], [excluded], [optional, excluded])
+    return _run_search(spark, data_dir, [optional], [], [excluded], [optional, excluded], index)
 
 
 def post_search_require(spark: SparkSession, data_dir: str, optional: str = OPTIONAL_WORD,
-                        excluded: str = EXCLUDED_WORD, required: str = REQUIRED_WORD) -> DataFrame:
+                        excluded: str = EXCLUDED_WORD, required: str = REQUIRED_WORD,
+                        index: str | None = None) -> DataFrame:
     """Boolean search 'x -y +z': posts with ``required`` and without ``excluded``;
     the optional word only scores."""
-    return _run_search(spark, data_dir, [optional], [required], [excluded], [optional, excluded])
+    return _run_search(spark, data_dir, [optional], [required], [excluded], [optional, excluded], index)
 
 
 def post_search_phrase(spark: SparkSession, data_dir: str, phrase: str = PHRASE,
-                       scoring: list[str] | None = None) -> DataFrame:
+                       scoring: list[str] | None = None, index: str | None = None) -> DataFrame:
     """Posts whose title or body holds ``phrase`` word for word, scored on
     ``scoring`` (default: the phrase's indexable words)."""
     posts = _posts(spark, data_dir)
     terms = query_terms(scoring if scoring is not None else [phrase])
     ids = search.phrase_matches(posts, "post_id", COLUMNS, phrase)
-    postings = search.build_postings(posts, "post_id", COLUMNS, only_terms=terms)
+    postings = _postings(spark, posts, terms, index)
     n_docs = posts.agg(F.count(F.lit(1))).scalar()
     scored = search.scores(postings, "post_id", terms, n_docs)
     return (ids.join(scored, "post_id", "left")

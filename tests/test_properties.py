@@ -16,7 +16,7 @@ from ledgerline.plans import changes, layout, store
 from ledgerline.sources.sinks import write_typed
 from ledgerline.sources.tables import (INVOICES_SCHEMA, PAYMENTS_AUDIT_MAX_LENGTHS, PAYMENTS_AUDIT_SCHEMA,
                                        PAYMENTS_SCHEMA, read_table, read_typed)
-from tests.conftest import data_dir, duck
+from tests.conftest import assert_same, data_dir, duck
 
 
 def _plan(df) -> str:
@@ -239,3 +239,21 @@ def test_append_rows_adds_files_without_rewriting(spark):
     after = append_rows(table, spark.createDataFrame([(2, "b")], "k long, v string"))
     assert sorted(r.k for r in after.collect()) == [1, 2]
     assert before <= set(os.listdir(table))
+
+
+def test_searches_through_the_written_index(spark):
+    from ledgerline.plans import blog
+
+    where = data_dir("sf0.01")
+    index_path = tempfile.mkdtemp(prefix="post-index-") + "/index"
+    index = blog.write_post_index(spark, where, index_path)
+    for report in (blog.post_search_any, blog.post_relevance, blog.post_search_exclude,
+                   blog.post_search_require, blog.post_search_phrase):
+        assert_same(report(spark, where, index=index_path).collect(), report(spark, where).collect())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows, _ = _scan_rows_and_files(spark.read.parquet(index_path)
+                                       .filter(F.col("term").isin(blog.ANY_WORDS)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert rows < index.count() / 2
