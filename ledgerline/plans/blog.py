@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import MIN_TOKEN_LENGTH, STOP_WORDS, query_terms
 from ledgerline.operators import layout, search
 from ledgerline.session import new_output_dir
+from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import read_table
 
 COLUMNS = ["title", "body"]
@@ -50,8 +51,13 @@ def _run_search(spark: SparkSession, data_dir: str, optional: list[str], require
 
 
 def write_post_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write the word index of posts, range-clustered and sorted by term."""
-    postings = search.build_postings(_posts(spark, data_dir), "post_id", COLUMNS)
+    """Write the word index of posts, range-clustered and sorted by term.
+
+    The postings are staged once as written, so the posts are tokenised once:
+    sizing and clustering the index then read the staged copy.
+    """
+    staging = new_output_dir(spark, "post_postings_staged")
+    postings = write_table(search.build_postings(_posts(spark, data_dir), "post_id", COLUMNS), staging)
     return layout.write_range_clustered(postings, path or new_output_dir(spark, "post_postings"),
                                         ["term"], tiebreak=["post_id"])
 
