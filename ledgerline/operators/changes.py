@@ -74,7 +74,9 @@ def assign_ids(rows: DataFrame, order_column: str, id_column: str, base: int,
     in one task: rows are cut into ordered buckets at approximate quantiles of
     the key, numbered within their bucket, and shifted by the sizes of the
     buckets before them.  Only the bucket boundaries and per-bucket counts
-    (one value per bucket) reach the driver.
+    (one value per bucket) reach the driver.  ``rows`` is read several times
+    (count, quantiles, bucket sizes, numbering), so pass a staged table rather
+    than an expensive plan.
     """
     from pyspark.ml.feature import Bucketizer
 

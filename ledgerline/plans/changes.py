@@ -96,12 +96,15 @@ def append_payments_generated_ids(spark: SparkSession, data_dir: str) -> DataFra
     not rewritten.  Returns the whole table afterwards.
     """
     payments = _t(spark, data_dir, "payments")
-    new = propagate.distinct_changes(
-        _t(spark, data_dir, "payment_changes").filter(F.col("action_type") == propagate.INSERT))
+    out = new_output_dir(spark, "payments_added")
+    # Numbering reads its input several times; stage the deduplicated inserts once.
+    new = write_table(propagate.distinct_changes(
+        _t(spark, data_dir, "payment_changes").filter(F.col("action_type") == propagate.INSERT)),
+        f"{out}/staged")
     numbered = assign_ids(new.drop("payment_id"), "change_id", "payment_id",
                           _max_id(payments, "payment_id"))
     rows = conform(numbered, payments)
-    added = new_output_dir(spark, "payments_added")
+    added = f"{out}/rows"
     rows.write.parquet(added)
     return spark.read.parquet(table_path(data_dir, "payments"), added).select(*PAYMENT_COLUMNS)
 
@@ -123,13 +126,16 @@ def append_orders_named_columns(spark: SparkSession, data_dir: str) -> DataFrame
     rows; they are written as new files of the orders table.
     """
     orders = _t(spark, data_dir, "store_orders")
+    out = new_output_dir(spark, "store_orders_added")
     # Copies of a submission are equal rows, so the projected header dedups them
-    # without shuffling the item lists.
-    intake = (_t(spark, data_dir, "order_intake")
-              .select("intake_id", "customer_id", "order_date", "status").distinct())
+    # without shuffling the item lists; numbering reads its input several times,
+    # so the headers are staged once.
+    intake = write_table(_t(spark, data_dir, "order_intake")
+                         .select("intake_id", "customer_id", "order_date", "status").distinct(),
+                         f"{out}/staged")
     numbered = assign_ids(intake, "intake_id", "order_id", _max_id(orders, "order_id"))
     rows = conform(numbered.drop("intake_id"), orders)
-    return write_table(rows, new_output_dir(spark, "store_orders_added"))
+    return write_table(rows, f"{out}/rows")
 
 
 APPEND_ORDERS_NAMED_COLUMNS_SQL = """
