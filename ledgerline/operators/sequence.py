@@ -16,7 +16,8 @@ bounded:
    in-block look-back.
 
 With ``width`` about the square root of the span of ``order`` both bounds are
-about that square root, whatever the distribution of keys.
+about that square root, whatever the distribution of keys.  When no key's
+sequence is long, a single plain window is cheaper and is used instead.
 """
 
 from __future__ import annotations
@@ -37,15 +38,26 @@ def block_width(df: DataFrame, order: str) -> tuple[int, int]:
     return int(lo), max(1, math.isqrt(int(hi) - int(lo) + 1))
 
 
+# Keys whose sequences all stay within this many rows use one plain window.
+PLAIN_WINDOW_LIMIT = 100_000
+
+
 def previous_in_key(df: DataFrame, key: str, order: str, columns: list[str],
                     prefix: str = "_prev_", width: int | None = None,
-                    low: int | None = None) -> DataFrame:
+                    low: int | None = None, plain_limit: int = PLAIN_WINDOW_LIMIT) -> DataFrame:
     """Add ``prefix + c`` for each of ``columns``: the value on the row of the
     same ``key`` with the next smaller ``order`` (NULL for a key's first row).
 
-    ``order`` must be an integer column, unique within a key.
+    ``order`` must be an integer column, unique within a key.  When the
+    longest sequence of any key is at most ``plain_limit`` rows (checked with
+    a partial aggregate), one ``lag`` window does it; otherwise the blocked
+    form below keeps every window bounded.
     """
     if width is None or low is None:
+        longest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+        if longest <= plain_limit:
+            window = Window.partitionBy(key).orderBy(order)
+            return df.withColumns({f"{prefix}{c}": F.lag(c).over(window) for c in columns})
         low, width = block_width(df, order)
     blk, first = "_seq_block", "_seq_first"
     staged = df.withColumn(blk, F.expr(f"(`{order}` - {low}) div {width}"))

@@ -257,3 +257,17 @@ def test_searches_through_the_written_index(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert rows < index.count() / 2
+
+
+def test_look_back_forms_agree(spark):
+    from pyspark.sql import Window
+
+    from ledgerline.operators.sequence import previous_in_key
+
+    # One key holds most rows; both the plain and the blocked form must equal lag.
+    rows = [(7 if i % 3 else i % 11, i * 3 + (i % 5), f"v{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, o long, v string")
+    want = df.withColumn("_prev_v", F.lag("v").over(Window.partitionBy("k").orderBy("o")))
+    for limit in (10, 100_000):
+        got = previous_in_key(df, "k", "o", ["v"], plain_limit=limit)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
