@@ -2,11 +2,12 @@
 payment changes.
 
 Each payment's change history is kept by Spark's own streaming aggregation:
-``groupBy(payment_id).agg(collect_list(...))`` in update mode holds one
-aggregation buffer per payment in the state store, and every micro-batch
+``groupBy(payment_id).agg(collect_set(...))`` in update mode holds one
+aggregation buffer per payment in the state store — a set, so replayed
+copies of a change are dropped on arrival, map-side — and every micro-batch
 emits the full history of exactly the payments it changed.  ``foreachBatch``
 then resolves each of those histories in change order with array functions —
-sort, drop replayed copies, look back one element — all on the JVM, so a
+sort, look back one element — all on the JVM, so a
 batch costs work in proportion to the payments it names, not to everything
 received before, and no Python runs inside tasks.
 
@@ -119,7 +120,7 @@ def start(spark: SparkSession, changes_stream: DataFrame, base_payments_path: st
           available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what is there and stops."""
     histories = (changes_stream.groupBy("payment_id")
-                 .agg(F.collect_list(F.struct(*HISTORY_FIELDS)).alias("history")))
+                 .agg(F.collect_set(F.struct(*HISTORY_FIELDS)).alias("history")))
     writer = (histories.writeStream.outputMode("update")
               .foreachBatch(HistorySink(state_dir, base_payments_path))
               .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint"))

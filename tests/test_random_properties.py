@@ -103,7 +103,7 @@ def test_stream_resolution_matches_a_replay(spark, base_ids, feed, replays):
             for cid, action, pid, invoice, amount in numbered]
     rows += [rows[i] for i in replays if i < len(rows)]
     histories = (spark.createDataFrame(rows, CHANGES).groupBy("payment_id")
-                 .agg(F.collect_list(F.struct(*HISTORY_FIELDS)).alias("history")))
+                 .agg(F.collect_set(F.struct(*HISTORY_FIELDS)).alias("history")))
     got = []
     for r in resolve_histories(histories).collect():
         if r.kind == FROM_BASE and r.payment_id in base:
