@@ -16,7 +16,8 @@ from ledgerline.operators import propagate
 from ledgerline.operators.changes import assign_ids
 from ledgerline.operators.sequence import previous_in_key
 
-SETTINGS = settings(max_examples=12, deadline=None,
+# Derandomised: the same examples every run, so the suite is repeatable.
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 PAYMENTS = ("payment_id long, client_id long, invoice_id long, date date, amount decimal(9,2), "
             "payment_method int")
