@@ -271,3 +271,17 @@ def test_look_back_forms_agree(spark):
     for limit in (10, 100_000):
         got = previous_in_key(df, "k", "o", ["v"], plain_limit=limit)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_time_layout_files_cover_disjoint_ranges(spark):
+    from ledgerline.operators.layout import write_range_clustered
+
+    audit = read_table(spark, data_dir("sf0.01"), "payments_audit")
+    folder = tempfile.mkdtemp(prefix="time-layout-") + "/t"
+    copy = write_range_clustered(audit, folder, ["action_date"], num_files=8,
+                                 tiebreak=["client_id", "date", "amount"])
+    spans = sorted((r.lo, r.hi) for r in copy.groupBy(F.input_file_name().alias("f"))
+                   .agg(F.min("action_date").alias("lo"), F.max("action_date").alias("hi")).collect())
+    assert len(spans) > 1
+    assert all(prev_hi <= lo for (_, prev_hi), (lo, _) in zip(spans, spans[1:]))
+    assert copy.count() == audit.count()
