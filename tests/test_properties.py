@@ -285,3 +285,17 @@ def test_time_layout_files_cover_disjoint_ranges(spark):
     assert len(spans) > 1
     assert all(prev_hi <= lo for (_, prev_hi), (lo, _) in zip(spans, spans[1:]))
     assert copy.count() == audit.count()
+
+
+def test_state_layout_keeps_null_states_as_their_own_group(spark):
+    from ledgerline.functions.text import normalized_code
+    from ledgerline.operators.layout import write_partitioned
+
+    customers = read_table(spark, data_dir("odd"), "customers")
+    folder = tempfile.mkdtemp(prefix="state-layout-") + "/t"
+    copy = write_partitioned(customers, folder, "state_key", normalized_code("state"), ["customer_id"])
+    nulls = customers.filter(F.col("state").isNull()).count()
+    assert nulls > 0
+    assert copy.filter(F.col("state_key").isNull()).count() == nulls
+    assert any("__HIVE_DEFAULT_PARTITION__" in d for d in os.listdir(folder))
+    assert copy.count() == customers.count()
