@@ -1,0 +1 @@
+"""Named reports and jobs, each a function ``(spark, data_dir) -> DataFrame``."""
