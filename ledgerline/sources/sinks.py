@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.session import new_output_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> DataFrame:
@@ -21,7 +23,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and return it read back.
+
+    Later steps then read files instead of running the plan again, and a lost
+    executor costs a re-read, not a recomputation.
+    """
+    return write_table(df, new_output_dir(df.sparkSession, job))
 
 
 def append_rows(table_path: str, rows: DataFrame) -> DataFrame:
