@@ -20,9 +20,10 @@ def _lowest_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("low"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, job: str) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = _lowest_neighbour(both).withColumn("low", F.least("a", "low"))
+    # Written first, so that the join can split the edges of a busy node.
+    low = stage(_lowest_neighbour(both).withColumn("low", F.least("a", "low")), job)
     return (both.filter(F.col("b") > F.col("a")).join(low, "a")
             .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
 
@@ -50,7 +51,7 @@ def connected_components(edges: DataFrame, left: str, right: str, job: str) -> D
     links = stage(links, job)
     seen = _signature(links)
     while seen[0]:
-        links = stage(_small_star(_large_star(links)), job)
+        links = stage(_small_star(_large_star(links, job)), job)
         now = _signature(links)
         if now == seen:
             break

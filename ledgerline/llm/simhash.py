@@ -148,7 +148,8 @@ def find_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     labels = connected_components(near_links(prints.select("fp")), "a", "b", "simhash_components")
     groups = (prints.join(labels, prints["fp"] == labels["node"], "left")
               .select("fp", "low", F.coalesce("component", "fp").alias("group")))
-    reached = groups.groupBy("group").agg(F.min("low").alias("component_id"))
+    # Written first, so that the join below can split a group of many fingerprints.
+    reached = stage(groups.groupBy("group").agg(F.min("low").alias("component_id")), "simhash_groups")
     named = groups.join(reached, "group").select("fp", "component_id", "group")
     return rows.join(named, "fp").select(F.col("_id").alias(id_column), F.col("fp").alias("fingerprint"),
                                          "component_id", "group", "text_key")

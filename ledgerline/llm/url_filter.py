@@ -111,8 +111,8 @@ def judge(pages: DataFrame, rules: list[Rule], id_column: str = "page_id", url_c
         targets.select(F.col("target").alias("address"), "ruling"))
         .filter(F.col("ruling.verdict") == "block").select("address").distinct())
     group = F.coalesce("component", "address")
-    blocked = (blocked.join(aliases, F.col("address") == F.col("node"), "left")
-               .select(group.alias("group")).distinct().withColumn("blocked", F.lit(True)))
+    blocked = stage(blocked.join(aliases, F.col("address") == F.col("node"), "left")
+                    .select(group.alias("group")).distinct().withColumn("blocked", F.lit(True)), "url_blocked")
     judged = (rows.join(aliases, F.col("address") == F.col("node"), "left").withColumn("group", group)
               .join(blocked, "group", "left"))
     inherited = F.when(F.col("blocked"), "block").otherwise("allow")
