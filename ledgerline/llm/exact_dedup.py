@@ -61,7 +61,8 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         best = F.min(F.struct(F.col("_id").isNull().alias("missing"), "_id", "_row"))
     else:
         best = F.max(F.struct(F.col("_id").isNotNull().alias("present"), "_id", "_row"))
-    groups = rows.groupBy("_group").agg(best.alias("_best"), F.count("*").alias("group_size"))
+    # Written first, so that the join can split a large group of copies.
+    groups = stage(rows.groupBy("_group").agg(best.alias("_best"), F.count("*").alias("group_size")), "copy_groups")
     return rows.join(groups, "_group").select(
         F.col("_id").alias(id_column), F.col("_best._id").alias("keep_id"), "group_size",
         (F.col("_row") == F.col("_best._row")).alias("kept"), "text_key", *(digests or {}))
