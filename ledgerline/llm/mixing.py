@@ -12,6 +12,8 @@ Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from ledgerline.operators.totals import number_rows, running_total
 from ledgerline.sources.sinks import stage
 
 BLOCK_WORDS = 4096
-# Rows that one window orders at most on average, and slots made per row of a source.
-CHUNK_ROWS = 4096
+# Slots written out by one step of the schedule.
+RUN_SLOTS = 4096
 
 
 def share_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
@@ -62,20 +64,20 @@ def _schedule(sources: DataFrame, block_words: int) -> DataFrame:
     plan = plan.withColumn("slots", F.col("passes") * F.col("blocks")
                            + F.expr(f"(rest + {block_words - 1}) div {block_words}"))
     plan = stage(plan.withColumns({"everything": F.lit(0),
-                                   "chunk": F.expr(f"source_no div {CHUNK_ROWS}")}), "mix_plan")
+                                   "chunk": F.sqrt("source_no").cast("long")}), "mix_plan")
     plan = running_total(plan, "everything", "chunk", ["source_no"], "slots", "first")
     bits = max(1, int(plan.agg(F.sum("slots")).first()[0] or 0).bit_length())
 
     # The points of a source are the fractions point / 2^bits in its stretch.
-    runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(CHUNK_ROWS))))
+    runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(RUN_SLOTS))))
     runs = runs.repartition("source_no", "run")
-    last = F.least(F.col("run") + CHUNK_ROWS, F.col("slots")) - 1
+    last = F.least(F.col("run") + RUN_SLOTS, F.col("slots")) - 1
     points = (runs.withColumn("step", F.explode(F.sequence("run", last)))
               .withColumn("point", F.col("first") + F.col("step")))
     reversed_bits = F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long")
     slots = stage(points.select("source_no", "size", "blocks", "passes", "rest", F.lit(1).alias("one"),
                                 reversed_bits.alias("slot"))
-                  .withColumn("chunk", F.expr(f"slot div {CHUNK_ROWS}")), "mix_slots")
+                  .withColumn("chunk", F.shiftright("slot", bits // 2)), "mix_slots")
     ranked = running_total(slots, "source_no", "chunk", ["slot"], "one", "rank")
     end = F.least((F.col("block") + 1) * block_words, F.col("size"))
     return (ranked.withColumns({"block": F.expr("rank % blocks"), "pass": F.expr("rank div blocks")})
@@ -102,7 +104,8 @@ def mix(docs: DataFrame, weights: list[int], most: float = 3.0, block_words: int
                        row_key(F.col(text_column)).alias("text_key"), F.col(source_column).alias("_source"),
                        word_count(F.col(text_column)).alias("size"))
     rows = stage(rows, "mix_sizes")
-    chunks = max(1, rows.count() // CHUNK_ROWS)
+    # As many chunks as rows in each: no window orders more than about that many.
+    chunks = max(1, math.isqrt(rows.count()))
     sizes = rows.groupBy("_source").agg(F.sum("size").alias("size"))
     sources = stage(share_targets(stage(weigh_in_turn(sizes, weights, "_source"), "mix_weights"), most),
                     "mix_targets")
