@@ -38,7 +38,7 @@ def share_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
     while True:
         taken, weight = sizes.agg(F.sum(F.when(above, F.col("size") * most).otherwise(0.0)),
                                   F.sum(F.when(above, 0).otherwise(F.col("weight")))).first()
-        now = (total - taken) / weight if weight else share
+        now = (total - taken) / weight if weight else 0.0
         if now <= share:
             break
         share = now

@@ -174,8 +174,9 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     labels = labels.select(F.col(id_column).alias("_id"), F.col(label_column).alias("_label")).dropna()
     share = sample_rows / max(sample_rows, labels.count())
     chosen = F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share * (1 << 20)
-    labelled = docs.join(labels.filter(chosen), docs[id_column] == F.col("_id"))
-    sample = labelled.select("_id", "_label", counted(F.col(text_column)).alias("counts"))
+    texts = docs.select(F.col(id_column).alias("_doc"), F.col(text_column).alias("_text"))
+    labelled = texts.join(labels.filter(chosen), F.col("_doc") == F.col("_id"))
+    sample = labelled.select("_id", "_label", counted(F.col("_text")).alias("counts"))
     values = statistics(F.col("counts"))
     table = sample.select("_id", "_label", *[c.alias(name) for name, c in values.items()]).toPandas()
     table = table.sort_values(["_id", *values], ignore_index=True)
@@ -194,3 +195,11 @@ def judge(docs: DataFrame, rules: list[Rule], text_column: str = "text") -> Data
     judged = judged.withColumns({"base_failed": (n < 50) | (100 * repeated > 50 * n),
                                  "rejected_by": rejecting_rule(rules, statistics(F.col("counts")))})
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
+
+
+def drop_poor_documents(docs: DataFrame, rules: list[Rule], text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with their own columns only."""
+    texts = docs.withColumn("_quality_text", F.col(text_column))
+    names = [f"_column_{i}" for i in range(len(docs.columns))]
+    judged = judge(texts.toDF(*names, "_quality_text"), rules, "_quality_text")
+    return judged.filter("kept").select(*names).toDF(*docs.columns)
