@@ -19,7 +19,7 @@ from ledgerline.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     rules = quality_rules.learn(docs, read_table(spark, data_dir, "labels"))
-    return quality_rules.judge(docs, rules).filter("kept").select(*docs.columns)
+    return quality_rules.drop_poor_documents(docs, rules)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
