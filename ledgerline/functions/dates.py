@@ -58,7 +58,7 @@ def day_name(c: str | Column) -> Column:
 
 def minus_years(c: str | Column, years: int) -> Column:
     """Date or timestamp minus whole years; 29 February becomes 28 February."""
-    return F.add_months(_col(c), -12 * years) if years else _col(c)
+    return _col(c) - F.make_ym_interval(F.lit(years))
 
 
 def utc_wall_time(c: str | Column) -> Column:

@@ -94,3 +94,12 @@ def phrase_tokens(phrase: str) -> list[str]:
     import regex
 
     return [tok.lower() for tok in regex.findall(TOKEN_PATTERN, phrase)]
+
+
+def slice_from(c: str | Column, position: int, length: int | None = None) -> Column:
+    """Characters from ``position`` (1 is the first, -1 the last) to the end or for
+    ``length``.  Position 0 and positions outside the text give the empty string."""
+    col = F.col(c) if isinstance(c, str) else c
+    inside = F.char_length(col) >= abs(position) if position else F.lit(False)
+    taken = F.substring(col, position, length if length is not None else (1 << 31) - 1)
+    return F.when(col.isNull(), None).when(inside, taken).otherwise("")

@@ -7,13 +7,10 @@ location with ``sources.write_table`` or append with ``sources.append_rows``.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the rows numbered inside one task by ``assign_ids``.
-ROWS_PER_BUCKET = 1_000_000
+from ledgerline.operators.totals import number_rows
 
 
 def _hit(predicate: Column) -> Column:
@@ -65,43 +62,8 @@ def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
     return table.unionByName(conform(renamed, table))
 
 
-def assign_ids(rows: DataFrame, order_column: str, id_column: str, base: int,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Number rows ``base + 1, base + 2, ...`` in ascending ``order_column``.
-
-    ``order_column`` must be unique and numeric.  The result equals a global
-    ``row_number`` but never numbers more than about ``rows_per_bucket`` rows
-    in one task: rows are cut into ordered buckets at approximate quantiles of
-    the key, numbered within their bucket, and shifted by the sizes of the
-    buckets before them.  Only the bucket boundaries and per-bucket counts
-    (one value per bucket) reach the driver.  ``rows`` is read several times
-    (count, quantiles, bucket sizes, numbering), so pass a staged table rather
-    than an expensive plan.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    spark = rows.sparkSession
-    total = rows.count()
-    buckets = max(1, math.ceil(total / rows_per_bucket))
-    key_double = "_id_key"
-    staged = rows.withColumn(key_double, F.col(order_column).cast("double"))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = staged.approxQuantile(key_double, probs, 1.0 / (10 * buckets))
-        splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
-        staged = Bucketizer(splits=splits, inputCol=key_double, outputCol="_bucket",
-                            handleInvalid="keep").transform(staged)
-        staged = staged.withColumn("_bucket", F.col("_bucket").cast("int"))
-    else:
-        staged = staged.withColumn("_bucket", F.lit(0))
-    counts = sorted(staged.groupBy("_bucket").count().collect())
-    offsets, running = {}, 0
-    for bucket, n in counts:
-        offsets[int(bucket)] = running
-        running += n
-    offset_rows = spark.createDataFrame(list(offsets.items()), "_bucket int, _offset long")
-    within = Window.partitionBy("_bucket").orderBy(F.col(order_column))
-    numbered = (staged.join(F.broadcast(offset_rows), "_bucket")
-                .withColumn(id_column, (F.lit(base) + F.col("_offset")
-                                        + F.row_number().over(within)).cast("bigint")))
-    return numbered.drop("_bucket", "_offset", key_double)
+def assign_ids(rows: DataFrame, order_column: str, id_column: str, base: int) -> DataFrame:
+    """Number rows ``base + 1, base + 2, ...`` in ascending ``order_column``, which
+    must be unique.  The result equals a global ``row_number``, without one task
+    seeing all rows (``totals.number_rows``)."""
+    return number_rows(rows, [order_column], id_column, base, job="assign_ids")

@@ -1,10 +1,9 @@
 """Join helpers.
 
-Spark picks the join algorithm.  The only explicit broadcast here is for a
-side whose size has been checked (``broadcast_if_small``); one-row lookups
-are scalar subqueries.  Anything else is left to the planner and to adaptive
-execution, which converts a sort-merge join into a broadcast join only after
-measuring the real size, and splits skewed partitions of inner joins.
+Spark picks the join algorithm; there are no broadcast hints.  Adaptive
+execution turns a sort-merge join into a broadcast join only after measuring
+the real size in bytes, and splits skewed partitions of inner joins.  One-row
+lookups are scalar subqueries.
 """
 
 from __future__ import annotations
@@ -12,20 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table broadcast on an explicit hint.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unchanged, so the planner falls back to a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def left_join_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
     """``one LEFT JOIN many USING (key)`` that stays balanced when a key is hot.

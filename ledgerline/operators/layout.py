@@ -14,21 +14,19 @@ from pyspark.sql import functions as F
 
 # Rows aimed at one output file.
 ROWS_PER_FILE = 1_000_000
+FEWEST_FILES = 8
 
 
-def _cores(df: DataFrame) -> int:
-    spark = df.sparkSession
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def file_count(df: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Files for a rewrite of ``df``, from its rows alone: about ``rows_per_file``
+    each, and ``FEWEST_FILES`` if the table is smaller, so a lookup can skip some."""
+    return max(FEWEST_FILES, -(-df.count() // rows_per_file))
 
 
-def file_count(df: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Files for a rewrite of ``df``: about ``rows_per_file`` rows each, and at
-    least one per core so the write uses the whole cluster."""
-    rows = df.count()
-    return max(_cores(df), -(-rows // rows_per_file))
+def folder_key(code: Column) -> Column:
+    """A text as a partition key.  The fixed first letter keeps an empty text
+    apart from NULL and '01' apart from 1 in folder names."""
+    return F.concat(F.lit("k"), code)
 
 
 def write_partitioned(df: DataFrame, path: str, key: str, key_expr: Column,
@@ -46,7 +44,7 @@ def write_partitioned(df: DataFrame, path: str, key: str, key_expr: Column,
     files = num_files or file_count(df, rows_per_file)
     (keyed.repartitionByRange(files, F.col(key), *[F.col(c) for c in tiebreak])
      .write.partitionBy(key).parquet(path))
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(keyed.schema).parquet(path)
 
 
 def write_range_clustered(df: DataFrame, path: str, order: list[str | Column],
@@ -70,7 +68,7 @@ def write_range_clustered(df: DataFrame, path: str, order: list[str | Column],
     else:
         clustered = df.repartitionByRange(files, *cols).sortWithinPartitions(*cols)
         clustered.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def prefix_key(c: str | Column, length: int) -> Column:

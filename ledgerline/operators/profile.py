@@ -31,13 +31,12 @@ def column_cardinality(df: DataFrame) -> DataFrame:
 
 def sketch_input(df: DataFrame, column: str) -> Column:
     """The column in a form an HLL sketch accepts, one value per distinct value:
-    integers as BIGINT, strings as they are, anything else as its text."""
+    integers as BIGINT, anything else as text after a fixed letter, since a
+    sketch skips empty strings."""
     dtype = dict(df.dtypes)[column]
     if dtype in ("tinyint", "smallint", "int", "bigint"):
         return F.col(column).cast("bigint")
-    if dtype == "string":
-        return F.col(column)
-    return F.col(column).cast("string")
+    return F.concat(F.lit("s"), F.col(column).cast("string"))
 
 
 def column_sketches(df: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -84,8 +83,10 @@ def prefix_selectivity(df: DataFrame, column: str, max_length: int = 10) -> Data
                 .distinct()
                 .groupBy("prefix_length").agg(F.count(F.lit(1)).alias("distinct_prefixes")))
     whole = values.agg(F.count_distinct(F.lower("_v"))).scalar()
-    return prefixes.select(F.col("prefix_length").cast("int"), "distinct_prefixes",
-                           whole.alias("distinct_values"))
+    lengths = df.sparkSession.range(1, max_length + 1).select(F.col("id").cast("int").alias("prefix_length"))
+    return lengths.join(prefixes, "prefix_length", "left").select(
+        "prefix_length", F.coalesce("distinct_prefixes", F.lit(0)).alias("distinct_prefixes"),
+        whole.alias("distinct_values"))
 
 
 def key_order_touch(df: DataFrame, first: tuple[str, Column], second: tuple[str, Column]) -> DataFrame:

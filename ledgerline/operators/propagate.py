@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import utc_wall_time
 from ledgerline.operators.sequence import previous_in_key
+from ledgerline.sources.sinks import stage
 
 INSERT = "Insert"
 DELETE = "Delete"
@@ -87,18 +88,19 @@ def insert_audit(inserts: DataFrame) -> DataFrame:
                           utc_wall_time("changed_at").alias("action_date"))
 
 
-def resolve_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+def resolve_changes(base: DataFrame, changes: DataFrame, replays: bool = True) -> DataFrame:
     """Decide the effect of every distinct, non-quarantined change.
 
     Returns the changes with ``effective`` and the payment image the change
     adds or removes (``img_*`` columns: for an insert its own values, for a
     delete the removed row's values).  A delete is effective when the previous
     change of the same payment is an insert, or when it is the first change
-    and the base table holds the payment.
+    and the base table holds the payment.  ``replays=False`` says that
+    ``changes`` holds every change once.
     """
-    valid = distinct_changes(changes).filter(~is_quarantined())
-    staged = previous_in_key(valid, "payment_id", "change_id", ["action_type", *PAYMENT_VALUES],
-                             prefix="_prev_")
+    valid = (distinct_changes(changes) if replays else changes).filter(~is_quarantined())
+    staged = stage(previous_in_key(valid, "payment_id", "change_id", ["action_type", *PAYMENT_VALUES],
+                                   prefix="_prev_"), "change_order")
     # Only a delete that is its payment's first change reads the base table.
     # Those few are looked up with an inner join (either side may be
     # broadcast), so the base table is never shuffled to meet the whole feed.

@@ -87,6 +87,8 @@ def search(docs: DataFrame, postings: DataFrame, id_col: str, optional: list[str
     score_terms = query_terms(scoring) if scoring is not None else query_terms(optional + (required or []))
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     ids = matching_ids(postings, id_col, opt, req, exc)
+    if not all(query_terms([word]) for word in required or []):
+        ids = ids.limit(0)  # the index holds no such word, so no document is known to have it
     return (ids.join(scores(postings, id_col, score_terms, n_docs), id_col, "left")
             .select(id_col, F.coalesce(F.col("score"), F.lit(0.0)).alias("score")))
 

@@ -16,8 +16,7 @@ bounded:
    in-block look-back.
 
 With ``width`` about the square root of the span of ``order`` both bounds are
-about that square root, whatever the distribution of keys.  When no key's
-sequence is long, a single plain window is cheaper and is used instead.
+about that square root, whatever the distribution of keys.
 """
 
 from __future__ import annotations
@@ -27,8 +26,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.changes import assign_ids
-
 
 def block_width(df: DataFrame, order: str) -> tuple[int, int]:
     """(lowest order value, block width ~ sqrt of the span) for ``order``."""
@@ -38,26 +35,15 @@ def block_width(df: DataFrame, order: str) -> tuple[int, int]:
     return int(lo), max(1, math.isqrt(int(hi) - int(lo) + 1))
 
 
-# Keys whose sequences all stay within this many rows use one plain window.
-PLAIN_WINDOW_LIMIT = 100_000
-
-
 def previous_in_key(df: DataFrame, key: str, order: str, columns: list[str],
                     prefix: str = "_prev_", width: int | None = None,
-                    low: int | None = None, plain_limit: int = PLAIN_WINDOW_LIMIT) -> DataFrame:
+                    low: int | None = None) -> DataFrame:
     """Add ``prefix + c`` for each of ``columns``: the value on the row of the
     same ``key`` with the next smaller ``order`` (NULL for a key's first row).
 
-    ``order`` must be an integer column, unique within a key.  When the
-    longest sequence of any key is at most ``plain_limit`` rows (checked with
-    a partial aggregate), one ``lag`` window does it; otherwise the blocked
-    form below keeps every window bounded.
+    ``order`` must be an integer column, unique within a key.
     """
     if width is None or low is None:
-        longest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-        if longest <= plain_limit:
-            window = Window.partitionBy(key).orderBy(order)
-            return df.withColumns({f"{prefix}{c}": F.lag(c).over(window) for c in columns})
         low, width = block_width(df, order)
     blk, first = "_seq_block", "_seq_first"
     staged = df.withColumn(blk, F.expr(f"(`{order}` - {low}) div {width}"))
@@ -76,21 +62,13 @@ def previous_in_key(df: DataFrame, key: str, order: str, columns: list[str],
     return out.drop(blk, first, "_seq_carry", *[f"_seq_in_{c}" for c in columns])
 
 
-# Pages ending within this many rows are taken with a sorted limit.
-GATHER_LIMIT = 100_000
-
-
-def page(df: DataFrame, key: str, skip: int, take: int, gather_limit: int = GATHER_LIMIT) -> DataFrame:
+def page(df: DataFrame, key: str, skip: int, take: int, after: object = None) -> DataFrame:
     """Rows ``skip + 1`` to ``skip + take`` of ``df`` in ascending ``key`` order.
 
-    ``key`` must be numeric and unique.  A page near the start is a sorted
-    limit: each task keeps its first ``skip + take`` rows and one task merges
-    them.  A deeper page would make that merge hold ``skip + take`` rows, so
-    instead every row gets its position from ``changes.assign_ids`` (numbered
-    inside quantile buckets, in parallel) and the page is a range filter on it.
+    A sorted limit: each task keeps its first ``skip + take`` rows and one task
+    merges them.  To read far into a table, pass the last key of the page
+    before as ``after`` instead of skipping rows; the filter reaches the scan.
     """
-    if skip + take <= gather_limit:
-        return df.orderBy(key).offset(skip).limit(take)
-    numbered = assign_ids(df, key, "_position", 0)
-    return (numbered.filter((F.col("_position") > skip) & (F.col("_position") <= skip + take))
-            .orderBy("_position").drop("_position"))
+    if after is not None:
+        df = df.filter(F.col(key) > F.lit(after))
+    return df.orderBy(key).offset(skip).limit(take)

@@ -21,14 +21,14 @@ from ledgerline.operators.changes import conform
 class ViewCheckError(ValueError):
     """A write through a view with check option would move rows out of the view."""
 
-    def __init__(self, key_column: str, keys: list, total: int):
+    def __init__(self, key_column: str, offending: DataFrame, total: int):
+        """``offending`` holds the key of every row that would leave the view."""
         self.key_column = key_column
-        self.keys = keys
+        self.offending = offending
         self.total = total
-        shown = ", ".join(str(k) for k in keys)
-        more = "" if total <= len(keys) else f" and {total - len(keys)} more"
-        super().__init__(f"write rejected by check option: {key_column} {shown}{more} "
-                         "would leave the view")
+        first = offending.agg(F.min(key_column)).first()[0]
+        others = f" and {total - 1} more" if total > 1 else ""
+        super().__init__(f"write rejected by check option: {key_column} {first}{others} would leave the view")
 
 
 class WritableView:
@@ -101,9 +101,9 @@ class WritableView:
         return self.base.unionByName(mapped)
 
     def _reject_if_any(self, offending: DataFrame) -> None:
-        sample = [r[0] for r in offending.select(self.key).orderBy(self.key).limit(20).collect()]
-        if sample:
-            raise ViewCheckError(self.key, sample, offending.count())
+        total = offending.count()
+        if total:
+            raise ViewCheckError(self.key, offending.select(self.key), total)
 
 
 def restricted_view(base: DataFrame, predicate: Column, columns: dict[str, Column | str]) -> DataFrame:

@@ -3,9 +3,9 @@
 Posts are indexed over title and body together.  ``post_postings`` writes the
 index range-clustered by term, so each file holds a narrow band of terms and
 a search that is given the index reads only the files and row groups whose
-term range contains its words.  Without an index a search builds the postings
-it needs on the fly, dropping other terms before the explode: one scan of the
-posts plus a shuffle of a few rows per matching post.
+term range contains its words.  Without an index a search tokenises the posts
+once, keeps only the terms it needs, and stages those few postings for both
+matching and scoring.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import MIN_TOKEN_LENGTH, STOP_WORDS, query_terms
 from ledgerline.operators import layout, search
 from ledgerline.session import new_output_dir
-from ledgerline.sources.sinks import write_table
+from ledgerline.sources.sinks import stage, write_table
 from ledgerline.sources.tables import read_table
 
 COLUMNS = ["title", "body"]
@@ -39,7 +39,7 @@ def _postings(spark: SparkSession, posts: DataFrame, terms: list[str], index: st
     the Parquet scan) or built from the posts."""
     if index is not None:
         return spark.read.parquet(index).filter(F.col("term").isin(terms))
-    return search.build_postings(posts, "post_id", COLUMNS, only_terms=terms)
+    return stage(search.build_postings(posts, "post_id", COLUMNS, only_terms=terms), "search_postings")
 
 
 def _run_search(spark: SparkSession, data_dir: str, optional: list[str], required: list[str],

@@ -2,9 +2,12 @@
 loads, payment triggers, payment requests and writes through views.
 
 Every job writes its results to a fresh folder under the shared output
-location (``session.new_output_dir``) and returns the written table read back,
-so the input files are never overwritten and later steps start from the
-written state instead of re-running the whole lineage.
+location (``session.new_output_dir``), or to the folder given as ``out``, and
+returns the written table read back, so the input files are never overwritten
+and later steps start from the written state instead of re-running the whole
+lineage.  Side outputs have fixed names below that folder, such as
+``rejected``, ``quarantine`` and ``<table>_added``; ``sources.tables.read_grown``
+reads a table together with the rows added to it.
 """
 
 from __future__ import annotations
@@ -88,7 +91,8 @@ def accumulate(table: DataFrame, key: str, column: str, sessions: list[DataFrame
 PAYMENT_COLUMNS = ["payment_id", "client_id", "invoice_id", "date", "amount", "payment_method"]
 
 
-def append_payments_generated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_payments_generated_ids(spark: SparkSession, data_dir: str,
+                                  out: str | None = None) -> DataFrame:
     """Append the feed's inserted payments to payments under newly generated ids.
 
     New ids continue after the largest existing id in ascending change order.
@@ -96,7 +100,7 @@ def append_payments_generated_ids(spark: SparkSession, data_dir: str) -> DataFra
     not rewritten.  Returns the whole table afterwards.
     """
     payments = _t(spark, data_dir, "payments")
-    out = new_output_dir(spark, "payments_added")
+    out = out or new_output_dir(spark, "payments_added")
     # Numbering reads its input several times; stage the deduplicated inserts once.
     new = write_table(propagate.distinct_changes(
         _t(spark, data_dir, "payment_changes").filter(F.col("action_type") == propagate.INSERT)),
@@ -118,7 +122,8 @@ FROM (SELECT DISTINCT ON (change_id) * FROM payment_changes WHERE action_type =
 """
 
 
-def append_orders_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_orders_named_columns(spark: SparkSession, data_dir: str,
+                                out: str | None = None) -> DataFrame:
     """Append one order header per submission, naming only customer, date and status.
 
     The other columns take their default (NULL) and order ids continue after
@@ -126,7 +131,7 @@ def append_orders_named_columns(spark: SparkSession, data_dir: str) -> DataFrame
     rows; they are written as new files of the orders table.
     """
     orders = _t(spark, data_dir, "store_orders")
-    out = new_output_dir(spark, "store_orders_added")
+    out = out or new_output_dir(spark, "store_orders_added")
     # Copies of a submission are equal rows, so the projected header dedups them
     # without shuffling the item lists; numbering reads its input several times,
     # so the headers are staged once.
@@ -159,7 +164,8 @@ def intake_rejection_reason() -> Column:
             .when(repeated, "product listed twice"))
 
 
-def load_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_order_intake(spark: SparkSession, data_dir: str,
+                      out: str | None = None) -> DataFrame:
     """Load submitted orders with their lines under new order ids, all or nothing.
 
     A submission is checked whole, on its own row (the item list is an array,
@@ -172,14 +178,12 @@ def load_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _t(spark, data_dir, "store_orders")
     intake = (_t(spark, data_dir, "order_intake").distinct()
               .withColumn("reason", intake_rejection_reason()))
-    out = new_output_dir(spark, "order_intake_load")
+    out = out or new_output_dir(spark, "order_intake_load")
     checked = write_table(intake, f"{out}/checked")
     write_table(checked.filter(F.col("reason").isNotNull()), f"{out}/rejected")
     accepted = checked.filter(F.col("reason").isNull()).drop("reason")
     numbered = write_table(assign_ids(accepted, "intake_id", "order_id", _max_id(orders, "order_id")),
                            f"{out}/numbered")
-    write_table(conform(numbered.select("order_id", "customer_id", "order_date", "status"), orders),
-                f"{out}/store_orders_added")
     lines = (numbered.select("order_id", "intake_id", "customer_id", "order_date", "status",
                              F.explode("items").alias("item"))
              .select("order_id", "intake_id", "customer_id", "order_date", "status",
@@ -189,6 +193,9 @@ def load_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     written = write_table(lines, f"{out}/lines")
     write_table(written.select("order_id", "product_id", "quantity", "unit_price"),
                 f"{out}/order_items_added")
+    # Headers come last: an order is there only once all its lines are.
+    write_table(conform(numbered.select("order_id", "customer_id", "order_date", "status"), orders),
+                f"{out}/store_orders_added")
     return written
 
 
@@ -211,11 +218,12 @@ FROM n, (SELECT unnest(n.items) AS item) u
 # Payment triggers and the audit log.
 
 
-def apply_payment_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_payment_inserts(spark: SparkSession, data_dir: str,
+                          out: str | None = None) -> DataFrame:
     """After-insert trigger for the feed's inserts: raise invoice paid totals,
     log each applied insert, quarantine inserts without an amount."""
     invoices = _t(spark, data_dir, "invoices")
-    out = new_output_dir(spark, "apply_payment_inserts")
+    out = out or new_output_dir(spark, "apply_payment_inserts")
     # The feed is deduplicated once; the three outputs read the staged inserts.
     inserts = write_table(propagate.distinct_changes(
         _t(spark, data_dir, "payment_changes").filter(F.col("action_type") == propagate.INSERT)),
@@ -237,7 +245,8 @@ FROM invoices i LEFT JOIN d ON d.invoice_id = i.invoice_id
 """
 
 
-def apply_payment_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_payment_deletes(spark: SparkSession, data_dir: str,
+                          out: str | None = None) -> DataFrame:
     """After-delete trigger for the feed's deletes of existing payments: remove
     them, lower their invoices' paid totals and log each removal."""
     invoices = _t(spark, data_dir, "invoices")
@@ -246,7 +255,7 @@ def apply_payment_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     # neither the id set nor the first delete, so no separate dedup is needed.
     deletes = (_t(spark, data_dir, "payment_changes").filter(F.col("action_type") == propagate.DELETE)
                .groupBy("payment_id").agg(F.min_by("changed_at", "change_id").alias("changed_at")))
-    out = new_output_dir(spark, "apply_payment_deletes")
+    out = out or new_output_dir(spark, "apply_payment_deletes")
     # The removed payments are found once and staged; every output reads them.
     removed = write_table(payments.join(deletes, "payment_id"), f"{out}/removed")
     write_table(payments.join(removed.select("payment_id"), "payment_id", "left_anti"), f"{out}/payments")
@@ -269,16 +278,17 @@ FROM invoices i LEFT JOIN d ON d.invoice_id = i.invoice_id
 """
 
 
-def payment_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_audit_log(spark: SparkSession, data_dir: str,
+                      out: str | None = None) -> DataFrame:
     """Audit rows for every effective insert and delete of the feed, in change
     order; appended to the audit table as new files, with inserts that lack an
     amount quarantined.  Returns the new audit rows."""
-    out = new_output_dir(spark, "payment_audit_log")
+    out = out or new_output_dir(spark, "payment_audit_log")
     changes = write_table(propagate.distinct_changes(_t(spark, data_dir, "payment_changes")),
                           f"{out}/changes")
     write_table(changes.filter(propagate.is_quarantined()).withColumn("rule", F.lit("amount is NULL")),
                 f"{out}/quarantine")
-    resolved = propagate.resolve_changes(_t(spark, data_dir, "payments"), changes)
+    resolved = propagate.resolve_changes(_t(spark, data_dir, "payments"), changes, replays=False)
     return write_table(propagate.change_audit(resolved), f"{out}/audit_added")
 
 
@@ -360,11 +370,12 @@ def _payment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("change_id", "invoice_id", "amount", "date")
 
 
-def validate_payment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_payment_requests(spark: SparkSession, data_dir: str,
+                              out: str | None = None) -> DataFrame:
     """Every payment request marked accepted or rejected; rejected ones also go to
     a quarantine with their code and message."""
     checked = validate_requests(_payment_requests(spark, data_dir)).drop("date")
-    out = new_output_dir(spark, "payment_requests")
+    out = out or new_output_dir(spark, "payment_requests")
     written = write_table(checked, f"{out}/checked")
     write_table(written.filter(~F.col("accepted")), f"{out}/quarantine")
     return written
@@ -396,13 +407,14 @@ def make_payments(invoices: DataFrame, requests: DataFrame, sequence: str = "cha
     }).select(*invoices.columns)
 
 
-def make_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def make_payment(spark: SparkSession, data_dir: str,
+                 out: str | None = None) -> DataFrame:
     """Apply payment requests that overwrite invoice paid totals and dates.
 
     Requests are validated first and written with their verdict; rejected
     ones stay in a quarantine and change nothing.  Returns the next invoices.
     """
-    out = new_output_dir(spark, "make_payment")
+    out = out or new_output_dir(spark, "make_payment")
     checked = write_table(validate_requests(_payment_requests(spark, data_dir)), f"{out}/requests")
     write_table(checked.filter(~F.col("accepted")), f"{out}/rejected")
     return write_table(make_payments(_t(spark, data_dir, "invoices"), checked), f"{out}/invoices")
@@ -457,7 +469,8 @@ SELECT * FROM invoices WHERE NOT (invoice_id = 1 AND invoice_total - payment_tot
 
 def view_check_option_payment(spark: SparkSession, data_dir: str,
                               predicate: Column | None = None,
-                              assignments: dict[str, Column] | None = None) -> DataFrame:
+                              assignments: dict[str, Column] | None = None,
+                              out: str | None = None) -> DataFrame:
     """Set paid totals through the open-balance view WITH CHECK OPTION.
 
     A write that would move any row out of the view is rejected whole: the
@@ -467,12 +480,11 @@ def view_check_option_payment(spark: SparkSession, data_dir: str,
     cond = predicate if predicate is not None else F.col("invoice_id") == 3
     sets = assignments or {"payment_total": F.col("invoice_total")}
     invoices = _t(spark, data_dir, "invoices")
-    out = new_output_dir(spark, "view_check_option")
+    out = out or new_output_dir(spark, "view_check_option")
     try:
         nxt = balance_view(invoices).update(cond, sets, check_option=True)
     except ViewCheckError as err:
-        report = spark.createDataFrame([(str(err), k) for k in err.keys],
-                                       "error string, invoice_id bigint")
+        report = err.offending.select(F.lit(str(err)).alias("error"), "invoice_id")
         write_table(report, f"{out}/rejected")
         return invoices
     return write_table(nxt, f"{out}/invoices")

@@ -26,8 +26,8 @@ def layout_customers_by_state(spark: SparkSession, data_dir: str, state: str = "
     only that state's folder."""
     copy = layout.write_partitioned(read_table(spark, data_dir, "customers"),
                                     new_output_dir(spark, "customers_by_state"),
-                                    "state_key", text.normalized_code("state"), ["customer_id"])
-    return copy.filter(F.col("state_key") == F.lit(state.upper())).select(*CUSTOMERS_COLUMNS)
+                                    "state_key", layout.folder_key(text.normalized_code("state")), ["customer_id"])
+    return copy.filter(F.col("state_key") == layout.folder_key(F.lit(state.upper()))).select(*CUSTOMERS_COLUMNS)
 
 
 LAYOUT_CUSTOMERS_BY_STATE_SQL = f"SELECT * FROM customers WHERE {_STATE_SQL} = 'CA'"
@@ -38,11 +38,11 @@ def layout_customers_state_points(spark: SparkSession, data_dir: str, state: str
     """Customers in state folders, range-clustered and sorted on points inside
     each; a lookup on state and a points range prunes folders and skips files."""
     customers = read_table(spark, data_dir, "customers").withColumn(
-        "state_key", text.normalized_code("state"))
+        "state_key", layout.folder_key(text.normalized_code("state")))
     copy = layout.write_range_clustered(customers, new_output_dir(spark, "customers_state_points"),
                                         ["points"], partition_by="state_key",
                                         tiebreak=["customer_id"])
-    return (copy.filter((F.col("state_key") == F.lit(state.upper()))
+    return (copy.filter((F.col("state_key") == layout.folder_key(F.lit(state.upper())))
                         & (F.col("points") > F.lit(min_points)))
             .select(*CUSTOMERS_COLUMNS))
 

@@ -49,17 +49,18 @@ WHERE client_id IS NOT NULL AND date IS NOT NULL AND amount IS NOT NULL
 """
 
 
-def write_by_year(audit: DataFrame, path: str) -> None:
-    """Write audit rows into one folder per year of ``action_date``.
+def write_by_year(audit: DataFrame, path: str) -> DataFrame:
+    """Write audit rows into one folder per year of ``action_date`` and return them read back.
 
     Rows are range-partitioned on the action time first (other columns break
     ties, so many rows at one instant still spread over tasks), so each task
     holds a contiguous stretch of time and writes files for one or two years,
     instead of every task writing a small file into every year.
     """
-    (audit.repartitionByRange(file_count(audit), "action_date", "client_id", "date", "amount")
-     .withColumn("action_year", F.year("action_date"))
-     .write.partitionBy("action_year").parquet(path))
+    by_year = (audit.repartitionByRange(file_count(audit), "action_date", "client_id", "date", "amount")
+               .withColumn("action_year", F.year("action_date")))
+    by_year.write.partitionBy("action_year").parquet(path)
+    return audit.sparkSession.read.schema(by_year.schema).parquet(path)
 
 
 def purge_before(audit: DataFrame, cutoff: dt.datetime, column: str = "action_date") -> DataFrame:
@@ -79,8 +80,7 @@ def audit_retention_purge(spark: SparkSession, data_dir: str,
     cutoff = one_year_before(as_of)
     kept = purge_before(read_table(spark, data_dir, "payments_audit"), cutoff)
     out = new_output_dir(spark, "payments_audit_retained")
-    write_by_year(kept, out)
-    return spark.read.parquet(out).drop("action_year")
+    return write_by_year(kept, out).drop("action_year")
 
 
 AUDIT_RETENTION_PURGE_SQL = """
@@ -96,8 +96,7 @@ def audit_archive_report(spark: SparkSession, data_dir: str,
     audit = read_table(spark, data_dir, "payments_audit")
     stale = audit.filter(F.col("action_date") < ntz(cutoff))
     out = new_output_dir(spark, "payments_audit_archive")
-    write_by_year(stale, out)
-    archive = spark.read.parquet(out)
+    archive = write_by_year(stale, out)
     return (archive.groupBy("action_year", "action_type")
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum("amount").alias("amount_total"))
             .select(F.col("action_year").cast("int"), "action_type", "row_count", "amount_total"))

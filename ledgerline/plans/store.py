@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import dates, text
-from ledgerline.operators.joins import broadcast_if_small, left_join_many
+from ledgerline.operators.joins import left_join_many
 from ledgerline.operators.sequence import page
 from ledgerline.operators.subqueries import lookup_scalar, not_in
 from ledgerline.session import shared_dir
@@ -226,9 +226,8 @@ def orders_labelled_union(spark: SparkSession, data_dir: str,
                           cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
     """Orders labelled Active (on or after ``cutoff``) or Archived, duplicates removed."""
     o = _t(spark, data_dir, "store_orders").select("order_id", "order_date")
-    active = o.filter(F.col("order_date") >= F.lit(cutoff)).withColumn("label", F.lit("Active"))
-    archived = o.filter(F.col("order_date") < F.lit(cutoff)).withColumn("label", F.lit("Archived"))
-    return active.union(archived).distinct()
+    label = F.when(F.col("order_date") >= F.lit(cutoff), "Active").otherwise("Archived")
+    return o.filter(F.col("order_date").isNotNull()).withColumn("label", label).distinct()
 
 
 ORDERS_LABELLED_UNION_SQL = """
@@ -241,9 +240,7 @@ SELECT order_id, order_date, 'Archived' FROM store_orders WHERE order_date < DAT
 def customers_ca_or_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in CA or with more than 1000 points, merged from two filters."""
     c = _t(spark, data_dir, "customers").select("customer_id", "state", "points")
-    in_ca = c.filter(text.code_equals("state", "CA"))
-    rich = c.filter(F.col("points") > 1000)
-    return in_ca.union(rich).distinct()
+    return c.filter(text.code_equals("state", "CA") | (F.col("points") > 1000)).distinct()
 
 
 CUSTOMERS_CA_OR_POINTS_SQL = f"""
@@ -375,10 +372,7 @@ def customers_random_value(spark: SparkSession, data_dir: str, seed: int = 42) -
 
 
 def _shippers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shipper lookup, broadcast after its size is checked."""
-    s = _t(spark, data_dir, "shippers").select(
-        "shipper_id", F.col("name").alias("shipper_name"))
-    return broadcast_if_small(s)
+    return _t(spark, data_dir, "shippers").select("shipper_id", F.col("name").alias("shipper_name"))
 
 
 def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,8 +389,8 @@ FROM store_orders o JOIN customers c ON o.customer_id = c.customer_id
 
 
 def shipper_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every shipper with every product; the shipper side is broadcast once its
-    size is checked, so the products are never shuffled."""
+    """Every shipper with every product; Spark
+    broadcasts the shippers, which are few, so the products are never shuffled."""
     p = _t(spark, data_dir, "products").select("product_id", F.col("name").alias("product_name"))
     return (_shippers(spark, data_dir).crossJoin(p)
             .select("shipper_id", "shipper_name", "product_id", "product_name"))
@@ -614,13 +608,10 @@ def order_item_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-line keys (order_id, product_id) held by two or more rows, with the
     number of distinct versions among them (NULL equal to NULL).
 
-    Rows are shuffled once, on the key; both aggregations then run inside
-    the same tasks, because a partitioning on (order_id, product_id) already
-    clusters every finer grouping.  A key holds the lines of one order for
-    one product, so no group grows with the table, however popular the
-    product.
+    Equal lines are counted before the shuffle, so a line repeated any number
+    of times reaches the next task as one row per earlier task.
     """
-    items = _t(spark, data_dir, "order_items").repartition("order_id", "product_id")
+    items = _t(spark, data_dir, "order_items")
     versions = items.groupBy("order_id", "product_id", "quantity", "unit_price").agg(
         F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy("order_id", "product_id")

@@ -84,7 +84,7 @@ def write_typed(df: DataFrame, schema: T.StructType, path: str,
         "outcome": F.when(rule.isNull(), F.lit(TYPED_TABLE)).otherwise(F.lit(QUARANTINE)),
     })
     tagged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.schema(tagged.schema).parquet(path)
     table = stored.filter(F.col("outcome") == TYPED_TABLE).select(*[f.name for f in schema.fields])
     quarantine = stored.filter(F.col("outcome") == QUARANTINE).drop("outcome")
     return table, quarantine

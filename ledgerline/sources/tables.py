@@ -54,6 +54,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_grown(spark: SparkSession, data_dir: str, name: str, *added: str) -> DataFrame:
+    """Table ``name`` with the rows that jobs wrote to the folders ``added``."""
+    table = read_table(spark, data_dir, name)
+    return table.unionByName(spark.read.schema(table.schema).parquet(*added)) if added else table
+
+
 def check_schema(actual: T.StructType, declared: T.StructType) -> None:
     """Raise if a declared column is missing or stored under another type.
 
@@ -85,16 +91,27 @@ def read_typed(spark: SparkSession, path: str, declared: T.StructType) -> DataFr
     return df.select(*[field.name for field in declared.fields])
 
 
+# Table property that marks the tables made by ``register_in_namespace``.
+REGISTERED_BY = "registered_by"
+
+
 def register_in_namespace(spark: SparkSession, namespace: str, name: str, path: str,
                           location: str) -> str:
     """Expose the Parquet data at ``path`` as catalog table ``namespace.name``.
 
     The database is created under ``location`` (a shared folder); the table is
     an external table over the existing files, so nothing is copied.
-    Returns the qualified name.
+    A table that this function registered before is replaced.  Any other table
+    of that name is left alone and raises ``ValueError``.  Returns the
+    qualified name.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
     qualified = f"`{namespace}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(qualified):
+        properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
+        if properties.get(REGISTERED_BY) != __name__:
+            raise ValueError(f"{qualified} exists and was not registered from files; it is left as it is")
+        spark.sql(f"DROP TABLE {qualified}")  # an external table: its files stay
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}' "
+              f"TBLPROPERTIES ('{REGISTERED_BY}' = '{__name__}')")
     return qualified

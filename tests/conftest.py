@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["customers", "products", "shippers", "store_orders", "order_items", "order_intake",
-          "employees", "invoices", "payments", "payment_changes", "payments_audit", "posts"]
+          "employees", "invoices", "payments", "payment_changes", "payments_audit", "posts",
+          "order_item_notes"]
 
 
 def data_root() -> str:

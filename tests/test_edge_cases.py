@@ -125,7 +125,7 @@ def test_check_option_rejects_and_keeps_base(spark):
     with pytest.raises(ViewCheckError) as err:
         balance_view(spark.read.parquet(f"{folder}/invoices.parquet")).update(
             F.col("invoice_id") == 3, {"payment_total": F.col("invoice_total")}, check_option=True)
-    assert err.value.keys == [3]
+    assert [r[0] for r in err.value.offending.collect()] == [3]
     after = changes.view_check_option_payment(spark, folder).first()
     assert after.payment_total == D("40.00")
 
@@ -252,7 +252,7 @@ def test_two_sessions_both_count(spark):
 
 def test_assign_ids_equals_global_row_number(spark):
     rows = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("k"))
-    numbered = assign_ids(rows, "k", "new_id", 100, rows_per_bucket=300)
+    numbered = assign_ids(rows.repartition(7), "k", "new_id", 100)
     got = sorted((r.k, r.new_id) for r in numbered.collect())
     assert got == [(k, 101 + i) for i, k in enumerate(sorted(r[0] for r in got))]
 
@@ -339,6 +339,7 @@ def test_deep_page_equals_sorted_offset(spark):
 
     df = spark.range(0, 2000).select(((F.col("id") * 7919) % 10007).alias("k"), F.col("id").alias("v"))
     shallow = df.orderBy("k").offset(1500).limit(40).collect()
-    deep = page(df, "k", 1500, 40, gather_limit=10).collect()
-    assert deep == shallow
-    assert page(df, "k", 1995, 40, gather_limit=10).count() == 5
+    assert page(df, "k", 1500, 40).collect() == shallow
+    before = df.orderBy("k").offset(1499).first().k
+    assert page(df, "k", 0, 40, after=before).collect() == shallow
+    assert page(df, "k", 1995, 40).count() == 5

@@ -10,11 +10,21 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import blog, changes, hr, invoicing, layout, maintenance, store, streams
+from ledgerline.plans import blog, changes, fulfilment, hr, invoicing, layout, maintenance, store, streams
 from tests.conftest import assert_same, data_dir, duck
 
 # (report, SQL, order matters)
 CASES = [
+    (fulfilment.order_lines_with_notes, fulfilment.ORDER_LINES_WITH_NOTES_SQL, False),
+    (fulfilment.order_lines_at_list_price, fulfilment.ORDER_LINES_AT_LIST_PRICE_SQL, False),
+    (fulfilment.product_sales, fulfilment.PRODUCT_SALES_SQL, False),
+    (fulfilment.customer_name_slices, fulfilment.CUSTOMER_NAME_SLICES_SQL, False),
+    (fulfilment.client_functions, fulfilment.CLIENT_FUNCTIONS_SQL, False),
+    (fulfilment.open_order_snapshot, fulfilment.OPEN_ORDER_SNAPSHOT_SQL, False),
+    (fulfilment.employees_paid_above_manager, fulfilment.EMPLOYEES_PAID_ABOVE_MANAGER_SQL, False),
+    (fulfilment.client_monthly_statement, fulfilment.CLIENT_MONTHLY_STATEMENT_SQL, False),
+    (fulfilment.restore_order_item_key, fulfilment.RESTORE_ORDER_ITEM_KEY_SQL, False),
+    (fulfilment.allocate_stock, fulfilment.ALLOCATE_STOCK_SQL, False),
     (invoicing.sales_by_client, invoicing.SALES_BY_CLIENT_SQL, False),
     (invoicing.top_clients_by_sales, invoicing.TOP_CLIENTS_BY_SALES_SQL, True),
     (invoicing.client_sales_top_k, invoicing.CLIENT_SALES_TOP_K_SQL, False),

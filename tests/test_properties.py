@@ -115,7 +115,7 @@ def test_state_layout_prunes_partitions(spark):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(state_key" in plan
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
-    assert "= CA)" in partition_filters
+    assert "= kCA)" in partition_filters
 
 
 def _scan_rows_and_files(df) -> tuple[int, int]:
@@ -259,18 +259,17 @@ def test_searches_through_the_written_index(spark):
     assert rows < index.count() / 2
 
 
-def test_look_back_forms_agree(spark):
+def test_look_back_chooses_its_blocks(spark):
     from pyspark.sql import Window
 
     from ledgerline.operators.sequence import previous_in_key
 
-    # One key holds most rows; both the plain and the blocked form must equal lag.
+    # One key holds most rows.
     rows = [(7 if i % 3 else i % 11, i * 3 + (i % 5), f"v{i}") for i in range(3000)]
     df = spark.createDataFrame(rows, "k long, o long, v string")
     want = df.withColumn("_prev_v", F.lag("v").over(Window.partitionBy("k").orderBy("o")))
-    for limit in (10, 100_000):
-        got = previous_in_key(df, "k", "o", ["v"], plain_limit=limit)
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    got = previous_in_key(df, "k", "o", ["v"])
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_time_layout_files_cover_disjoint_ranges(spark):

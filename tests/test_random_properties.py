@@ -83,11 +83,10 @@ def test_blocked_look_back_equals_lag(spark, rows, width):
 
 
 @SETTINGS
-@given(keys=st.sets(st.integers(-10**12, 10**12), max_size=80), per_bucket=st.integers(1, 30),
-       start=st.integers(0, 10**6))
-def test_generated_ids_equal_a_global_numbering(spark, keys, per_bucket, start):
+@given(keys=st.sets(st.integers(-10**12, 10**12), max_size=80), start=st.integers(0, 10**6))
+def test_generated_ids_equal_a_global_numbering(spark, keys, start):
     df = spark.createDataFrame([(k,) for k in keys], "k long")
-    got = {r.k: r.new_id for r in assign_ids(df, "k", "new_id", start, rows_per_bucket=per_bucket).collect()}
+    got = {r.k: r.new_id for r in assign_ids(df, "k", "new_id", start).collect()}
     assert got == {k: start + i + 1 for i, k in enumerate(sorted(keys))}
 
 
