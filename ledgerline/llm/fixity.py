@@ -49,18 +49,23 @@ def _joined_hash(order: str, hashed: str) -> Column:
     return F.sha2(F.array_join(lines, "\n"), 256)
 
 
-def build_tree(records: DataFrame, archive: str = "archive", offset: str = "offset",
-               content: str = "content", leaf_bytes: int = LEAF_BYTES, fan_out: int = FAN_OUT) -> HashTree:
-    """Hash tree of a replica.
+def hash_records(records: DataFrame, content: str = "content") -> DataFrame:
+    """``records`` with ``length`` and ``hash`` in place of their bytes, which are
+    read once and go no further.  NULL content is hashed like empty content."""
+    octets = F.coalesce(F.col(content).cast("binary"), F.lit("").cast("binary"))
+    return records.withColumns({"length": F.octet_length(octets).cast("long"),
+                                "hash": F.sha2(octets, 256)}).drop(content)
 
-    Records without archive or offset can't be located and are left out; NULL
-    content is hashed like empty content.  A record stored twice at an offset
-    changes the tree.  No records: no nodes.
+
+def build_tree(hashed: DataFrame, archive: str = "archive", offset: str = "offset",
+               leaf_bytes: int = LEAF_BYTES, fan_out: int = FAN_OUT) -> HashTree:
+    """Hash tree of a replica, from its records after ``hash_records``.
+
+    Records without archive or offset can't be located and are left out.  A
+    record stored twice at an offset changes the tree.  No records: no nodes.
     """
-    content_column = F.coalesce(F.col(content).cast("binary"), F.lit("").cast("binary"))
-    hashed = records.select(
-        F.col(archive).alias("archive"), F.col(offset).alias("offset"),
-        F.octet_length(content_column).cast("long").alias("length"), F.sha2(content_column, 256).alias("hash"),
+    hashed = hashed.select(
+        F.col(archive).alias("archive"), F.col(offset).alias("offset"), "length", "hash",
         F.expr(f"`{offset}` div {leaf_bytes}").alias("leaf")).dropna(subset=["archive", "offset"])
     hashed = stage(hashed, "fixity_records")
     top = hashed.agg(F.max("leaf")).first()[0]
