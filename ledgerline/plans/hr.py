@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.hierarchy import subtree_totals
 from ledgerline.sources.tables import read_table
 
 
@@ -54,3 +55,26 @@ EMPLOYEES_ABOVE_OFFICE_AVERAGE_SQL = """
 SELECT employee_id, office_id, salary FROM employees e
 WHERE salary > (SELECT avg(salary) FROM employees i WHERE i.office_id = e.office_id)
 """
+
+
+def manager_team_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, payroll and depth of every manager's whole team, direct and indirect reports together."""
+    teams = subtree_totals(_t(spark, data_dir, "employees"), "employee_id", "reports_to", "salary")
+    return teams.select(F.col("node").alias("employee_id"), F.col("children").alias("direct_reports"),
+                        F.col("size").alias("team_size"), F.col("total").alias("team_salary"), "depth")
+
+
+# For tables without loops in reports_to.
+MANAGER_TEAM_ROLLUP_SQL = """
+WITH RECURSIVE team AS (
+    SELECT m.employee_id AS manager, e.employee_id AS member, e.salary, 1 AS steps
+    FROM employees e JOIN employees m ON e.reports_to = m.employee_id
+    UNION ALL
+    SELECT m.reports_to, t.member, t.salary, t.steps + 1
+    FROM team t JOIN employees m ON t.manager = m.employee_id
+    WHERE m.reports_to IN (SELECT employee_id FROM employees)
+)
+SELECT manager AS employee_id, count(*) FILTER (steps = 1) AS direct_reports, count(*) AS team_size,
+       CAST(coalesce(sum(salary), 0) AS BIGINT) AS team_salary, max(steps) AS depth
+FROM team GROUP BY manager
+"""

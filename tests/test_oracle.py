@@ -81,6 +81,7 @@ CASES = [
     (store.foreign_key_check, store.FOREIGN_KEY_CHECK_SQL, False),
     (hr.employees_with_managers, hr.EMPLOYEES_WITH_MANAGERS_SQL, False),
     (hr.employees_above_office_average, hr.EMPLOYEES_ABOVE_OFFICE_AVERAGE_SQL, False),
+    (hr.manager_team_rollup, hr.MANAGER_TEAM_ROLLUP_SQL, False),
     (changes.update_customer_points, changes.UPDATE_CUSTOMER_POINTS_SQL, False),
     (changes.delete_payment_where, changes.DELETE_PAYMENT_WHERE_SQL, False),
     (changes.append_payments_generated_ids, changes.APPEND_PAYMENTS_GENERATED_IDS_SQL, False),
