@@ -640,27 +640,33 @@ FOREIGN_KEYS = [
 ]
 
 
-def missing_references(child: DataFrame, column: str, parent: DataFrame,
-                       parent_column: str, relation: str) -> DataFrame:
-    """Values of ``child.column`` with no parent row, and how many child rows hold each.
+def missing_references(tables: dict[str, DataFrame], relations: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Values without a parent row, per relation (child, column, parent, column),
+    and how many child rows hold each.
 
-    Child rows are counted per value first (partial aggregation), so the anti
-    join sees one row per distinct value however skewed the child is.
+    A child table is read once for all its relations and counted per value, so
+    the one anti join sees a row per distinct value however skewed the table
+    is.  Each parent key is read once too.
     """
-    counts = (child.filter(F.col(column).isNotNull()).groupBy(column)
-              .agg(F.count(F.lit(1)).alias("row_count")))
-    keys = parent.select(F.col(parent_column).alias("_parent_key"))
-    missing = counts.join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
-    return missing.select(F.lit(relation).alias("relation"),
-                          F.col(column).cast("bigint").alias("missing_id"), "row_count")
+    held = []
+    for child in dict.fromkeys(r[0] for r in relations):
+        references = [F.struct(F.lit(f"{child}.{column}->{parent}.{key}").alias("relation"),
+                               F.lit(f"{parent}.{key}").alias("parent"),
+                               F.col(column).cast("bigint").alias("missing_id"))
+                      for name, column, parent, key in relations if name == child]
+        held.append(tables[child].select(F.explode(F.array(*references)).alias("r")).select("r.*"))
+    counts = (reduce(DataFrame.unionByName, held).filter(F.col("missing_id").isNotNull())
+              .groupBy("relation", "parent", "missing_id").agg(F.count("*").alias("row_count")))
+    keys = reduce(DataFrame.unionByName, [
+        tables[parent].select(F.lit(f"{parent}.{key}").alias("parent"), F.col(key).cast("bigint").alias("missing_id"))
+        for parent, key in dict.fromkeys(r[2:] for r in relations)])
+    return counts.join(keys, ["parent", "missing_id"], "left_anti").select("relation", "missing_id", "row_count")
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """References to rows that do not exist, for every relation in ``FOREIGN_KEYS``."""
-    parts = [missing_references(_t(spark, data_dir, child), col, _t(spark, data_dir, parent), pcol,
-                                f"{child}.{col}->{parent}.{pcol}")
-             for child, col, parent, pcol in FOREIGN_KEYS]
-    return reduce(DataFrame.unionByName, parts)
+    names = {name for child, _, parent, _ in FOREIGN_KEYS for name in (child, parent)}
+    return missing_references({name: _t(spark, data_dir, name) for name in names}, FOREIGN_KEYS)
 
 
 FOREIGN_KEY_CHECK_SQL = "\nUNION ALL\n".join(

@@ -7,8 +7,15 @@ into the Parquet scan of whatever query is built on top.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Declared column types of the store, invoicing, HR and blog tables.
 INVOICES_SCHEMA = T.StructType([
@@ -60,8 +67,8 @@ def read_grown(spark: SparkSession, data_dir: str, name: str, *added: str) -> Da
     return table.unionByName(spark.read.schema(table.schema).parquet(*added)) if added else table
 
 
-def check_schema(actual: T.StructType, declared: T.StructType) -> None:
-    """Raise if a declared column is missing or stored under another type.
+def schema_problems(actual: T.StructType, declared: T.StructType) -> list[str]:
+    """The declared columns that are missing or stored under another type.
 
     Nullability is not compared: Parquet accepts NULL in a NOT NULL column,
     so NULL rules are checked on the rows (see ``sinks.write_typed``).
@@ -74,21 +81,38 @@ def check_schema(actual: T.StructType, declared: T.StructType) -> None:
         elif found[field.name] != field.dataType:
             problems.append(f"column {field.name} is {found[field.name].simpleString()}, "
                             f"declared {field.dataType.simpleString()}")
-    if problems:
-        raise TypeError("schema mismatch: " + "; ".join(problems))
+    return problems
+
+
+def _check_files(declared: T.StructType) -> Callable:
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for path in batch["path"]:
+                files, name = FileSystem.from_uri(path)
+                stored = from_arrow_schema(pq.read_schema(name, filesystem=files))
+                found += [(path, problem) for problem in schema_problems(stored, declared)]
+            yield pd.DataFrame(found, columns=["path", "problem"])
+
+    return check
 
 
 def read_typed(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Read ``path`` under a declared schema, failing on any type mismatch.
+    """Read ``path`` under a declared schema; ``TypeError`` if any file departs from it.
 
-    Every file's footer is read (in parallel) and merged before any row is
-    read, so one file holding another type fails the read instead of being
-    widened or cast; the merged schema must then match the declaration.  The
-    result is selected in declared column order.
+    Spark fills a column that a file lacks with NULL and widens narrower types
+    without a word, so every file's own schema is compared first, from its
+    footer and in parallel.  The error names each kind of departure with one
+    file that has it and their number.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    check_schema(df.schema, declared)
-    return df.select(*[field.name for field in declared.fields])
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("recursiveFileLookup", "true").load(path).select("path"))
+    problems = (files.mapInPandas(_check_files(declared), "path string, problem string")
+                .groupBy("problem").agg(F.min("path").alias("path"), F.count("*").alias("files")).collect())
+    if problems:
+        raise TypeError("schema mismatch: " + "; ".join(
+            f"{p['problem']} ({p['files']} files, such as {p['path']})" for p in problems))
+    return spark.read.schema(declared).parquet(path)
 
 
 # Table property that marks the tables made by ``register_in_namespace``.

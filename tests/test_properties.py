@@ -166,6 +166,21 @@ def test_typed_read_fails_when_one_file_differs(spark):
         read_typed(spark, table, INVOICES_SCHEMA).collect()
 
 
+@pytest.mark.parametrize("change,problem", [
+    (lambda df: df.drop("invoice_date"), "missing column invoice_date"),
+    (lambda df: df.withColumn("payment_total", F.col("payment_total").cast("decimal(8,2)")),
+     r"payment_total is decimal\(8,2\)"),
+])
+def test_typed_read_fails_when_one_file_lacks_or_narrows_a_column(spark, change, problem):
+    table = os.path.join(tempfile.mkdtemp(prefix="typed-files-"), "invoices.parquet")
+    good = read_table(spark, data_dir("odd"), "invoices").limit(3).coalesce(1)
+    good.write.parquet(table)
+    assert read_typed(spark, table, INVOICES_SCHEMA).count() == 3
+    change(good).write.mode("append").parquet(table)
+    with pytest.raises(TypeError, match=problem):
+        read_typed(spark, table, INVOICES_SCHEMA)
+
+
 def test_previous_in_key_equals_lag_with_a_hot_key(spark):
     from pyspark.sql import Window
 
