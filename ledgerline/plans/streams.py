@@ -35,11 +35,20 @@ def run_change_stream(spark: SparkSession, changes_path: str, payments_path: str
         raise query.exception()
 
 
-def payment_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoices_so_far(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+    """The invoices with paid totals as of the last finished batch; may be read while the stream runs."""
+    return stream.invoice_totals(read_table(spark, data_dir, "invoices"), stream.current_effects(spark, state_dir))
+
+
+def payment_change_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream payment_changes into invoice totals, the audit log, the quarantine
-    and the payments state; return the invoices after the whole stream."""
+    and the payments state; return the invoices after the whole stream.
+
+    With the ``state_dir`` of an earlier run, only changes that arrived since
+    are processed.
+    """
     out = new_output_dir(spark, "payment_change_stream")
-    state = f"{out}/state"
+    state = state_dir or f"{out}/state"
     changes_path = table_path(data_dir, "payment_changes")
     run_change_stream(spark, changes_path, table_path(data_dir, "payments"), state)
     effects = write_table(stream.current_effects(spark, state), f"{out}/effects")

@@ -24,7 +24,11 @@ adaptive execution can broadcast the small side instead of shuffling the base
 table.  A delete with no base row drops out of the join: it has no effect.
 
 Each batch writes one folder named by its batch id, with overwrite, so a
-batch Spark replays after a failure rewrites the same folder.  The query's
+batch Spark replays after a failure rewrites the same folder.  Every
+``MERGED`` folders are merged into one of the next level, which keeps only the
+latest rows of each payment, so a reader opens a few folders (their number
+grows with the logarithm of the batches) and sees the totals of the last
+finished batch at any time, while the stream runs too.  The query's
 checkpoint holds the progress and the state, so a stopped stream restarts
 where it left off.  State is one history per payment ever changed and does
 not expire: a delete may come weeks after its insert.
@@ -32,6 +36,8 @@ not expire: a delete may come weeks after its insert.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +49,9 @@ VALUES = ["client_id", "invoice_id", "date", "amount", "payment_method"]
 # change_id leads, so sorting the history structs sorts by change order.
 HISTORY_FIELDS = ["change_id", "action_type", "changed_at", *VALUES]
 
+# Folders merged into one of the next level.
+MERGED = 8
+
 # Kinds of rows a batch records for each payment it touched.
 TOUCHED, EFFECT, FROM_BASE, QUARANTINE = "touched", "effect", "from_base", "quarantine"
 
@@ -110,10 +119,49 @@ class HistorySink:
             filled = (resolved.filter(F.col("kind") == FROM_BASE).drop(*VALUES)
                       .join(base, "payment_id", "inner")
                       .withColumn("kind", F.lit(EFFECT)))
-            out = known.unionByName(filled.select(*known.columns))
-            out.write.mode("overwrite").parquet(f"{self.state_dir}/deltas/epoch={epoch}")
+            out = known.unionByName(filled.select(*known.columns)).withColumn("epoch", F.lit(epoch))
+            out.write.mode("overwrite").parquet(_folder(self.state_dir, 0, epoch))
         finally:
             resolved.unpersist()
+        level, done = 1, epoch + 1
+        while done % MERGED == 0:
+            done //= MERGED
+            parts = [_folder(self.state_dir, level - 1, run) for run in range((done - 1) * MERGED, done * MERGED)]
+            _newest(spark.read.parquet(*parts)).write.mode("overwrite").parquet(
+                _folder(self.state_dir, level, done - 1))
+            level += 1
+        # One file, which appears at once: readers look for nothing that isn't named here.
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self.state_dir}/finished/epoch={epoch}")
+
+
+def _folder(state_dir: str, level: int, run: int) -> str:
+    """Where batches ``run * MERGED**level`` to ``(run + 1) * MERGED**level - 1`` are recorded."""
+    return f"{state_dir.rstrip('/')}/deltas/level={level}/run={run}"
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """The rows recorded by the latest batch that touched each payment."""
+    latest = (rows.filter(F.col("kind") == TOUCHED).groupBy("payment_id")
+              .agg(F.max("epoch").alias("epoch")))
+    return rows.join(latest, ["payment_id", "epoch"], "left_semi")
+
+
+def recorded_folders(spark: SparkSession, state_dir: str) -> list[str]:
+    """The fewest folders that together hold every finished batch."""
+    # The names of the files are enough; none is read.
+    files = spark.read.parquet(f"{state_dir.rstrip('/')}/finished").inputFiles()
+    batches = 1 + max(int(re.search(r"/epoch=(\d+)/", file)[1]) for file in files)
+    folders, start, level = [], 0, 0
+    while MERGED ** (level + 1) <= batches:
+        level += 1
+    while start < batches:
+        width = MERGED ** level
+        if start + width <= batches:
+            folders.append(_folder(state_dir, level, start // width))
+            start += width
+        else:
+            level -= 1
+    return folders
 
 
 def start(spark: SparkSession, changes_stream: DataFrame, base_payments_path: str, state_dir: str,
@@ -130,11 +178,8 @@ def start(spark: SparkSession, changes_stream: DataFrame, base_payments_path: st
 
 def _latest(spark: SparkSession, state_dir: str, kind: str) -> DataFrame:
     """Rows of ``kind`` recorded by the latest batch that touched each payment."""
-    rows = spark.read.parquet(f"{state_dir.rstrip('/')}/deltas")
-    latest = (rows.filter(F.col("kind") == TOUCHED).groupBy("payment_id")
-              .agg(F.max("epoch").alias("epoch")))
-    return (rows.filter(F.col("kind") == kind).join(latest, ["payment_id", "epoch"], "left_semi")
-            .drop("kind", "epoch"))
+    rows = spark.read.parquet(*recorded_folders(spark, state_dir))
+    return _newest(rows).filter(F.col("kind") == kind).drop("kind", "epoch")
 
 
 def current_effects(spark: SparkSession, state_dir: str) -> DataFrame:

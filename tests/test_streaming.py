@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.plans import changes
-from ledgerline.plans.streams import run_change_stream
+from ledgerline.plans.streams import invoices_so_far, payment_change_stream, run_change_stream
 from ledgerline.sources.tables import read_table, table_path
 from ledgerline.streaming import payments as stream
 from tests.conftest import assert_same, data_dir, duck
@@ -73,6 +73,39 @@ def test_stream_with_restart_equals_batch(spark):
     assert epochs > 2
 
 
+def test_job_resumes_and_totals_are_current_between_runs(spark):
+    folder = data_dir("sf0.01")
+    scratch = tempfile.mkdtemp(prefix="stream-resume-")
+    state = os.path.join(scratch, "state")
+    for table in ("invoices", "payments"):
+        os.symlink(table_path(folder, table), table_path(scratch, table))
+    arrived = table_path(scratch, "payment_changes")
+    paths = _split_by_arrival(spark, folder, os.path.join(scratch, "split"))
+    half = len(paths) // 2
+    for part in (paths[:half], paths[half:]):
+        _stage(part, arrived)
+        invoices = payment_change_stream(spark, scratch, state).collect()
+        con = duck(folder)
+        con.execute(f"CREATE OR REPLACE VIEW payment_changes AS SELECT * FROM read_parquet('{arrived}/*.parquet')")
+        assert_same(invoices, con.execute(INVOICE_SQL).fetchall())
+        assert_same(invoices_so_far(spark, scratch, state).collect(), invoices)
+    assert len(os.listdir(os.path.join(state, "deltas", "level=0"))) == 2
+
+
+def test_reader_opens_merged_folders(spark):
+    folder = data_dir("sf0.01")
+    scratch = tempfile.mkdtemp(prefix="stream-merge-")
+    paths = _split_by_arrival(spark, folder, os.path.join(scratch, "split"))
+    watched, state = os.path.join(scratch, "incoming"), os.path.join(scratch, "state")
+    _stage(paths[:stream.MERGED + 2], watched)
+    run_change_stream(spark, watched, table_path(folder, "payments"), state, max_files_per_trigger=1)
+    folders = [os.path.relpath(f, state) for f in stream.recorded_folders(spark, state)]
+    assert folders == ["deltas/level=1/run=0", "deltas/level=0/run=8", "deltas/level=0/run=9"]
+    con = duck(folder)
+    con.execute(f"CREATE OR REPLACE VIEW payment_changes AS SELECT * FROM read_parquet('{watched}/*.parquet')")
+    assert_same(_results(spark, folder, state)[0], con.execute(INVOICE_SQL).fetchall())
+
+
 def test_replayed_batch_changes_nothing(spark):
     folder = data_dir("sf0.01")
     scratch = tempfile.mkdtemp(prefix="stream-replay-")
