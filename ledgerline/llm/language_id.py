@@ -12,7 +12,6 @@ points, which also settles ties in frequency.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
 _WORDS_KEPT = 300_000
-_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class WordGrams(dict):
@@ -33,7 +31,8 @@ class WordGrams(dict):
         if len(self) >= _WORDS_KEPT:
             self.clear()
         grams = [np.empty(0, np.int64)]
-        for run in _LETTERS.findall(word):
+        runs = [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
+        for run in runs:
             points = np.frombuffer(f" {run} ".encode("utf-32-le"), np.uint32).astype(np.int64)
             pairs = (points[:-1] << 21) | points[1:]
             grams += [points[1:-1], pairs, (pairs[:-1] << 21) | points[2:]]
