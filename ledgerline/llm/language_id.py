@@ -12,7 +12,9 @@ points, which also settles ties in frequency.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,32 +23,24 @@ from pyspark.sql import functions as F
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
-_WORDS_KEPT = 300_000
 
 
-class WordGrams(dict):
-    """N-grams of words as packed 64-bit integers in bytes, remembered by word."""
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _WORDS_KEPT:
-            self.clear()
-        grams = [np.empty(0, np.int64)]
-        runs = [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
-        for run in runs:
-            points = np.frombuffer(f" {run} ".encode("utf-32-le"), np.uint32).astype(np.int64)
-            pairs = (points[:-1] << 21) | points[1:]
-            grams += [points[1:-1], pairs, (pairs[:-1] << 21) | points[2:]]
-        self[word] = packed = np.concatenate(grams).tobytes()
-        return packed
-
-
-_grams = WordGrams()
+@cache
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.fromiter((chr(point).isalpha() for point in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
 
 def count_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a text, in order, and how often each occurs."""
-    packed = b"".join(map(_grams.__getitem__, (text or "").lower().split()))
-    return np.unique(np.frombuffer(packed, np.int64), return_counts=True)
+    points = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le"), np.uint32)
+    letter = _letters()[points]
+    points = np.where(letter, points, ord(" ")).astype(np.int64)
+    pairs = (points[:-1] << 21) | points[1:]
+    triples = (pairs[:-1] << 21) | points[2:]
+    # Blanks only pad words: no n-gram is all blank, and none spans two words.
+    return np.unique(np.concatenate([points[letter], pairs[letter[:-1] | letter[1:]], triples[letter[1:-1]]]),
+                     return_counts=True)
 
 
 def _count_by_language(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
