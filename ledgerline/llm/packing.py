@@ -42,7 +42,7 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.letters: dict[int, str | None] = {}
+        self.letters: dict[str, str | None] = {}
         probe = "Ab c.\n\td, Éé 1"
         self.by_word = self._whole(probe) == b"".join(self._whole(w) for w in probe.split())
         self.any_case = self._whole("AB Cd") == self._whole("ab cd")
@@ -52,28 +52,34 @@ class WordIds(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _letter(self, letter: str) -> str | None:
-        """How the model spells a letter, None if it isn't left in one piece."""
-        around = self.tokenizer.normalizer.normalize_str(f"a{letter}a")
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(around)
-        return pieces[0][0][1:-1] if around == f"a{letter}a" and len(pieces) == 1 else None
+        """How the model spells a letter, None if it isn't left as it is, in one piece."""
+        if letter not in self.letters:
+            around = self.tokenizer.normalizer.normalize_str(f"a{letter}a")
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(around)
+            whole = around == f"a{letter}a" and len(pieces) == 1
+            self.letters[letter] = pieces[0][0][1:-1] if whole else None
+        return self.letters[letter]
+
+    def _spelled(self, text: str) -> str | None:
+        """How the model spells a word of letters, None if it has to be tokenised whole."""
+        if not (self.by_word and self.any_case and text.isalpha()):
+            return None
+        letters = [self._letter(letter) for letter in text]
+        # Letters that are left alone one by one may still be joined to others (Hangul).
+        joins = not text.isascii() and self.tokenizer.normalizer.normalize_str(text) != text
+        return None if joins or None in letters else "".join(letters)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _WORDS_KEPT:
             self.clear()
         text = word.decode()
-        if self.ends_apart and len(word) > 1 and word[-1] in b".," and text[-2].isalpha():
+        if (self.ends_apart and len(word) > 1 and word[-1] in b".,"
+                and text[-2].isalpha() and self._letter(text[-2])):
             ids = self[word[:-1]] + self[word[-1:]]
+        elif spelled := self._spelled(text):
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
         else:
-            spelled = []
-            if self.by_word and self.any_case and text.isalpha():
-                for letter in text:
-                    if ord(letter) not in self.letters:
-                        self.letters[ord(letter)] = self._letter(letter)
-                    spelled.append(self.letters[ord(letter)])
-            if spelled and None not in spelled:
-                ids = array("I", [t.id for t in self.tokenizer.model.tokenize("".join(spelled))]).tobytes()
-            else:
-                ids = self._whole(text)
+            ids = self._whole(text)
         self[word] = ids
         return ids
 

@@ -50,6 +50,13 @@ def test_best_fit_takes_the_fullest_bin():
     assert bins.tolist() == [0, 1, 0, 1, 1]
 
 
+def test_word_ids_equal_the_tokenizers():
+    words = packing.WordIds(read_tokenizer())
+    for text in ["Plain words.", "\u1112\u1161\u11ab \uac00\u11a8", "\u0130. I. \u0131.", "e\u0301. \u00c9, \u00df.",
+                 "it's, I'LL don't.", "a..b.,", "12 \u00bd\u2167.", "x\u0085y\u2003z", "\u0915\u093f \u0e17\u0e33", "\U0001F600a."] * 2:
+        assert words.encode(text.encode()) == words._whole(text), ascii(text)
+
+
 def test_packed_sequences_are_gapless_and_true(spark):
     texts = ["Plain words, Here.", None, "", "It's É é ÉCOLE 12 3,4... ok.,", "<|endoftext|> a b ́x",
              "long " * 700 + "thing.", "ten words " * 9, "naïve Straße ΟΔΟΣ İstanbul 東京 😀"] + ["filler text"] * 40
