@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import row_key, word_count
+from ledgerline.llm.text import number_columns, restore_columns, row_key, word_count
 from ledgerline.operators.totals import number_rows, running_total
 from ledgerline.sources.sinks import stage
 
@@ -147,8 +147,8 @@ def repeat_documents(docs: DataFrame, weights: list[int], most: float = 3.0,
                            times.alias("_times"))
     # Repeated rows share their times: each brings its own, so only one of them is joined.
     times = times.groupBy("_id", "_text_key").agg(F.sum("_times").alias("_times")).filter("_times > 0")
-    keyed = docs.withColumn("_row_key", row_key(F.col(text_column))).dropDuplicates([id_column, "_row_key"])
-    joined = keyed.join(times, keyed[id_column].eqNullSafe(times["_id"])
-                        & (keyed["_row_key"] == times["_text_key"]))
-    return (joined.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
-            .select(*docs.columns))
+    keyed = number_columns(docs, row_id=F.col(id_column), row_key=row_key(F.col(text_column)))
+    joined = keyed.dropDuplicates(["row_id", "row_key"]).join(
+        times, F.col("row_id").eqNullSafe(F.col("_id")) & (F.col("row_key") == F.col("_text_key")))
+    repeated = joined.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
+    return restore_columns(repeated, docs.columns)

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.text import number_columns, restore_columns
+
 # Labelled documents that the rules are learned from at most.
 SAMPLE_ROWS = 20_000
 MAX_RULES = 8
@@ -199,7 +201,5 @@ def judge(docs: DataFrame, rules: list[Rule], text_column: str = "text") -> Data
 
 def drop_poor_documents(docs: DataFrame, rules: list[Rule], text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, with their own columns only."""
-    texts = docs.withColumn("_quality_text", F.col(text_column))
-    names = [f"_column_{i}" for i in range(len(docs.columns))]
-    judged = judge(texts.toDF(*names, "_quality_text"), rules, "_quality_text")
-    return judged.filter("kept").select(*names).toDF(*docs.columns)
+    judged = judge(number_columns(docs, judged_text=F.col(text_column)), rules, "judged_text")
+    return restore_columns(judged.filter("kept"), docs.columns)

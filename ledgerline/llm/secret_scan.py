@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import ascii_lower, row_key
+from ledgerline.llm.text import ascii_lower, number_columns, row_key
 from ledgerline.sources.sinks import stage
 
 # Alternatives followed at once while reading a pattern; beyond that, a new part begins.
@@ -182,12 +182,14 @@ def scan(docs: DataFrame, rules: list[SecretRule], text_column: str = "text") ->
 
     Positions count code points, ``stop`` exclusive.  A NULL text counts as
     empty and has no span.  Every row of ``docs`` is returned once, with its
-    other columns.
+    other columns; one already named ``secret_spans`` is replaced.
     """
     queries = {rule.name: trigram_query(rule.pattern) for rule in rules}
     queries = {name: query for name, query in queries.items() if query}
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    keyed = docs.withColumn("_text_key", row_key(F.col(text_column)))
+    docs = docs.drop("secret_spans")
+    keyed = number_columns(docs, scanned=F.coalesce(F.col(text_column), F.lit("")),
+                           _text_key=row_key(F.col(text_column)))
+    text = F.col("scanned")
     if queries:
         trigrams = sorted({t for query in queries.values() for part in query for one in part for t in one})
         index = stage(trigram_index(docs, text_column, trigrams), "secret_index")
@@ -203,4 +205,5 @@ def scan(docs: DataFrame, rules: list[SecretRule], text_column: str = "text") ->
         if rule.name in queries:
             spans = F.when(F.array_contains("_rules", rule.name), spans).otherwise(nothing)
         per_rule.append(spans)
-    return keyed.withColumn("secret_spans", F.array_sort(F.concat(*per_rule))).drop("_text_key", "_rules")
+    found = keyed.withColumn("secret_spans", F.array_sort(F.concat(*per_rule)))
+    return found.drop("scanned", "_text_key", "_rules").toDF(*docs.columns, "secret_spans")

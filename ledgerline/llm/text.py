@@ -31,11 +31,23 @@ def row_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def number_columns(docs: DataFrame, **added: Column) -> DataFrame:
+    """``docs`` with numbers for column names and the columns ``added``, so that
+    no name in ``docs`` can clash with those of a job's own columns."""
+    names = [f"_column_{i}" for i in range(len(docs.columns))]
+    return docs.select("*", *added.values()).toDF(*names, *added)
+
+
+def restore_columns(numbered: DataFrame, names: list[str]) -> DataFrame:
+    """The columns that ``number_columns`` numbered, under their ``names`` again."""
+    return numbered.select(*[f"_column_{i}" for i in range(len(names))]).toDF(*names)
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The rows of ``docs`` whose (id, ``row_key`` of the text) is in ``kept``,
     which has the columns ``_id`` and ``_text_key``.  Rows equal in both are
     copies of one row, so one of them stays."""
-    keyed = docs.withColumn("_row_key", row_key(F.col(text_column)))
-    matched = keyed.join(kept.distinct(), keyed[id_column].eqNullSafe(kept["_id"])
-                         & (keyed["_row_key"] == kept["_text_key"]), "left_semi")
-    return matched.dropDuplicates([id_column, "_row_key"]).select(*docs.columns)
+    keyed = number_columns(docs, row_id=F.col(id_column), row_key=row_key(F.col(text_column)))
+    matched = keyed.join(kept.distinct(), F.col("row_id").eqNullSafe(F.col("_id"))
+                         & (F.col("row_key") == F.col("_text_key")), "left_semi")
+    return restore_columns(matched.dropDuplicates(["row_id", "row_key"]), docs.columns)
