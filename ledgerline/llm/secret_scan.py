@@ -187,9 +187,8 @@ def scan(docs: DataFrame, rules: list[SecretRule], text_column: str = "text") ->
     queries = {rule.name: trigram_query(rule.pattern) for rule in rules}
     queries = {name: query for name, query in queries.items() if query}
     docs = docs.drop("secret_spans")
-    keyed = number_columns(docs, scanned=F.coalesce(F.col(text_column), F.lit("")),
-                           _text_key=row_key(F.col(text_column)))
-    text = F.col("scanned")
+    keyed = number_columns(docs, _text_key=row_key(F.col(text_column)))
+    text = F.coalesce(F.col(f"_column_{docs.columns.index(text_column)}"), F.lit(""))
     if queries:
         trigrams = sorted({t for query in queries.values() for part in query for one in part for t in one})
         index = stage(trigram_index(docs, text_column, trigrams), "secret_index")
@@ -206,4 +205,4 @@ def scan(docs: DataFrame, rules: list[SecretRule], text_column: str = "text") ->
             spans = F.when(F.array_contains("_rules", rule.name), spans).otherwise(nothing)
         per_rule.append(spans)
     found = keyed.withColumn("secret_spans", F.array_sort(F.concat(*per_rule)))
-    return found.drop("scanned", "_text_key", "_rules").toDF(*docs.columns, "secret_spans")
+    return found.drop("_text_key", "_rules").toDF(*docs.columns, "secret_spans")
