@@ -13,6 +13,7 @@ import math
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -65,9 +66,8 @@ class WordIds(dict):
         if not (self.by_word and self.any_case and text.isalpha()):
             return None
         letters = [self._letter(letter) for letter in text]
-        # Letters that are left alone one by one may still be joined to others (Hangul).
-        joins = not text.isascii() and self.tokenizer.normalizer.normalize_str(text) != text
-        return None if joins or None in letters else "".join(letters)
+        # Letters that are left alone one by one may still be composed with others (Hangul).
+        return "".join(letters) if None not in letters and is_normalized("NFC", text) else None
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _WORDS_KEPT:
