@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (exact_dedup, language_id, mixing, packing, quality_rules, secret_scan, simhash,
+from ledgerline.llm import (exact_dedup, filter_audit, language_id, mixing, packing, quality_rules, secret_scan, simhash,
                             token_counts, url_filter)
+from ledgerline.sources.sinks import stage
 from ledgerline.sources.tables import read_table
 
 URL_RULES = [
@@ -94,12 +96,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(read_table(spark, data_dir, "documents"), read_tokenizer(), SEQUENCE_TOKENS)
 
 
+def _spans_of(spans: Column, rule: int) -> Column:
+    """Number of the spans that the rule with this number found."""
+    return F.size(F.filter(spans, lambda span: span["rule"] == rule)).cast("long")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of secrets in every document, and a digest of those of the first three rules."""
     scanned = secret_scan.scan(read_table(spark, data_dir, "documents"), SECRET_RULES)
     spans = F.col("secret_spans")
-    counts = [F.size(F.filter(spans, lambda s, n=n: s["rule"] == n)).cast("long").alias(f"n_{SECRET_RULES[n].name}")
-              for n in range(3)]
+    counts = [_spans_of(spans, n).alias(f"n_{SECRET_RULES[n].name}") for n in range(3)]
     base = secret_scan.span_text(F.filter(spans, lambda s: s["rule"] < 3), SECRET_RULES)
     return scanned.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"),
                           secret_scan.span_text(spans, SECRET_RULES).alias("spans"))
@@ -113,3 +119,43 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = docs.select("doc_id", held_out.alias("held_out"),
                         language_id.identify(F.col("text"), profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+# Filters of documents by their bits in ``failed_filters``; E is for repeated texts.
+TEXT_FILTERS = ["A", "B", "C", "D"]
+_NOT_CAPITALS = bytes(set(range(256)) - set(range(65, 91)))
+_SYMBOLS = b"#$%&*|"
+
+
+def failed_filters(text: str) -> int:
+    """Bits of the failed filters: under 200 words, under half of the words
+    distinct, over 2% capitals A-Z, any symbol."""
+    octets = text.encode()
+    words = octets.split()
+    capitals = len(octets.translate(None, _NOT_CAPITALS))
+    fails = (len(words) < 200, 100 * len(set(words)) < 50 * len(words), 100 * capitals > 2 * len(text),
+             len(octets.translate(None, _SYMBOLS)) < len(octets))
+    return sum(1 << n for n, failed in enumerate(fails) if failed)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove per source in each of their 120 orders."""
+    @F.pandas_udf("int")
+    def failed(texts: pd.Series) -> pd.Series:
+        return texts.map(failed_filters)
+
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = stage(read_table(spark, data_dir, "documents").select(
+        "doc_id", F.col("source").alias("part"), failed(text).alias("failed"),
+        exact_dedup.content_hash(text).alias("content")), "filter_texts")
+    # Written first, so that the join can split a large group of copies.
+    repeated = stage(docs.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+                     .filter("copies > 1").drop("copies"), "filter_copies")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    flags = [(F.col("failed").bitwiseAND(F.lit(1 << n)) != 0).alias(name) for n, name in enumerate(TEXT_FILTERS)]
+    judged = docs.join(repeated, "content", "left").join(labels, "doc_id", "left").select(
+        "part", *flags, (F.col("doc_id") > F.col("first")).alias("E"), "good", "toxic")
+    return filter_audit.audit(judged, "part", [*TEXT_FILTERS, "E"], ["good", "toxic"]).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost",
+        "shapley")

@@ -75,13 +75,18 @@ class _Literals:
                 self.follow(_options(kind, value))
 
 
+def _lower(code: int) -> str:
+    """A character as the index holds it: A-Z lower-cased, others as they are."""
+    return chr(code).lower() if code < 128 else chr(code)
+
+
 def _options(kind, value) -> set[str] | None:
     """All strings that one item can match, or None if they are many."""
     name = str(kind)
     if name == "LITERAL":
-        return {chr(value).lower()}
+        return {_lower(value)}
     if name == "IN" and all(str(k) == "LITERAL" for k, _ in value):
-        return {chr(v).lower() for _, v in value}
+        return {_lower(v) for _, v in value}
     if name == "SUBPATTERN":
         return _sequences(value[3])
     if name == "BRANCH":
