@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (exact_dedup, filter_audit, language_id, mixing, packing, quality_rules, secret_scan, simhash,
-                            token_counts, url_filter)
+from ledgerline.llm import (exact_dedup, filter_audit, language_id, mixing, packing, quality_rules,
+                            ranked_search, secret_scan, simhash, token_counts, url_filter)
 from ledgerline.sources.sinks import stage
 from ledgerline.sources.tables import read_table
 
@@ -121,6 +121,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by their shared terms."""
+    return ranked_search.rank_documents(read_table(spark, data_dir, "documents"),
+                                        read_table(spark, data_dir, "benchmark"), "item_id", "text")
+
+
 # Filters of documents by their bits in ``failed_filters``; E is for repeated texts.
 TEXT_FILTERS = ["A", "B", "C", "D"]
 _NOT_CAPITALS = bytes(set(range(256)) - set(range(65, 91)))
