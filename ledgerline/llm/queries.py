@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (exact_dedup, filter_audit, language_id, mixing, packing, quality_rules,
-                            ranked_search, secret_scan, simhash, token_counts, url_filter)
+                            ranked_search, secret_scan, simhash, suffix_dedup, token_counts, url_filter)
 from ledgerline.sources.sinks import stage
 from ledgerline.sources.tables import read_table
 
@@ -127,6 +127,14 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
                                         read_table(spark, data_dir, "benchmark"), "item_id", "text")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that stand earlier in the corpus."""
+    found = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 # Filters of documents by their bits in ``failed_filters``; E is for repeated texts.
 TEXT_FILTERS = ["A", "B", "C", "D"]
 _NOT_CAPITALS = bytes(set(range(256)) - set(range(65, 91)))
