@@ -1,7 +1,8 @@
 """Full-text search over several string columns, built on a postings table.
 
 The postings table holds one row per (document, term) with the term's count
-over all indexed columns.  Searches are semi and anti joins on it; scores
+over all indexed columns; a positional index also says where the term stands,
+so phrases are found without the texts.  Searches are semi and anti joins on it; scores
 are TF-IDF weights, ``tf * log10(N / df)^2`` summed over the scoring terms a
 document contains (Salton and Buckley, 1988).  A document matches by the
 terms it contains — every required term, no excluded term, and at least one
@@ -21,23 +22,60 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import index_terms, phrase_tokens, query_terms, tokens
 
 
-def build_postings(docs: DataFrame, id_col: str, columns: list[str],
-                   only_terms: list[str] | None = None) -> DataFrame:
+def build_postings(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     """(id, term, tf) for every term of the indexed columns, stop words left out.
 
     Each document's terms are exploded and counted per (id, term) with a
     map-side partial aggregate, so long documents shrink before the shuffle.
-    With ``only_terms``, other terms are dropped before the explode: a search
-    that needs a few terms never materialises the whole index.
     """
     terms = F.concat(*[index_terms(c) for c in columns])
-    if only_terms is not None:
-        wanted = F.array(*[F.lit(t) for t in only_terms]) if only_terms else F.array().cast("array<string>")
-        terms = F.filter(terms, lambda t: F.array_contains(wanted, t))
     return (docs.select(F.col(id_col), F.explode(terms).alias("term"))
             .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
+def build_positions(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+    """(id, source, term, positions, tf): where each word stands in each column.
+
+    Words are numbered from 1 in every column on its own; stop words and short
+    words are kept, so that phrases can be found.  A word's places in one text
+    are gathered on the task that reads the text.
+    """
+    texts = F.explode(F.array(*[F.struct(F.lit(c).alias("source"), tokens(c).alias("words")) for c in columns]))
+    words = (docs.select(id_col, texts.alias("t"))
+             .select(id_col, "t.source", F.posexplode("t.words").alias("place", "term")))
+    return (words.groupBy(id_col, "source", "term")
+            .agg(F.sort_array(F.collect_list(F.col("place") + 1)).alias("positions"))
+            .withColumn("tf", F.size("positions").cast("bigint")))
+
+
+def postings_of(positions: DataFrame, id_col: str, terms: list[str]) -> DataFrame:
+    """The postings (id, term, tf) of ``terms`` over all columns of a positional index."""
+    return (positions.filter(F.col("term").isin(terms)).groupBy(id_col, "term")
+            .agg(F.sum("tf").alias("tf")))
+
+
+def phrase_in_index(positions: DataFrame, id_col: str, phrase: str) -> DataFrame:
+    """Ids of documents that hold the phrase's words in a row inside one column.
+
+    Only the phrase's own words are read from the index.  The places of its n-th
+    word, moved back by n, are places where the phrase may begin; where all words
+    agree, it does.
+    """
+    words = phrase_tokens(phrase)
+    if not words:
+        return positions.select(id_col).limit(0)
+    distinct = sorted(set(words))
+    held = (positions.filter(F.col("term").isin(distinct)).groupBy(id_col, "source")
+            .agg(F.map_from_entries(F.collect_list(F.struct("term", "positions"))).alias("places"))
+            .filter(F.size("places") == len(distinct)))
+
+    def begins(n: int) -> Column:
+        return F.transform(F.element_at("places", words[n]), lambda place: place - n)
+
+    common = reduce(F.array_intersect, [begins(n) for n in range(len(words))])
+    return held.filter(F.size(common) > 0).select(id_col).distinct()
+
+
 def term_weights(postings: DataFrame, terms: list[str], doc_count: Column) -> DataFrame:
     """``log10(N / df)^2`` for each query term present in the corpus (broadcast)."""
     df_counts = (postings.filter(F.col("term").isin(terms)).groupBy("term")
@@ -108,7 +146,8 @@ def _padded_tokens(c: str) -> Column:
 
 
 def phrase_matches(docs: DataFrame, id_col: str, columns: list[str], phrase: str) -> DataFrame:
-    """Ids of documents with the phrase's tokens consecutive inside one column.
+    """Ids of documents with the phrase's tokens consecutive inside one column, by
+    reading the texts: for documents that have no positional index.
 
     Stop words and short words count here.  A cheap substring test on each
     lower-cased column drops most documents before they are tokenised.

@@ -1,11 +1,10 @@
-"""Blog search: the word index of posts and the searches built on it.
-
-Posts are indexed over title and body together.  ``post_postings`` writes the
-index range-clustered by term, so each file holds a narrow band of terms and
-a search that is given the index reads only the files and row groups whose
-term range contains its words.  Without an index a search tokenises the posts
-once, keeps only the terms it needs, and stages those few postings for both
-matching and scoring.
+"""Blog search: the word indexes of posts and the searches built on them.
+
+Posts are indexed over title and body together.  The positional index says where
+every word stands.  It is stored range-clustered by word, so each file holds a
+narrow band of words, and all searches share it: the first one builds it, later
+ones read only the files and row groups that may hold their words, and no search
+reads the posts' texts.  A change of the posts leads to a new index.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from ledgerline.functions.text import MIN_TOKEN_LENGTH, STOP_WORDS, query_terms
 from ledgerline.operators import layout, search
 from ledgerline.session import new_output_dir
 from ledgerline.sources.sinks import stage, write_table
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.stored import stored_copy
+from ledgerline.sources.tables import read_table, table_path
 
 COLUMNS = ["title", "body"]
 
@@ -34,20 +34,37 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posts")
 
 
-def _postings(spark: SparkSession, posts: DataFrame, terms: list[str], index: str | None) -> DataFrame:
-    """Postings of ``terms``: read from a written index (the term filter reaches
-    the Parquet scan) or built from the posts."""
+def write_position_index(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write where every word of the posts stands to ``path``, range-clustered by word."""
+    places = stage(search.build_positions(_posts(spark, data_dir), "post_id", COLUMNS), "post_positions_staged")
+    return layout.write_range_clustered(places, path, ["term"], tiebreak=["post_id"])
+
+
+def position_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored positional index of the posts, built if there is none for their present state."""
+    folder = stored_copy(spark, "post_positions", [table_path(data_dir, "posts")],
+                         lambda path: write_position_index(spark, data_dir, path))
+    return spark.read.parquet(folder)
+
+
+def post_word_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every word stands in the title and body of every post, stored for the searches."""
+    return position_index(spark, data_dir).select("post_id", "source", "term", "positions")
+
+
+def _postings(spark: SparkSession, data_dir: str, terms: list[str], index: str | None) -> DataFrame:
+    """Postings of ``terms`` from the written word index at ``index`` or the stored
+    positional index; the term filter reaches the Parquet scan."""
     if index is not None:
         return spark.read.parquet(index).filter(F.col("term").isin(terms))
-    return stage(search.build_postings(posts, "post_id", COLUMNS, only_terms=terms), "search_postings")
+    return search.postings_of(position_index(spark, data_dir), "post_id", terms)
 
 
 def _run_search(spark: SparkSession, data_dir: str, optional: list[str], required: list[str],
                 excluded: list[str], scoring: list[str], index: str | None = None) -> DataFrame:
-    posts = _posts(spark, data_dir)
     needed = query_terms(optional + required + excluded + scoring)
-    postings = _postings(spark, posts, needed, index)
-    return search.search(posts, postings, "post_id", optional, required, excluded, scoring)
+    postings = _postings(spark, data_dir, needed, index)
+    return search.search(_posts(spark, data_dir), postings, "post_id", optional, required, excluded, scoring)
 
 
 def write_post_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -101,12 +118,10 @@ def post_search_phrase(spark: SparkSession, data_dir: str, phrase: str = PHRASE,
                        scoring: list[str] | None = None, index: str | None = None) -> DataFrame:
     """Posts whose title or body holds ``phrase`` word for word, scored on
     ``scoring`` (default: the phrase's indexable words)."""
-    posts = _posts(spark, data_dir)
     terms = query_terms(scoring if scoring is not None else [phrase])
-    ids = search.phrase_matches(posts, "post_id", COLUMNS, phrase)
-    postings = _postings(spark, posts, terms, index)
-    n_docs = posts.agg(F.count(F.lit(1))).scalar()
-    scored = search.scores(postings, "post_id", terms, n_docs)
+    ids = search.phrase_in_index(position_index(spark, data_dir), "post_id", phrase)
+    n_docs = _posts(spark, data_dir).agg(F.count(F.lit(1))).scalar()
+    scored = search.scores(_postings(spark, data_dir, terms, index), "post_id", terms, n_docs)
     return (ids.join(scored, "post_id", "left")
             .select("post_id", F.coalesce(F.col("score"), F.lit(0.0)).alias("score")))
 
@@ -133,6 +148,15 @@ WHERE length(term) >= {MIN_TOKEN_LENGTH} AND term NOT IN ({_STOP_SQL})
 GROUP BY ALL
 """
 
+POST_WORD_POSITIONS_SQL = f"""
+WITH texts AS (
+  SELECT post_id, 'title' AS source, regexp_extract_all(lower(title), '{_TOKEN_RE}') AS words FROM posts
+  UNION ALL SELECT post_id, 'body', regexp_extract_all(lower(body), '{_TOKEN_RE}') FROM posts)
+SELECT post_id, source, term, list(place ORDER BY place) AS positions
+FROM (SELECT post_id, source, unnest(words) AS term, generate_subscripts(words, 1) AS place FROM texts)
+GROUP BY ALL
+"""
+
 
 def _in(terms: list[str]) -> str:
     return "(" + ", ".join(f"'{t}'" for t in terms) + ")" if terms else "(NULL)"

@@ -267,9 +267,9 @@ def test_phrase_split_across_columns_does_not_match(spark):
 
 
 def test_excluding_a_word_removes_the_post(spark):
-    folder = tables(spark, posts=([(1, "react redux", "x"), (2, "React forms", "handling")],
+    folder = tables(spark, posts=([(1, "amber lantern", "x"), (2, "Amber meadow", "harvest")],
                                   "post_id long, title string, body string"))
-    got = {r.post_id for r in blog.post_search_exclude(spark, folder, "react", "redux").collect()}
+    got = {r.post_id for r in blog.post_search_exclude(spark, folder, "amber", "lantern").collect()}
     assert got == {2}
 
 

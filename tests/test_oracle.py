@@ -106,6 +106,7 @@ CASES = [
     (layout.profile_prefix_selectivity, layout.PROFILE_PREFIX_SELECTIVITY_SQL, False),
     (layout.profile_key_order, layout.PROFILE_KEY_ORDER_SQL, False),
     (blog.post_postings, blog.POST_POSTINGS_SQL, False),
+    (blog.post_word_positions, blog.POST_WORD_POSITIONS_SQL, False),
     (blog.post_search_any, blog.POST_SEARCH_ANY_SQL, False),
     (blog.post_relevance, blog.POST_RELEVANCE_SQL, True),
     (blog.post_search_exclude, blog.POST_SEARCH_EXCLUDE_SQL, False),

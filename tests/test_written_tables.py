@@ -68,8 +68,8 @@ def test_years_before_a_timestamp_keep_the_time(spark):
 
 
 def test_a_required_word_that_no_index_holds_matches_nothing(spark):
-    folder = tables(spark, posts=([(1, "react", "forms")], "post_id long, title string, body string"))
-    found = blog.post_search_require(spark, folder, required="zz", excluded="other", optional="react")
+    folder = tables(spark, posts=([(1, "amber", "meadow")], "post_id long, title string, body string"))
+    found = blog.post_search_require(spark, folder, required="zz", excluded="other", optional="amber")
     assert found.count() == 0
 
 
