@@ -75,3 +75,45 @@ def prefix_key(c: str | Column, length: int) -> Column:
     """The lower-cased first ``length`` characters of a string, for prefix layouts."""
     col = F.col(c) if isinstance(c, str) else c
     return F.lower(F.left(col, F.lit(length)))
+
+
+# Each column of a Z-order is cut into 2 to this power ranges of about equal rows.
+Z_BITS = 6
+FEWEST_Z_FILES = 16
+
+
+def _range_number(value: Column, bounds: list) -> Column:
+    """How many of the sorted ``bounds`` (2^n - 1 of them) lie below ``value``, by halving."""
+    held = F.array(*[F.lit(b) for b in bounds])
+    steps = F.array(*[F.lit(1 << n) for n in reversed(range(Z_BITS))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(value > F.element_at(held, at + step), step).otherwise(0))
+
+
+def z_order(df: DataFrame, keys: list[Column]) -> Column:
+    """The place of a row on a curve that keeps rows close in all numeric ``keys`` together.
+
+    Each key is replaced by the number of its range among 64 ranges of about equal
+    rows, so a busy value takes no more room than others; then the numbers' bits
+    alternate.  NULL counts as the lowest value.
+    """
+    shares = [n / (1 << Z_BITS) for n in range(1, 1 << Z_BITS)]
+    found = df.agg(*[F.percentile_approx(key, shares, 10_000) for key in keys]).first()
+    place = F.lit(0)
+    for k, (key, bounds) in enumerate(zip(keys, found)):
+        number = F.coalesce(_range_number(key, bounds), F.lit(0)) if bounds else F.lit(0)
+        for bit in range(Z_BITS):
+            place = place + F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1)), bit * len(keys) + k)
+    return place
+
+
+def write_z_ordered(df: DataFrame, path: str, keys: list[Column], tiebreak: list[str]) -> DataFrame:
+    """Write ``df`` so that a filter on any one of ``keys`` skips files.
+
+    Every file covers a patch that is narrow in each key.  ``tiebreak`` columns
+    spread rows that share a patch.  Returns the written table.
+    """
+    files = max(FEWEST_Z_FILES, file_count(df))
+    order = [F.col("_z"), *[F.col(c) for c in tiebreak]]
+    placed = df.withColumn("_z", z_order(df, keys)).repartitionByRange(files, *order)
+    placed.sortWithinPartitions(*order).drop("_z").write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

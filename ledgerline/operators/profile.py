@@ -105,3 +105,64 @@ def key_order_touch(df: DataFrame, first: tuple[str, Column], second: tuple[str,
                    F.struct(F.lit(name_b).alias("leading_column"), F.col("b").alias("rows_touched"),
                             F.col("ab").alias("rows_returned")))
     return one.select(F.explode(rows).alias("r")).select("r.*")
+
+
+# Quantile sketches hold hundredths as whole numbers, so that every value stays exact.
+_HUNDREDTHS = 100
+# Values a quantile sketch keeps per level: ranks are off by about 0.4% at most.
+RANK_PRECISION = 800
+
+
+def value_summaries(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
+    """(``table_name``, ``column_name``, ``value_count``, ``sketch``): how the values of
+    numeric ``columns`` with up to two decimals are distributed, in one small row each."""
+    aggs = []
+    for name in columns:
+        hundredths = (F.col(name) * _HUNDREDTHS).cast("bigint")
+        aggs += [F.count(name).alias(f"value_count__{name}"),
+                 F.kll_sketch_agg_bigint(hundredths, RANK_PRECISION).alias(f"sketch__{name}")]
+    return _unpivot_stats(df.agg(*aggs), columns, ["value_count", "sketch"]).withColumn(
+        "table_name", F.lit(table_name)).select("table_name", "column_name", "value_count", "sketch")
+
+
+def quantiles(summaries: DataFrame, percents: list[int]) -> DataFrame:
+    """The value at each of ``percents`` of every summarised column, NULL if it has none."""
+    values = F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_bigint(
+        "sketch", F.array(*[F.lit(p / 100) for p in percents])))
+    value = (F.get("values", F.col("place")).cast("decimal(14,0)") / _HUNDREDTHS).cast("decimal(12,2)")
+    return (summaries.withColumn("values", values)
+            .select("*", F.posexplode(F.array(*[F.lit(p) for p in percents])).alias("place", "percent"))
+            .select("table_name", "column_name", "percent", "value_count", value.alias("value")))
+
+
+def estimate_range(summaries: DataFrame, table_name: str, column: str, low: float, high: float) -> int:
+    """About how many rows have ``column`` from ``low`` to ``high``, by the summary alone."""
+    def share_up_to(hundredths: int) -> Column:
+        return F.kll_sketch_get_rank_bigint("sketch", F.lit(hundredths).cast("bigint"))
+
+    within = share_up_to(round(high * _HUNDREDTHS)) - share_up_to(round(low * _HUNDREDTHS) - 1)
+    found = (summaries.filter((F.col("table_name") == table_name) & (F.col("column_name") == column))
+             .filter("value_count > 0").select(F.round(within * F.col("value_count")).cast("bigint")).first())
+    return found[0] if found else 0
+
+
+# Members a group's sketch keeps, as a power of two; smaller groups are counted exactly.
+GROUP_PRECISION = 14
+
+
+def group_summaries(members: DataFrame, group: str, member: str) -> DataFrame:
+    """(``group``, ``sketch``): one small summary of the distinct members of each group.
+
+    A row without a member keeps its group in the result, empty if it has no other.
+    """
+    return members.groupBy(F.col(group).alias("group")).agg(
+        F.theta_sketch_agg(F.col(member), GROUP_PRECISION).alias("sketch"))
+
+
+def group_overlaps(summaries: DataFrame) -> DataFrame:
+    """(``group_a``, ``group_b``, ``members_both``) for every pair of different groups, from
+    their summaries alone.  The estimate is off by about 0.4% of the pair's members."""
+    a = summaries.select(F.col("group").alias("group_a"), F.col("sketch").alias("_a"))
+    b = summaries.select(F.col("group").alias("group_b"), F.col("sketch").alias("_b"))
+    return a.join(b, F.col("group_a") < F.col("group_b")).select(
+        "group_a", "group_b", F.theta_sketch_estimate(F.theta_intersection("_a", "_b")).alias("members_both"))

@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators import running_totals
 from ledgerline.operators.subqueries import compare_all, compare_scalar, compare_some, semi_join
 from ledgerline.operators.views import WritableView
 from ledgerline.sources.tables import INVOICES_SCHEMA, read_table, read_typed, table_path
@@ -46,6 +47,25 @@ def sales_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("sales_by_client")
 
 
+def write_sales_totals(invoices: DataFrame, table: str) -> None:
+    """Store the sales of every client at ``table``, to be kept current by ``refresh_sales``."""
+    running_totals.start_totals(invoices, "client_id", "invoice_total", table)
+
+
+def refresh_sales(spark: SparkSession, data_dir: str, table: str, changes: DataFrame) -> DataFrame:
+    """Bring stored sales up to date with changed invoices and return ``sales_by_client`` from them.
+
+    Invoices that did not change are not read.  ``changes`` is shaped as
+    ``running_totals.apply_changes`` says; delivering it again changes nothing.
+    """
+    running_totals.apply_changes(changes, table)
+    totals = running_totals.read_totals(spark, table).select(
+        F.col("key").alias("client_id"), F.col("total").cast("decimal(19,2)").alias("total_sales"))
+    names = read_table(spark, data_dir, "customers").select(
+        F.col("customer_id").alias("client_id"), F.concat("first_name", F.lit(" "), "last_name").alias("name"))
+    return totals.join(names, "client_id").select("client_id", "name", "total_sales")
+
+
 SALES_BY_CLIENT_SQL = """
 SELECT c.customer_id AS client_id, c.first_name || ' ' || c.last_name AS name,
        SUM(i.invoice_total) AS total_sales

@@ -10,13 +10,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import dates, text
 from ledgerline.operators import layout, profile
 from ledgerline.session import new_output_dir
-from ledgerline.sources.tables import CUSTOMERS_COLUMNS, read_table
+from ledgerline.sources.stored import stored_copy
+from ledgerline.sources.tables import CUSTOMERS_COLUMNS, read_table, table_path
 
 _STATE_SQL = "upper(regexp_replace(state, '^\\s+|\\s+$', '', 'g'))"
 
@@ -87,6 +88,54 @@ SELECT * FROM payments_audit
 WHERE action_date >= TIMESTAMP '2024-01-01 00:00:00' AND action_date < TIMESTAMP '2024-02-01 00:00:00'
 """
 
+
+
+def write_audit_client_time(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the audit log to ``path`` in Z-order of client and day.
+
+    The day is stored as a column of its own, since scans skip nothing on a
+    timestamp without time zone.
+    """
+    audit = read_table(spark, data_dir, "payments_audit").withColumn("action_day", F.to_date("action_date"))
+    return layout.write_z_ordered(audit, path, [F.col("client_id"), F.unix_date("action_day")],
+                                  ["client_id", "action_date", "amount"])
+
+
+def audit_client_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored copy of the audit log that serves lookups by client and by time."""
+    return spark.read.parquet(stored_copy(spark, "payments_audit_client_time", [table_path(data_dir, "payments_audit")],
+                                          lambda path: write_audit_client_time(spark, data_dir, path)))
+
+
+def in_time(lo: dt.datetime, hi: dt.datetime) -> Column:
+    """``action_date`` in ``[lo, hi)``, with the days that let a scan skip files."""
+    last_day = (hi - dt.timedelta(microseconds=1)).date()
+    return (F.col("action_day").between(F.lit(lo.date()), F.lit(last_day))
+            & (F.col("action_date") >= dates.ntz(lo)) & (F.col("action_date") < dates.ntz(hi)))
+
+
+def layout_audit_client_time(spark: SparkSession, data_dir: str, client: int = 5,
+                             lo: dt.datetime = AUDIT_RANGE[0], hi: dt.datetime = AUDIT_RANGE[1]) -> DataFrame:
+    """Audit rows of one client or of one stretch of time, from one copy of the log
+    that is clustered for both; each of the two reads skips files."""
+    copy = audit_client_time(spark, data_dir)
+    of_client, timely = F.col("client_id").eqNullSafe(F.lit(client)), F.coalesce(in_time(lo, hi), F.lit(False))
+    by_client = copy.filter(F.col("client_id") == client).select(
+        *AUDIT_COLUMNS, F.lit(True).alias("by_client"), timely.alias("by_time"))
+    by_time = copy.filter(in_time(lo, hi) & ~of_client).select(
+        *AUDIT_COLUMNS, F.lit(False).alias("by_client"), F.lit(True).alias("by_time"))
+    return by_client.unionByName(by_time)
+
+
+LAYOUT_AUDIT_CLIENT_TIME_SQL = """
+SELECT * FROM (
+  SELECT *, coalesce(client_id = 5, false) AS by_client,
+         coalesce(action_date >= TIMESTAMP '2024-01-01 00:00:00' AND action_date < TIMESTAMP '2024-02-01 00:00:00', false)
+         AS by_time
+  FROM payments_audit)
+WHERE by_client OR by_time
+"""
+
 NAME_KEY_LENGTH = 5
 
 
@@ -158,3 +207,62 @@ SELECT 'last_name', count(*) FILTER (WHERE starts_with(lower(last_name), 'a')),
        count(*) FILTER (WHERE {_STATE_SQL} = 'CA' AND starts_with(lower(last_name), 'a'))
 FROM customers
 """
+
+
+PROFILED_VALUES = {"customers": ["points"], "order_items": ["quantity", "unit_price"], "invoices": ["invoice_total"],
+                   "payments_audit": ["amount"]}
+
+
+def value_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored summaries of the large tables' numeric columns; ``profile.estimate_range``
+    tells from them how many rows a range filter would touch."""
+    parts = [spark.read.parquet(stored_copy(
+        spark, f"{table}_value_summaries", [table_path(data_dir, table)],
+        lambda path, table=table, columns=columns: profile.value_summaries(
+            read_table(spark, data_dir, table), table, columns).write.parquet(path)))
+        for table, columns in PROFILED_VALUES.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def profile_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value at every fifth percent of the large tables' numeric columns, by stored summaries."""
+    return profile.quantiles(value_summaries(spark, data_dir), list(range(5, 100, 5)))
+
+
+def customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(``group``, ``customer_id``): who is in California, has over 1000 points, has a
+    last name in 'a', or ordered in a year."""
+    customers = read_table(spark, data_dir, "customers")
+    rules = {"CA": text.code_equals("state", "CA"), "points": F.col("points") > 1000,
+             "name": text.starts_with_ci("last_name", "a")}
+    by_rule = customers.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("group"), F.when(rule, F.col("customer_id")).alias("customer_id"))
+        for name, rule in rules.items()])).alias("member")).select("member.*")
+    years = (read_table(spark, data_dir, "store_orders").filter("order_date IS NOT NULL")
+             .select(F.date_format("order_date", "yyyy").alias("group"), "customer_id").distinct()
+             .join(customers.select("customer_id"), "customer_id", "left_semi"))
+    return by_rule.unionByName(years.select("group", "customer_id"))
+
+
+def customer_group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many customers any two groups share, from one stored summary per group."""
+    folder = stored_copy(spark, "customer_group_summaries",
+                         [table_path(data_dir, "customers"), table_path(data_dir, "store_orders")],
+                         lambda path: profile.group_summaries(
+                             customer_groups(spark, data_dir), "group", "customer_id").write.parquet(path))
+    return profile.group_overlaps(spark.read.parquet(folder)).withColumnRenamed("members_both", "customers_both")
+
+
+CUSTOMER_GROUP_OVERLAP_SQL = f"""
+WITH members AS (
+  SELECT 'CA' AS name, customer_id FROM customers WHERE {_STATE_SQL} = 'CA'
+  UNION SELECT 'points', customer_id FROM customers WHERE points > 1000
+  UNION SELECT 'name', customer_id FROM customers WHERE starts_with(lower(last_name), 'a')
+  UNION SELECT CAST(year(order_date) AS VARCHAR), customer_id FROM store_orders JOIN customers USING (customer_id)
+        WHERE order_date IS NOT NULL),
+names AS (SELECT DISTINCT name FROM members UNION SELECT unnest(['CA', 'points', 'name']))
+SELECT a.name AS group_a, b.name AS group_b,
+       (SELECT count(*) FROM members x JOIN members y USING (customer_id) WHERE x.name = a.name AND y.name = b.name)
+       AS customers_both
+FROM names a JOIN names b ON a.name < b.name
+"""

@@ -16,7 +16,9 @@ from ledgerline.functions.dates import ntz
 from ledgerline.operators.layout import file_count
 from ledgerline.session import new_output_dir
 from ledgerline.sources.sinks import write_typed
-from ledgerline.sources.tables import PAYMENTS_AUDIT_MAX_LENGTHS, PAYMENTS_AUDIT_SCHEMA, read_table
+from ledgerline.sources.parts import live_parts, new_part, publish, read_parts
+from ledgerline.sources.stored import stored_copy
+from ledgerline.sources.tables import PAYMENTS_AUDIT_MAX_LENGTHS, PAYMENTS_AUDIT_SCHEMA, read_table, table_path
 
 RUN_TIME = dt.datetime(2025, 1, 1)
 RETENTION_YEARS = 1
@@ -71,16 +73,59 @@ def purge_before(audit: DataFrame, cutoff: dt.datetime, column: str = "action_da
     return audit.filter(F.col(column) >= ntz(cutoff))
 
 
-def audit_retention_purge(spark: SparkSession, data_dir: str,
-                          as_of: dt.datetime = RUN_TIME) -> DataFrame:
+def store_audit(audit: DataFrame, table: str) -> None:
+    """Store audit rows at ``table`` as a table with a part per month of ``action_date``."""
+    folder = new_part(table)
+    dated = audit.filter("action_date IS NOT NULL").withColumn("action_month", F.trunc(F.to_date("action_date"), "month"))
+    # Ordered by time first, so each task writes into one or two months.
+    dated.repartitionByRange("action_date", "client_id", "date", "amount").write.partitionBy("action_month").parquet(folder)
+    months = audit.sparkSession.read.schema(dated.schema).parquet(folder).select("action_month").distinct().collect()
+    publish(audit.sparkSession, table,
+            {f"{month:%Y-%m-%d}": f"{folder}/action_month={month:%Y-%m-%d}" for (month,) in months})
+
+
+def purge_stored_audit(spark: SparkSession, table: str, cutoff: dt.datetime) -> list[str]:
+    """Remove the rows before ``cutoff`` from an audit log stored by ``store_audit``.
+
+    Months before the cutoff leave the table's list of parts, the month that holds
+    it is written anew without the old rows, and later months stay as they are.
+    Returns the months that were written; without anything to remove, nothing is.
+    The files of removed months are left to whoever looks after the storage.
+    """
+    parts = live_parts(spark, table)
+    first = f"{cutoff:%Y-%m}-01"
+    kept = {month: folder for month, folder in parts.items() if month >= first}
+    written = []
+    if first in kept:
+        rows = read_parts(spark, PAYMENTS_AUDIT_SCHEMA, [kept[first]])
+        if not rows.filter(F.col("action_date") < ntz(cutoff)).isEmpty():
+            folder = new_part(table)
+            purge_before(rows, cutoff).write.parquet(folder)
+            kept[first] = folder
+            written.append(first)
+    if kept != parts:
+        publish(spark, table, kept)
+    return written
+
+
+def audit_retention_purge(spark: SparkSession, data_dir: str, as_of: dt.datetime = RUN_TIME,
+                          table: str | None = None) -> DataFrame:
     """Remove audit rows more than one year older than ``as_of``; a row exactly
-    on the cutoff stays.  The kept rows are written as the next audit table
-    (by year, so a later purge can drop whole folders); running again with the
-    same ``as_of`` keeps every row."""
+    on the cutoff stays.
+
+    ``table`` is where the job keeps its audit log between runs; the first run
+    fills it.  Without one, a stored table of this cutoff is used.  Running again
+    with the same ``as_of`` writes nothing.
+    """
     cutoff = one_year_before(as_of)
     kept = purge_before(read_table(spark, data_dir, "payments_audit"), cutoff)
-    out = new_output_dir(spark, "payments_audit_retained")
-    return write_by_year(kept, out).drop("action_year")
+    if table is None:
+        table = stored_copy(spark, f"payments_audit_from_{cutoff:%Y%m%d%H%M%S%f}", [table_path(data_dir, "payments_audit")],
+                            lambda folder: store_audit(kept, folder))
+    elif not live_parts(spark, table):
+        store_audit(kept, table)
+    purge_stored_audit(spark, table, cutoff)
+    return read_parts(spark, kept.schema, list(live_parts(spark, table).values()))
 
 
 AUDIT_RETENTION_PURGE_SQL = """

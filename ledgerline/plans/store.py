@@ -19,6 +19,7 @@ from ledgerline.operators.joins import left_join_many
 from ledgerline.operators.sequence import page
 from ledgerline.operators.subqueries import lookup_scalar, not_in
 from ledgerline.session import shared_dir
+from ledgerline.sources.bucketed import bucket_count, read_bucketed
 from ledgerline.sources.tables import read_table, register_in_namespace, table_path
 
 # The status codes of store orders and their names.
@@ -756,3 +757,33 @@ JOIN (SELECT order_id, sum(quantity * unit_price) AS revenue FROM order_items GR
   ON r.order_id = o.order_id
 GROUP BY ALL
 """
+
+
+def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order as one document with its lines inside and their exact total.
+
+    Orders and lines are stored in equally many buckets of ``order_id``, so the
+    lines are gathered and joined without a shuffle.
+    """
+    tables = [read_table(spark, data_dir, name) for name in ("store_orders", "order_items")]
+    buckets = bucket_count(tables)
+    orders, lines = (read_bucketed(spark, data_dir, name, "order_id", buckets) for name in ("store_orders", "order_items"))
+    value = F.coalesce(F.col("quantity") * F.col("unit_price"), F.lit(0)).cast("decimal(20,2)")
+    gathered = lines.groupBy("order_id").agg(
+        F.sort_array(F.collect_list(F.struct("product_id", "quantity", "unit_price"))).alias("items"),
+        F.sum(value).alias("order_total"))
+    empty = F.array().cast("array<struct<product_id:bigint,quantity:int,unit_price:decimal(9,2)>>")
+    return orders.join(gathered, "order_id", "left").select(
+        "order_id", "customer_id", "order_date", "status", F.coalesce("items", empty).alias("items"),
+        F.coalesce(F.col("order_total"), F.lit(0)).cast("decimal(30,2)").alias("order_total"))
+
+
+ORDER_DOCUMENTS_SQL = """
+SELECT o.order_id, o.customer_id, o.order_date, o.status,
+       coalesce((SELECT list({'product_id': product_id, 'quantity': quantity, 'unit_price': unit_price}
+                             ORDER BY product_id NULLS FIRST, quantity NULLS FIRST, unit_price NULLS FIRST)
+                 FROM order_items i WHERE i.order_id = o.order_id), []) AS items,
+       coalesce((SELECT sum(coalesce(quantity * unit_price, 0)) FROM order_items i WHERE i.order_id = o.order_id), 0)
+       AS order_total
+FROM store_orders o
+"""

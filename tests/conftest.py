@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ["customers", "products", "shippers", "store_orders", "order_items", "order_intake",
           "employees", "invoices", "payments", "payment_changes", "payments_audit", "posts",
-          "order_item_notes"]
+          "order_item_notes", "invoice_entries"]
 
 
 def data_root() -> str:
@@ -69,6 +69,8 @@ def norm(v):
         if math.isnan(v):
             return (3, "nan")
         return (2, format(Decimal(repr(round(v, 6))).normalize(), "f"))
+    if isinstance(v, (list, tuple, dict)):
+        return (6, str([norm(x) for x in (v.values() if isinstance(v, dict) else v)]))
     if isinstance(v, int):
         return (2, str(v))
     if isinstance(v, dt.datetime):

@@ -101,6 +101,9 @@ CASES = [
     (layout.layout_customers_by_state, layout.LAYOUT_CUSTOMERS_BY_STATE_SQL, False),
     (layout.layout_customers_state_points, layout.LAYOUT_CUSTOMERS_STATE_POINTS_SQL, False),
     (layout.layout_audit_by_time, layout.LAYOUT_AUDIT_BY_TIME_SQL, False),
+    (layout.layout_audit_client_time, layout.LAYOUT_AUDIT_CLIENT_TIME_SQL, False),
+    (layout.customer_group_overlap, layout.CUSTOMER_GROUP_OVERLAP_SQL, False),  # small groups are exact
+    (store.order_documents, store.ORDER_DOCUMENTS_SQL, False),
     (layout.layout_name_prefix, layout.LAYOUT_NAME_PREFIX_SQL, False),
     (layout.profile_cardinality, layout.PROFILE_CARDINALITY_SQL, False),
     (layout.profile_prefix_selectivity, layout.PROFILE_PREFIX_SELECTIVITY_SQL, False),
