@@ -12,7 +12,7 @@ from ledgerline.sources.tables import read_table, table_path
 from ledgerline.streaming import payments as stream
 
 
-def run_change_stream(spark: SparkSession, changes_path: str, payments_path: str, state_dir: str,
+def run_change_stream(spark: SparkSession, changes_path: str, state_dir: str,
                       max_files_per_trigger: int | None = None) -> None:
     """Process every change file under ``changes_path`` that is not yet processed.
 
@@ -29,7 +29,7 @@ def run_change_stream(spark: SparkSession, changes_path: str, payments_path: str
         folder, name = os.path.split(source)
         reader = reader.option("pathGlobFilter", name)
         source = folder
-    query = stream.start(spark, reader.parquet(source), payments_path, state_dir)
+    query = stream.start(reader.parquet(source), state_dir)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -37,7 +37,8 @@ def run_change_stream(spark: SparkSession, changes_path: str, payments_path: str
 
 def invoices_so_far(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """The invoices with paid totals as of the last finished batch; may be read while the stream runs."""
-    return stream.invoice_totals(read_table(spark, data_dir, "invoices"), stream.current_effects(spark, state_dir))
+    return stream.invoice_totals(read_table(spark, data_dir, "invoices"), stream.current_effects(
+        spark, state_dir, table_path(data_dir, "payments")))
 
 
 def payment_change_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -50,8 +51,8 @@ def payment_change_stream(spark: SparkSession, data_dir: str, state_dir: str | N
     out = new_output_dir(spark, "payment_change_stream")
     state = state_dir or f"{out}/state"
     changes_path = table_path(data_dir, "payment_changes")
-    run_change_stream(spark, changes_path, table_path(data_dir, "payments"), state)
-    effects = write_table(stream.current_effects(spark, state), f"{out}/effects")
+    run_change_stream(spark, changes_path, state)
+    effects = write_table(stream.current_effects(spark, state, table_path(data_dir, "payments")), f"{out}/effects")
     write_table(stream.audit_rows(effects), f"{out}/audit_added")
     write_table(stream.quarantined(spark, state), f"{out}/quarantine")
     write_table(stream.payments_state(read_table(spark, data_dir, "payments"), effects), f"{out}/payments")

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 # Settings a production session should carry.  Adaptive execution re-plans
 # joins and shuffle sizes at run time, splits skewed join partitions and turns
 # a sort-merge join into a broadcast join only after measuring the real size.
+# RocksDB keeps streaming state on disk, so it may outgrow the executors' heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

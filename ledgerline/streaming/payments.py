@@ -1,44 +1,43 @@
 """Keep invoice paid totals and the payment audit log current from a stream of
 payment changes.
 
-Each payment's change history is kept by Spark's own streaming aggregation:
-``groupBy(payment_id).agg(collect_set(...))`` in update mode holds one
-aggregation buffer per payment in the state store — a set, so replayed
-copies of a change are dropped on arrival, map-side — and every micro-batch
-emits the full history of exactly the payments it changed.  ``foreachBatch``
-then resolves each of those histories in change order with array functions —
-sort, look back one element — all on the JVM, so a
-batch costs work in proportion to the payments it names, not to everything
-received before, and no Python runs inside tasks.
-
-A change that arrives late (in a later batch than its change order) lands in
-its payment's history at the right place, and the payment's effects are
-recomputed whole; the effects recorded by the latest batch that touched a
-payment replace earlier ones.  Signed sums commute, so invoice totals are the
-base totals plus the current effects, and no watermark is needed.
-
-Only one effect depends on the base payments table: a delete that is the
-first change of its payment removes the base row, if there is one.  Those
-deletes are filled in by joining them to the base table — a batch query, so
-adaptive execution can broadcast the small side instead of shuffling the base
-table.  A delete with no base row drops out of the join: it has no effect.
+Each payment's changes are kept by Spark's own streaming aggregation, cut into
+blocks of ``BLOCK_CHANGES`` change numbers: ``groupBy(payment_id,
+block).agg(collect_set(...))`` in update mode holds one small buffer per payment
+and block in the state store.  A payment with any number of changes is thus many
+state entries, never a large one, and a micro-batch touches only the blocks its
+changes fall into.  A set drops replayed copies on arrival.  ``foreachBatch``
+resolves each touched block in change order with array functions, all on the JVM,
+so a batch costs work in proportion to the changes it brings.
+
+Within a block every effect is known but one: a delete that is the block's first
+valid change removes what the payment was before.  The block records that delete
+as open, and its own last valid change for later blocks.  Readers settle the open
+deletes: the last change of the nearest earlier block decides, and without one
+the row of the base payments table, if there is one.
+
+A change that arrives late (in a later batch than its change order) lands in its
+block at the right place, and what the latest batch recorded for a block replaces
+earlier records.  Signed sums commute, so invoice totals are the base totals plus
+the current effects, and no watermark is needed.
 
 Each batch writes one folder named by its batch id, with overwrite, so a
 batch Spark replays after a failure rewrites the same folder.  Every
 ``MERGED`` folders are merged into one of the next level, which keeps only the
-latest rows of each payment, so a reader opens a few folders (their number
+latest rows of each block, so a reader opens a few folders (their number
 grows with the logarithm of the batches) and sees the totals of the last
 finished batch at any time, while the stream runs too.  The query's
 checkpoint holds the progress and the state, so a stopped stream restarts
-where it left off.  State is one history per payment ever changed and does
-not expire: a delete may come weeks after its insert.
+where it left off.  State does not expire: a delete may come weeks after its
+insert.  The session's recommended settings keep it in RocksDB, outside the
+executors' heap.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,8 +51,12 @@ HISTORY_FIELDS = ["change_id", "action_type", "changed_at", *VALUES]
 # Folders merged into one of the next level.
 MERGED = 8
 
-# Kinds of rows a batch records for each payment it touched.
-TOUCHED, EFFECT, FROM_BASE, QUARANTINE = "touched", "effect", "from_base", "quarantine"
+# Change numbers in a block of a payment's history.
+BLOCK_CHANGES = 1024
+BLOCK = ["payment_id", "block"]
+
+# Kinds of rows a batch records for each block it touched.
+TOUCHED, EFFECT, OPEN, LAST, QUARANTINE = "touched", "effect", "open", "last", "quarantine"
 
 
 def _quarantined(c: Column) -> Column:
@@ -66,7 +69,7 @@ def _effect(c: Column, i: Column) -> Column:
     is_insert = c["action_type"] == INSERT
     prev_insert = F.coalesce(prev["action_type"] == INSERT, F.lit(False))
     kind = (F.when(is_insert, F.lit(EFFECT))
-            .when(prev.isNull(), F.lit(FROM_BASE))
+            .when(prev.isNull(), F.lit(OPEN))
             .when(prev_insert, F.lit(EFFECT)))
     values = {v: F.when(is_insert, c[v]).when(prev_insert, prev[v]) for v in VALUES}
     return F.struct(kind.alias("kind"), c["change_id"].alias("change_id"),
@@ -80,12 +83,12 @@ def _field_types(histories: DataFrame) -> dict[str, str]:
 
 
 def resolve_histories(histories: DataFrame) -> DataFrame:
-    """Rows recorded for payments with the given change histories.
+    """Rows recorded for blocks with the given changes.
 
-    For each payment: one ``touched`` row, one ``effect`` row per effective
-    change (with the payment row it adds or removes), a ``from_base`` row for
-    a first-change delete (values to be filled from the base table), and a
-    ``quarantine`` row per insert without an amount.
+    For each block: one ``touched`` row, one ``effect`` row per effective change
+    (with the payment row it adds or removes), an ``open`` row for a delete that
+    comes first (what it removes lies before the block), a ``last`` row with the
+    last valid change, and a ``quarantine`` row per insert without an amount.
     """
     staged = (histories
               .withColumn("_all", F.array_distinct("history"))
@@ -97,32 +100,38 @@ def resolve_histories(histories: DataFrame) -> DataFrame:
     touched = F.array(F.struct(
         F.lit(TOUCHED).alias("kind"),
         *[F.lit(None).cast(t).alias(f) for f, t in _field_types(histories).items()]))
-    rows = F.concat(touched, effects, quarantine)
-    return staged.select("payment_id", F.explode(rows).alias("r")).select("payment_id", "r.*")
+    last = F.transform(F.slice("_valid", F.greatest(F.size("_valid"), F.lit(1)), 1), lambda c: F.struct(
+        F.lit(LAST).alias("kind"), *[c[f].alias(f) for f in HISTORY_FIELDS]))
+    rows = F.concat(touched, effects, last, quarantine)
+    return staged.select(*BLOCK, F.explode(rows).alias("r")).select(*BLOCK, "r.*")
+
+
+def settle(rows: DataFrame, base: DataFrame) -> DataFrame:
+    """The effects among the recorded ``rows`` of all blocks, with the open deletes
+    filled in from the payment's earlier blocks or its row in ``base``."""
+    change = ["payment_id", "change_id", "action_type", "changed_at"]
+    in_order = Window.partitionBy("payment_id").orderBy("block", F.col("kind") == LAST)
+    before = F.lag(F.struct("action_type", *VALUES)).over(in_order)
+    opened = (rows.filter(F.col("kind").isin(OPEN, LAST)).withColumn("_before", before)
+              .filter(F.col("kind") == OPEN))
+    earlier = opened.filter(F.col("_before.action_type") == INSERT).select(
+        *change, *[F.col(f"_before.{v}").alias(v) for v in VALUES])
+    stored = (opened.filter(F.col("_before").isNull()).select(*change)
+              .join(base.select("payment_id", *VALUES), "payment_id"))
+    return (rows.filter(F.col("kind") == EFFECT).select(*change, *VALUES)
+            .unionByName(earlier).unionByName(stored))
 
 
 class HistorySink:
-    """``foreachBatch``: resolve the updated histories, fill deletes of base
-    rows from the base table, write everything under the batch id."""
+    """``foreachBatch``: resolve the updated blocks and write them under the batch id."""
 
-    def __init__(self, state_dir: str, base_payments_path: str):
+    def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
-        self.base_payments_path = base_payments_path
 
     def __call__(self, histories: DataFrame, epoch: int) -> None:
         spark = histories.sparkSession
-        # The resolved batch is read twice below; keep it.
-        resolved = resolve_histories(histories).persist()
-        try:
-            known = resolved.filter(F.col("kind") != FROM_BASE)
-            base = spark.read.parquet(self.base_payments_path).select("payment_id", *VALUES)
-            filled = (resolved.filter(F.col("kind") == FROM_BASE).drop(*VALUES)
-                      .join(base, "payment_id", "inner")
-                      .withColumn("kind", F.lit(EFFECT)))
-            out = known.unionByName(filled.select(*known.columns)).withColumn("epoch", F.lit(epoch))
-            out.write.mode("overwrite").parquet(_folder(self.state_dir, 0, epoch))
-        finally:
-            resolved.unpersist()
+        (resolve_histories(histories).withColumn("epoch", F.lit(epoch))
+         .write.mode("overwrite").parquet(_folder(self.state_dir, 0, epoch)))
         level, done = 1, epoch + 1
         while done % MERGED == 0:
             done //= MERGED
@@ -140,10 +149,9 @@ def _folder(state_dir: str, level: int, run: int) -> str:
 
 
 def _newest(rows: DataFrame) -> DataFrame:
-    """The rows recorded by the latest batch that touched each payment."""
-    latest = (rows.filter(F.col("kind") == TOUCHED).groupBy("payment_id")
-              .agg(F.max("epoch").alias("epoch")))
-    return rows.join(latest, ["payment_id", "epoch"], "left_semi")
+    """The rows recorded by the latest batch that touched each block."""
+    latest = rows.filter(F.col("kind") == TOUCHED).groupBy(*BLOCK).agg(F.max("epoch").alias("epoch"))
+    return rows.join(latest, [*BLOCK, "epoch"], "left_semi")
 
 
 def recorded_folders(spark: SparkSession, state_dir: str) -> list[str]:
@@ -164,32 +172,34 @@ def recorded_folders(spark: SparkSession, state_dir: str) -> list[str]:
     return folders
 
 
-def start(spark: SparkSession, changes_stream: DataFrame, base_payments_path: str, state_dir: str,
+def in_blocks(changes: DataFrame, width: int = BLOCK_CHANGES) -> DataFrame:
+    """The changes of each payment, gathered in blocks of ``width`` change numbers."""
+    block = F.floor(F.col("change_id") / width).alias("block")
+    return changes.groupBy("payment_id", block).agg(F.collect_set(F.struct(*HISTORY_FIELDS)).alias("history"))
+
+
+def start(changes_stream: DataFrame, state_dir: str,
           available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what is there and stops."""
-    histories = (changes_stream.groupBy("payment_id")
-                 .agg(F.collect_set(F.struct(*HISTORY_FIELDS)).alias("history")))
-    writer = (histories.writeStream.outputMode("update")
-              .foreachBatch(HistorySink(state_dir, base_payments_path))
+    writer = (in_blocks(changes_stream).writeStream.outputMode("update")
+              .foreachBatch(HistorySink(state_dir))
               .option("checkpointLocation", f"{state_dir.rstrip('/')}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _latest(spark: SparkSession, state_dir: str, kind: str) -> DataFrame:
-    """Rows of ``kind`` recorded by the latest batch that touched each payment."""
-    rows = spark.read.parquet(*recorded_folders(spark, state_dir))
-    return _newest(rows).filter(F.col("kind") == kind).drop("kind", "epoch")
+def _recorded(spark: SparkSession, state_dir: str) -> DataFrame:
+    return _newest(spark.read.parquet(*recorded_folders(spark, state_dir)))
 
 
-def current_effects(spark: SparkSession, state_dir: str) -> DataFrame:
+def current_effects(spark: SparkSession, state_dir: str, base_payments_path: str) -> DataFrame:
     """The effective changes as of the last processed batch."""
-    return _latest(spark, state_dir, EFFECT)
+    return settle(_recorded(spark, state_dir), spark.read.parquet(base_payments_path))
 
 
 def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
     """Inserts received without an amount; they had no effect."""
-    return _latest(spark, state_dir, QUARANTINE)
+    return _recorded(spark, state_dir).filter(F.col("kind") == QUARANTINE).drop("kind", "epoch", "block")
 
 
 def audit_rows(effects: DataFrame) -> DataFrame:

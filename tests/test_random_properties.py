@@ -92,9 +92,9 @@ def test_generated_ids_equal_a_global_numbering(spark, keys, start):
 
 @SETTINGS
 @given(base_ids=st.sets(st.integers(1, 6), max_size=4), feed=st.lists(change, max_size=14),
-       replays=st.lists(st.integers(0, 13), max_size=3))
-def test_stream_resolution_matches_a_replay(spark, base_ids, feed, replays):
-    from ledgerline.streaming.payments import EFFECT, FROM_BASE, HISTORY_FIELDS, resolve_histories
+       replays=st.lists(st.integers(0, 13), max_size=3), width=st.integers(1, 15))
+def test_stream_resolution_matches_a_replay(spark, base_ids, feed, replays, width):
+    from ledgerline.streaming import payments as stream
 
     base = {pid: (1 + pid % 3, Decimal(pid * 10)) for pid in base_ids}
     numbered = [(i + 1, action, pid, invoice, amount) for i, (action, pid, invoice, amount) in enumerate(feed)]
@@ -102,14 +102,8 @@ def test_stream_resolution_matches_a_replay(spark, base_ids, feed, replays):
              amount if action == "Insert" else None, 1 if action == "Insert" else None, T0)
             for cid, action, pid, invoice, amount in numbered]
     rows += [rows[i] for i in replays if i < len(rows)]
-    histories = (spark.createDataFrame(rows, CHANGES).groupBy("payment_id")
-                 .agg(F.collect_set(F.struct(*HISTORY_FIELDS)).alias("history")))
-    got = []
-    for r in resolve_histories(histories).collect():
-        if r.kind == FROM_BASE and r.payment_id in base:
-            invoice, amount = base[r.payment_id]
-            got.append((r.action_type, r.payment_id, invoice, amount))
-        elif r.kind == EFFECT:
-            got.append((r.action_type, r.payment_id, r.invoice_id, r.amount))
+    recorded = stream.resolve_histories(stream.in_blocks(spark.createDataFrame(rows, CHANGES), width))
+    stored = spark.createDataFrame([(pid, 7, invoice, DAY, amount, 1) for pid, (invoice, amount) in base.items()], PAYMENTS)
+    got = [(r.action_type, r.payment_id, r.invoice_id, r.amount) for r in stream.settle(recorded, stored).collect()]
     want, _ = replay(base, numbered)
     assert sorted(got, key=repr) == want
