@@ -9,12 +9,10 @@ removes the payment if it exists at that point — from the base table or from
 an earlier insert — and subtracts its amount (NULL counting 0); otherwise it
 does nothing.  Every effective change yields one audit row.
 
-Everything here is keyed by payment id.  The per-payment order is resolved
-with a look-back that stays balanced even if one payment id carried a third
-of the feed (``operators.sequence.previous_in_key``), invoice deltas are
-summed per invoice (map-side partial aggregation collapses busy invoices), and
-only invoices that a change touches are joined, never the whole payment table
-with itself.
+The order of a payment's changes is resolved in ``streaming.payments``, for
+streams and whole tables alike.  Here, invoice deltas are summed per invoice
+(map-side partial aggregation collapses busy invoices), and only invoices that a
+change touches are joined, never the whole payment table with itself.
 """
 
 from __future__ import annotations
@@ -25,8 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import utc_wall_time
-from ledgerline.operators.sequence import previous_in_key
-from ledgerline.sources.sinks import stage
 
 INSERT = "Insert"
 DELETE = "Delete"
@@ -88,58 +84,6 @@ def insert_audit(inserts: DataFrame) -> DataFrame:
                           utc_wall_time("changed_at").alias("action_date"))
 
 
-def resolve_changes(base: DataFrame, changes: DataFrame, replays: bool = True) -> DataFrame:
-    """Decide the effect of every distinct, non-quarantined change.
-
-    Returns the changes with ``effective`` and the payment image the change
-    adds or removes (``img_*`` columns: for an insert its own values, for a
-    delete the removed row's values).  A delete is effective when the previous
-    change of the same payment is an insert, or when it is the first change
-    and the base table holds the payment.  ``replays=False`` says that
-    ``changes`` holds every change once.
-    """
-    valid = (distinct_changes(changes) if replays else changes).filter(~is_quarantined())
-    staged = stage(previous_in_key(valid, "payment_id", "change_id", ["action_type", *PAYMENT_VALUES],
-                                   prefix="_prev_"), "change_order")
-    # Only a delete that is its payment's first change reads the base table.
-    # Those few are looked up with an inner join (either side may be
-    # broadcast), so the base table is never shuffled to meet the whole feed.
-    first_deletes = staged.filter((F.col("action_type") == DELETE)
-                                  & F.col("_prev_action_type").isNull()).select("change_id", "payment_id")
-    base_rows = base.select("payment_id", *[F.col(c).alias(f"base_{c}") for c in PAYMENT_VALUES],
-                            F.lit(True).alias("base_exists"))
-    from_base = first_deletes.join(base_rows, "payment_id").drop("payment_id")
-    staged = staged.join(from_base, "change_id", "left")
-    is_insert = F.col("action_type") == INSERT
-    from_prev = F.col("_prev_action_type") == INSERT
-    from_base = F.col("_prev_action_type").isNull() & F.coalesce(F.col("base_exists"), F.lit(False))
-    effective = is_insert | (~is_insert & (F.coalesce(from_prev, F.lit(False)) | from_base))
-    images = {}
-    for c in PAYMENT_VALUES:
-        images[f"img_{c}"] = (F.when(is_insert, F.col(c))
-                              .when(F.coalesce(from_prev, F.lit(False)), F.col(f"_prev_{c}"))
-                              .otherwise(F.col(f"base_{c}")))
-    resolved = staged.withColumn("effective", effective).withColumns(images)
-    return resolved.select("change_id", "payment_id", "action_type", "changed_at", "effective",
-                           *images.keys())
-
-
-def change_audit(resolved: DataFrame) -> DataFrame:
-    """Audit rows (the declared audit table's shape) for the effective changes."""
-    return (resolved.filter("effective")
-            .select(F.col("img_client_id").alias("client_id"), F.col("img_date").alias("date"),
-                    F.col("img_amount").alias("amount"), "action_type",
-                    utc_wall_time("changed_at").alias("action_date")))
-
-
-def change_deltas(resolved: DataFrame) -> DataFrame:
-    """Signed per-change amounts for the invoices the effective changes touch."""
-    sign = F.when(F.col("action_type") == INSERT, F.lit(1)).otherwise(F.lit(-1))
-    return (resolved.filter("effective")
-            .select(F.col("img_invoice_id").alias("invoice_id"),
-                    (F.coalesce(F.col("img_amount"), zero()) * sign).alias("delta")))
-
-
 def touched_versions(base: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """For the payments the feed names: (their ids, their rows before, their rows after).
 

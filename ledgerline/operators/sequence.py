@@ -62,6 +62,22 @@ def previous_in_key(df: DataFrame, key: str, order: str, columns: list[str],
     return out.drop(blk, first, "_seq_carry", *[f"_seq_in_{c}" for c in columns])
 
 
+def number_in_key(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Add ``name``: the row's number within its ``key`` by ascending ``order``, from 1.
+
+    Rows are numbered in blocks, as in ``previous_in_key``, and the sizes of a
+    key's earlier blocks are added.
+    """
+    low, width = block_width(df, order)
+    staged = df.withColumn("_seq_block", F.expr(f"(`{order}` - {low}) div {width}"))
+    inner = staged.withColumn(name, F.row_number().over(Window.partitionBy(key, "_seq_block").orderBy(order)))
+    earlier = Window.partitionBy(key).orderBy("_seq_block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = staged.groupBy(key, "_seq_block").agg(F.count("*").alias("_seq_size"))
+    before = sizes.select(key, "_seq_block", F.coalesce(F.sum("_seq_size").over(earlier), F.lit(0)).alias("_seq_before"))
+    return (inner.join(before, [key, "_seq_block"])
+            .withColumn(name, F.col(name) + F.col("_seq_before")).select(*df.columns, name))
+
+
 def page(df: DataFrame, key: str, skip: int, take: int, after: object = None) -> DataFrame:
     """Rows ``skip + 1`` to ``skip + take`` of ``df`` in ascending ``key`` order.
 

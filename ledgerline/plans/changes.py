@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import propagate
 from ledgerline.operators.changes import assign_ids, conform, delete_where, update_where
+from ledgerline.operators.sequence import number_in_key, previous_in_key
 from ledgerline.operators.views import ViewCheckError, restricted_view
 from ledgerline.plans.invoicing import balance_view
 from ledgerline.session import new_output_dir
-from ledgerline.sources.sinks import write_table
+from ledgerline.sources.sinks import stage, write_table
 from ledgerline.sources.tables import read_table, table_path
+from ledgerline.streaming.payments import QUARANTINE, audit_rows, in_blocks, resolve_histories, settle
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -284,12 +286,11 @@ def payment_audit_log(spark: SparkSession, data_dir: str,
     order; appended to the audit table as new files, with inserts that lack an
     amount quarantined.  Returns the new audit rows."""
     out = out or new_output_dir(spark, "payment_audit_log")
-    changes = write_table(propagate.distinct_changes(_t(spark, data_dir, "payment_changes")),
-                          f"{out}/changes")
-    write_table(changes.filter(propagate.is_quarantined()).withColumn("rule", F.lit("amount is NULL")),
-                f"{out}/quarantine")
-    resolved = propagate.resolve_changes(_t(spark, data_dir, "payments"), changes, replays=False)
-    return write_table(propagate.change_audit(resolved), f"{out}/audit_added")
+    # Resolved once, by the rules of the payment stream; both outputs read what was written.
+    resolved = write_table(resolve_histories(in_blocks(_t(spark, data_dir, "payment_changes"))), f"{out}/resolved")
+    write_table(resolved.filter(F.col("kind") == QUARANTINE).drop("kind", "block")
+                .withColumn("rule", F.lit("amount is NULL")), f"{out}/quarantine")
+    return write_table(audit_rows(settle(resolved, _t(spark, data_dir, "payments"))), f"{out}/audit_added")
 
 
 # Effective changes in change order: a delete counts when the payment's previous
@@ -331,6 +332,48 @@ FROM invoices i LEFT JOIN d ON d.invoice_id = i.invoice_id
 """
 
 
+def payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every payment with the time it began and ended.
+
+    A stored payment is its first version, each insert begins one, and the next
+    effective change of the payment ends it, so the payments of any moment are the
+    versions that hold then.
+    """
+    payments = _t(spark, data_dir, "payments")
+    valid = stage(propagate.distinct_changes(_t(spark, data_dir, "payment_changes"))
+                  .filter(F.col("action_type").isin(propagate.INSERT, propagate.DELETE) & ~propagate.is_quarantined())
+                  .withColumn("_from_last", -F.col("change_id")), "payment_versions")
+    # Looking back from the last change finds the one that follows.
+    inserts = (previous_in_key(valid, "payment_id", "_from_last", ["changed_at"], prefix="next_")
+               .filter(F.col("action_type") == propagate.INSERT))
+    numbered = number_in_key(inserts, "payment_id", "change_id", "version")
+    stored = numbered.select("payment_id").distinct().join(payments, "payment_id", "left_semi").withColumn("_stored", F.lit(1))
+    values = ["client_id", "invoice_id", "date", "amount", "payment_method"]
+    begun = numbered.join(stored, "payment_id", "left").select(
+        "payment_id", (F.col("version") + F.coalesce("_stored", F.lit(0))).cast("int").alias("version"), *values,
+        F.col("changed_at").alias("valid_from"), F.col("next_changed_at").alias("valid_to"))
+    ended = valid.groupBy("payment_id").agg(F.min_by("changed_at", "change_id").alias("valid_to"))
+    first = payments.join(ended, "payment_id", "left").select(
+        "payment_id", F.lit(1).alias("version"), *values, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to")
+    return first.unionByName(begun)
+
+
+PAYMENT_HISTORY_SQL = """
+WITH events AS (
+  SELECT payment_id, NULL AS change_id, 'Insert' AS action_type, client_id, invoice_id, date, amount, payment_method,
+         NULL AS changed_at
+  FROM payments
+  UNION ALL
+  SELECT payment_id, change_id, action_type, client_id, invoice_id, date, amount, payment_method, changed_at
+  FROM (SELECT DISTINCT * FROM payment_changes)
+  WHERE action_type = 'Delete' OR (action_type = 'Insert' AND amount IS NOT NULL)),
+spans AS (SELECT *, lead(changed_at) OVER (PARTITION BY payment_id ORDER BY change_id NULLS FIRST) AS valid_to FROM events)
+SELECT payment_id, row_number() OVER (PARTITION BY payment_id ORDER BY change_id NULLS FIRST) AS version,
+       client_id, invoice_id, date, amount, payment_method, changed_at AS valid_from, valid_to
+FROM spans WHERE action_type = 'Insert'
+"""
+
+
 def payment_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generic change log between payments before and after the feed.
 

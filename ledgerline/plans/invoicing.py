@@ -438,3 +438,28 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month,
        count(*) FILTER (WHERE amount IS NULL) AS missing_amounts
 FROM payments GROUP BY ALL
 """
+
+
+def invoice_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each invoice's payments first covered it, and how late that was.
+
+    Payments are summed per invoice and day first, so payments of one day count
+    together and an invoice's running total has one step a day.
+    """
+    invoices = read_table(spark, data_dir, "invoices").select("invoice_id", "client_id", "invoice_total", "due_date")
+    daily = (read_table(spark, data_dir, "payments").filter("date IS NOT NULL").groupBy("invoice_id", "date")
+             .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("paid")))
+    so_far = F.sum("paid").over(Window.partitionBy("invoice_id").orderBy("date"))
+    covered = (daily.withColumn("so_far", so_far).join(invoices.select("invoice_id", "invoice_total"), "invoice_id")
+               .filter(F.col("so_far") >= F.col("invoice_total")).groupBy("invoice_id").agg(F.min("date").alias("settled_on")))
+    return invoices.join(covered, "invoice_id", "left").withColumn("days_late", F.date_diff("settled_on", "due_date"))
+
+
+INVOICE_SETTLEMENT_SQL = """
+WITH daily AS (SELECT invoice_id, date, coalesce(sum(amount), 0) AS paid FROM payments GROUP BY ALL),
+running AS (SELECT invoice_id, date, sum(paid) OVER (PARTITION BY invoice_id ORDER BY date) AS so_far FROM daily),
+settled AS (SELECT i.invoice_id, min(r.date) AS settled_on FROM invoices i JOIN running r USING (invoice_id)
+            WHERE so_far >= invoice_total GROUP BY ALL)
+SELECT invoice_id, client_id, invoice_total, due_date, settled_on, date_diff('day', due_date, settled_on) AS days_late
+FROM invoices LEFT JOIN settled USING (invoice_id)
+"""

@@ -787,3 +787,28 @@ SELECT o.order_id, o.customer_id, o.order_date, o.status,
        AS order_total
 FROM store_orders o
 """
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each starting month order again in the months after.
+
+    A customer's months are gathered once; there are few, however many orders.
+    """
+    months = (read_table(spark, data_dir, "store_orders").groupBy("customer_id")
+              .agg(F.collect_set(F.trunc("order_date", "month")).alias("months")))
+    active = (months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", "month").agg(F.count("*").alias("customers_active")))
+    sizes = active.filter("month = cohort_month").select("cohort_month", F.col("customers_active").alias("cohort_size"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_size", "customers_active")
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH months AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM store_orders),
+started AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM months)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since,
+       (SELECT count(DISTINCT customer_id) FROM started s WHERE s.cohort_month = t.cohort_month) AS cohort_size,
+       count(*) AS customers_active
+FROM started t GROUP BY cohort_month, month
+"""

@@ -31,10 +31,11 @@ def _latest(spark: SparkSession, table: str) -> tuple[int, dict[str, str]]:
     versions = _versions(spark, table)
     if versions is None:
         return 0, {}
-    newest = versions.agg(F.max("version")).first()[0] or 0
-    rows = versions.filter(F.col("version") == newest).collect()
-    # A part of its own stands for a version without parts.
-    return newest, {row["part"]: row["folder"] for row in rows if row["part"] is not None}
+    newest = (versions.groupBy("version").agg(F.collect_list(F.struct("part", "folder")).alias("parts"))
+              .orderBy(F.desc("version")).limit(1).collect())
+    # A row without a part stands for a version that has none.
+    return max([row["version"] for row in newest], default=0), {
+        part: folder for row in newest for part, folder in row["parts"] if part is not None}
 
 
 def live_parts(spark: SparkSession, table: str) -> dict[str, str]:

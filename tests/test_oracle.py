@@ -103,6 +103,9 @@ CASES = [
     (layout.layout_audit_by_time, layout.LAYOUT_AUDIT_BY_TIME_SQL, False),
     (layout.layout_audit_client_time, layout.LAYOUT_AUDIT_CLIENT_TIME_SQL, False),
     (layout.customer_group_overlap, layout.CUSTOMER_GROUP_OVERLAP_SQL, False),  # small groups are exact
+    (changes.payment_history, changes.PAYMENT_HISTORY_SQL, False),
+    (invoicing.invoice_settlement, invoicing.INVOICE_SETTLEMENT_SQL, False),
+    (store.customer_retention, store.CUSTOMER_RETENTION_SQL, False),
     (store.order_documents, store.ORDER_DOCUMENTS_SQL, False),
     (layout.layout_name_prefix, layout.LAYOUT_NAME_PREFIX_SQL, False),
     (layout.profile_cardinality, layout.PROFILE_CARDINALITY_SQL, False),

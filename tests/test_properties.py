@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerline.operators import propagate
 from ledgerline.plans import changes, layout, store
+from ledgerline.streaming import payments as stream
 from ledgerline.sources.sinks import write_typed
 from ledgerline.sources.tables import (INVOICES_SCHEMA, PAYMENTS_AUDIT_MAX_LENGTHS, PAYMENTS_AUDIT_SCHEMA,
                                        PAYMENTS_SCHEMA, read_table, read_typed)
@@ -238,10 +239,10 @@ def test_insert_then_delete_restores_totals(spark):
         "changed_at")
     both = inserts.unionByName(deletes)
     invoices = read_table(spark, where, "invoices")
-    resolved = propagate.resolve_changes(read_table(spark, where, "payments"), both)
-    after = propagate.apply_deltas(invoices, propagate.change_deltas(resolved))
+    effects = stream.settle(stream.resolve_histories(stream.in_blocks(both)), read_table(spark, where, "payments"))
+    after = stream.invoice_totals(invoices, effects)
     assert after.exceptAll(invoices).count() == 0
-    assert resolved.filter("effective").count() == 2 * inserts.count()
+    assert effects.count() == 2 * inserts.count()
 
 
 def test_append_rows_adds_files_without_rewriting(spark):

@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators import propagate
 from ledgerline.operators.changes import assign_ids
 from ledgerline.operators.sequence import previous_in_key
+from ledgerline.streaming import payments as stream
 
 # Derandomised: the same examples every run, so the suite is repeatable.
 SETTINGS = settings(max_examples=12, deadline=None, derandomize=True,
@@ -30,46 +30,20 @@ amounts = st.one_of(st.none(), st.integers(-500, 5000).map(lambda c: Decimal(c).
 change = st.tuples(st.sampled_from(["Insert", "Delete"]), st.integers(1, 6), st.integers(1, 3), amounts)
 
 
-def replay(base: dict, feed: list) -> tuple[list, dict]:
-    """Apply the feed in change order, one change at a time: the audit rows and
-    the signed total per invoice."""
+def replay(base: dict, feed: list) -> list:
+    """Apply the feed in change order, one change at a time: the audit rows."""
     state = dict(base)
-    audit, delta = [], {}
+    audit = []
     for change_id, action, pid, invoice, amount in sorted(feed):
         if action == "Insert":
             if amount is None:
                 continue
             state[pid] = (invoice, amount)
             audit.append((action, pid, invoice, amount))
-            delta[invoice] = delta.get(invoice, 0) + amount
         elif pid in state:
             invoice_was, amount_was = state.pop(pid)
             audit.append((action, pid, invoice_was, amount_was))
-            delta[invoice_was] = delta.get(invoice_was, 0) - (amount_was or 0)
-    return sorted(audit, key=repr), {k: v for k, v in delta.items() if v != 0}
-
-
-@SETTINGS
-@given(base_ids=st.sets(st.integers(1, 6), max_size=4), feed=st.lists(change, max_size=14),
-       replays=st.lists(st.integers(0, 13), max_size=3))
-def test_change_rules_match_a_replay(spark, base_ids, feed, replays):
-    base = {pid: (1 + pid % 3, Decimal(pid * 10)) for pid in base_ids}
-    numbered = [(i + 1, action, pid, invoice, amount) for i, (action, pid, invoice, amount) in enumerate(feed)]
-    rows = [(cid, 0, action, pid, 7, invoice if action == "Insert" else None, DAY if action == "Insert" else None,
-             amount if action == "Insert" else None, 1 if action == "Insert" else None, T0)
-            for cid, action, pid, invoice, amount in numbered]
-    rows += [rows[i] for i in replays if i < len(rows)]
-    base_df = spark.createDataFrame([(pid, 7, inv, DAY, amt, 1) for pid, (inv, amt) in base.items()], PAYMENTS)
-    changes = spark.createDataFrame(rows, CHANGES)
-    resolved = propagate.resolve_changes(base_df, changes)
-
-    got_audit = sorted(((r.action_type, r.payment_id, r.img_invoice_id, r.img_amount)
-                        for r in resolved.filter("effective").collect()), key=repr)
-    got_delta = {r.invoice_id: r.delta for r in propagate.change_deltas(resolved)
-                 .groupBy("invoice_id").agg(F.sum("delta").alias("delta")).collect() if r.delta != 0}
-    want_audit, want_delta = replay(base, [(cid, a, p, i, m) for cid, a, p, i, m in numbered])
-    assert got_audit == want_audit
-    assert got_delta == want_delta
+    return sorted(audit, key=repr)
 
 
 @SETTINGS
@@ -94,8 +68,6 @@ def test_generated_ids_equal_a_global_numbering(spark, keys, start):
 @given(base_ids=st.sets(st.integers(1, 6), max_size=4), feed=st.lists(change, max_size=14),
        replays=st.lists(st.integers(0, 13), max_size=3), width=st.integers(1, 15))
 def test_stream_resolution_matches_a_replay(spark, base_ids, feed, replays, width):
-    from ledgerline.streaming import payments as stream
-
     base = {pid: (1 + pid % 3, Decimal(pid * 10)) for pid in base_ids}
     numbered = [(i + 1, action, pid, invoice, amount) for i, (action, pid, invoice, amount) in enumerate(feed)]
     rows = [(cid, 0, action, pid, 7, invoice if action == "Insert" else None, DAY if action == "Insert" else None,
@@ -105,5 +77,5 @@ def test_stream_resolution_matches_a_replay(spark, base_ids, feed, replays, widt
     recorded = stream.resolve_histories(stream.in_blocks(spark.createDataFrame(rows, CHANGES), width))
     stored = spark.createDataFrame([(pid, 7, invoice, DAY, amount, 1) for pid, (invoice, amount) in base.items()], PAYMENTS)
     got = [(r.action_type, r.payment_id, r.invoice_id, r.amount) for r in stream.settle(recorded, stored).collect()]
-    want, _ = replay(base, numbered)
+    want = replay(base, numbered)
     assert sorted(got, key=repr) == want
