@@ -28,6 +28,7 @@ ITEMS_AT_ONCE = 10_000
 # A sequence with at most this share of its room left is done.
 NEARLY_FULL = 1 / 128
 _WORDS_KEPT = 700_000
+_LONGEST_KEPT = 100
 _encoders: dict[int, WordIds] = {}
 
 
@@ -36,13 +37,15 @@ class WordIds(dict):
 
     For tokenizers that drop white space, words are tokenised on their own, so
     a text's ids are those of its words in a row.  The memory is emptied when
-    ``_WORDS_KEPT`` words are in it.
+    ``_WORDS_KEPT`` words are in it; longer ones than ``_LONGEST_KEPT`` bytes are
+    not kept.  A text that holds one of the tokenizer's added tokens, such as an
+    end-of-text mark, is tokenised whole.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters: dict[str, str | None] = {}
         probe = "Ab c.\n\td, Éé 1"
         self.by_word = self._whole(probe) == b"".join(self._whole(w) for w in probe.split())
@@ -80,11 +83,12 @@ class WordIds(dict):
             ids = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
         else:
             ids = self._whole(text)
-        self[word] = ids
+        if len(word) <= _LONGEST_KEPT:
+            self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:
-        if not self.by_word:
+        if not self.by_word or any(token in text for token in self.added):
             return self._whole(text.decode())
         return b"".join(map(self.__getitem__, (text.lower() if self.any_case else text).split()))
 

@@ -1,27 +1,26 @@
 """Near duplicates by SimHash fingerprints that differ in a few bits.
 
 A text's 64-bit fingerprint takes, bit by bit, the majority over the hashes of
-its word shingles.  Fingerprints within ``MAX_BITS`` bits differ in at most
-that many of their eight bytes, so they agree in at least ``8 - MAX_BITS``
-positional bytes.  The search indexes fingerprints by the bytes they hold at
-given positions, counts the positional bytes each pair found there shares,
-drops pairs below the guaranteed count, and verifies the rest bit by bit.
-
-A posting of one byte would hold 1/256 of all fingerprints, so postings hold
-four bytes: two of the four byte pairs (0-1, 2-3, 4-5, 6-7).  Two changed bits
-touch at most two byte pairs, so a linked pair always shares such a posting.
-
-A posting with many fingerprints (near copies in their thousands) is not
-paired up.  There, each fingerprint is listed under itself and under every
-value one bit away in its free bytes.  Two fingerprints are within two bits
-exactly when these lists meet, and each list entry is held by at most 33
-fingerprints, so linking all of them to the smallest finds every link's
-component with work in proportion to the posting.
+its word shingles.  Fingerprints within ``MAX_BITS`` = 2 bits differ in at most two of
+their eight bytes, so they share at least six positional bytes.
+
+The inverted index lists every fingerprint under each choice of six of its bytes
+with their positions, 28 in all.  Two fingerprints that meet in a posting have the
+guaranteed number of bytes in common, whatever their other bytes; pairs below
+that count never meet.
+
+A posting may hold near copies in their thousands, so it is not paired up.  Its
+fingerprints are listed under themselves and under every value one bit away in
+the two free bytes.  Two of them are within two bits exactly when these lists
+meet, and each entry is held by at most 17 fingerprints.  Linking all of those to the
+smallest reaches every component with work in proportion to the posting, and each
+link is verified bit by bit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -34,8 +33,6 @@ from ledgerline.llm.text import keep_rows, row_key
 from ledgerline.sources.sinks import stage
 
 MAX_BITS = 2
-# Postings up to this size are paired up; larger ones go by one-bit neighbours.
-PAIRED_POSTING = 16
 _SHINGLES_AT_ONCE = 1 << 18
 
 
@@ -75,61 +72,40 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return fingerprints(text.cast("binary"))
 
 
-def _shared_bytes(a: str, b: str) -> Column:
-    """Number of positions at which two fingerprints hold the same byte."""
-    differing = F.col(a).bitwiseXOR(F.col(b))
-    same = F.lit(0)
-    for position in range(8):
-        octet = F.shiftrightunsigned(differing, 8 * position).bitwiseAND(F.lit(0xFF))
-        same = same + F.when(octet == 0, 1).otherwise(0)
-    return same
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+# Pairs of bytes that a posting leaves free; the other six are its key.
+FREE_BYTES = list(combinations(range(8), 2))
 
 
 def _postings(prints: DataFrame) -> DataFrame:
-    """(posting, fp, free): each fingerprint under the four bytes it holds at two
-    byte pairs; ``free`` masks the byte pairs outside the posting."""
-    entries = []
-    for i in range(4):
-        for j in range(i + 1, 4):
-            mask = (0xFFFF << (16 * i)) | (0xFFFF << (16 * j))
-            signed = mask - (1 << 64) if mask >> 63 else mask
-            entries.append(F.struct(F.lit(4 * i + j).alias("pairs"),
-                                    F.col("fp").bitwiseAND(F.lit(signed).cast("long")).alias("held")))
-    return prints.select("fp", F.explode(F.array(*entries)).alias("posting"))
+    """(``free``, ``held``, ``fp``): each fingerprint under every choice of six of its bytes.
+    ``free`` is the place in ``FREE_BYTES`` of the two bytes left out."""
+    masks = [_signed(~(0xFF << 8 * i | 0xFF << 8 * j) % (1 << 64)) for i, j in FREE_BYTES]
+    entries = F.array(*[F.struct(F.lit(n).alias("free"), F.col("fp").bitwiseAND(F.lit(mask).cast("long")).alias("held"))
+                        for n, mask in enumerate(masks)])
+    return prints.select("fp", F.explode(entries).alias("p")).select("p.free", "p.held", "fp")
 
 
 def near_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) between distinct fingerprints ``fp`` that differ in 1 to
     ``MAX_BITS`` bits.  Every returned link is a true one, and any two
     fingerprints within the distance are connected through returned links."""
-    postings = stage(_postings(prints), "simhash_postings")
-    sizes = postings.groupBy("posting").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = stage(postings.join(sizes, "posting"), "simhash_shared")
-
-    small = shared.filter(F.col("size") <= PAIRED_POSTING)
-    pairs = (small.select("posting", F.col("fp").alias("a"))
-             .join(small.select("posting", F.col("fp").alias("b")), "posting")
-             .filter(F.col("a") < F.col("b"))
-             .filter(_shared_bytes("a", "b") >= 8 - MAX_BITS)
-             .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
-             .select("a", "b"))
-
-    flips = [F.lit(0).cast("long")] + [F.lit((1 << bit) - ((1 << 64) if bit == 63 else 0)).cast("long")
-                                       for bit in range(64)]
-    free = {4 * i + j: [0] + [1 + bit for bit in range(64) if bit // 16 not in (i, j)]
-            for i in range(4) for j in range(i + 1, 4)}
-    choose = F.lit(None).cast("array<bigint>")
-    for pairs_held, places in free.items():
-        choose = (F.when(F.col("posting.pairs") == pairs_held, F.array(*[flips[p] for p in places]))
-                  .otherwise(choose))
-    listed = (shared.filter(F.col("size") > PAIRED_POSTING)
-              .select("posting", "fp", F.explode(choose).alias("flip"))
-              .withColumn("neighbour", F.col("fp").bitwiseXOR(F.col("flip"))))
-    # At most 33 distinct fingerprints lie within one free bit of a value.
-    lowest = F.min("fp").over(Window.partitionBy("posting", "neighbour"))
-    hot = (listed.select(F.col("fp").alias("a"), lowest.alias("b"))
-           .filter(F.col("a") != F.col("b")))
-    return pairs.unionByName(hot)
+    postings = _postings(prints)
+    sizes = postings.groupBy("free", "held").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = stage(postings.join(sizes, ["free", "held"]).select("free", "held", "fp"), "simhash_shared")
+
+    flips = F.array(*[F.array(F.lit(0).cast("long"), *[F.lit(_signed(1 << bit)).cast("long")
+                                                       for byte in free for bit in range(8 * byte, 8 * byte + 8)])
+                      for free in FREE_BYTES])
+    listed = shared.select("free", "held", "fp", F.explode(F.transform(
+        F.element_at(flips, F.col("free") + 1), lambda flip: F.col("fp").bitwiseXOR(flip))).alias("neighbour"))
+    # At most 17 distinct fingerprints lie within one free bit of a value.
+    lowest = F.min("fp").over(Window.partitionBy("free", "held", "neighbour"))
+    return (listed.select(F.col("fp").alias("a"), lowest.alias("b")).filter(F.col("a") != F.col("b"))
+            .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS).distinct())
 
 
 def find_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -43,11 +43,20 @@ def restore_columns(numbered: DataFrame, names: list[str]) -> DataFrame:
     return numbered.select(*[f"_column_{i}" for i in range(len(names))]).toDF(*names)
 
 
+def id_text(row_id: Column) -> Column:
+    """An id of any type as a text that tells NULL apart, for plain equality joins."""
+    return F.coalesce(F.concat(F.lit("i"), row_id.cast("string")), F.lit(""))
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The rows of ``docs`` whose (id, ``row_key`` of the text) is in ``kept``,
     which has the columns ``_id`` and ``_text_key``.  Rows equal in both are
-    copies of one row, so one of them stays."""
-    keyed = number_columns(docs, row_id=F.col(id_column), row_key=row_key(F.col(text_column)))
-    matched = keyed.join(kept.distinct(), F.col("row_id").eqNullSafe(F.col("_id"))
-                         & (F.col("row_key") == F.col("_text_key")), "left_semi")
+    copies of one row, so one of them stays.
+
+    The join and the removal of copies use the same plain key, so the texts are
+    shuffled once.
+    """
+    keyed = number_columns(docs, row_id=id_text(F.col(id_column)), row_key=row_key(F.col(text_column)))
+    wanted = kept.select(id_text(F.col("_id")).alias("row_id"), F.col("_text_key").alias("row_key"))
+    matched = keyed.join(wanted, ["row_id", "row_key"], "left_semi")
     return restore_columns(matched.dropDuplicates(["row_id", "row_key"]), docs.columns)

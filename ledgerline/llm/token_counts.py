@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 _WORDS_KEPT = 700_000
+_LONGEST_KEPT = 100
 _counters: dict[int, WordCounts] = {}
 
 
@@ -52,36 +53,44 @@ class WordCounts(dict):
         for piece, score in vocabulary.scores.items():
             self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
+        self.longest = max(map(len, vocabulary.scores))
         self.unknown = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
 
     def __missing__(self, word: bytes) -> complex:
         if len(self) >= _WORDS_KEPT:
             self.clear()
-        self[word] = found = self.best_cut(SPACE + word.decode())
+        found = self.best_cut(SPACE + word.decode())
+        if len(word) <= _LONGEST_KEPT:
+            self[word] = found
         return found
 
     def best_cut(self, word: str) -> complex:
-        """A character that is no piece costs ``unknown``; a run of them counts as one."""
-        size = len(word)
-        ending: list[list[tuple[int, float]]] = [[] for _ in range(size + 1)]
-        for last, piece in self.pieces.iter(word):  # longest first at each position
-            ending[last + 1].append(piece)
-        scores, counts, unknown = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
-        for end in range(1, size + 1):
+        """A character that is no piece costs ``unknown``; a run of them counts as one.
+
+        Only the places that a piece can still reach back to are held, so a word
+        of any length needs little memory.
+        """
+        width = self.longest + 1
+        scores, counts, unknown = [0.0] * width, [0] * width, [False] * width
+        pieces = self.pieces.iter(word)  # by end, longest first
+        last, piece = next(pieces, (-1, None))
+        for end in range(1, len(word) + 1):
             best, start, single = None, 0, False
-            for length, score in ending[end]:
-                total = scores[end - length] + score
+            while last + 1 == end:
+                length, score = piece
+                total = scores[(end - length) % width] + score
                 single = single or length == 1
                 if best is None or total > best:
                     best, start = total, end - length
+                last, piece = next(pieces, (-1, None))
             missing = False
             if not single:
-                total = scores[end - 1] + self.unknown
+                total = scores[(end - 1) % width] + self.unknown
                 if best is None or total > best:
                     best, start, missing = total, end - 1, True
-            scores[end], unknown[end] = best, missing
-            counts[end] = counts[start] + (not (missing and unknown[start]))
-        return complex(counts[size], scores[size])
+            count = counts[start % width] + (not (missing and unknown[start % width]))
+            scores[end % width], counts[end % width], unknown[end % width] = best, count, missing
+        return complex(counts[len(word) % width], scores[len(word) % width])
 
 
 def token_count(text: Column, vocabulary: UnigramVocabulary) -> Column:
@@ -104,5 +113,6 @@ def token_count(text: Column, vocabulary: UnigramVocabulary) -> Column:
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``token_count`` (see the function of that name) added."""
+    """``docs`` with ``token_count`` (see the function of that name) added; a column
+    already named so is replaced."""
     return docs.withColumn("token_count", token_count(F.col(text_column), vocabulary))

@@ -24,7 +24,7 @@ from ledgerline.sources.sinks import stage
 CANONICAL = (r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)"
              r"[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)")
 REFRESH = (r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)"
-           r"[^>]*\bcontent\s*=\s*[\"'][^\"'>]*\burl\s*=\s*([^\"'\s>]+)")
+           r"[^>]*\bcontent\s*=\s*[\"'][^\"'>]*\burl\s*=\s*[\"']?([^\"'\s>]+)")
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,10 @@ def url_path(url: Column) -> Column:
 
 
 def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:
-    """(rule, verdict) of the longest rule that fits, else NULL."""
+    """(rule, verdict) of the longest rule that fits, else NULL.  Of two rules for the
+    same host and path, or of equal length, one that allows wins."""
     chosen = F.lit(None).cast("struct<rule:string,verdict:string>")
-    for rule in sorted(rules, key=lambda r: len(r.text)):
+    for rule in sorted(rules, key=lambda r: (len(r.text), r.verdict == "allow", r.text)):
         fits = (((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path))
         chosen = F.when(fits, F.struct(F.lit(rule.text).alias("rule"),
                                        F.lit(rule.verdict).alias("verdict"))).otherwise(chosen)
@@ -71,13 +72,26 @@ def address(url: Column) -> Column:
                                        .otherwise("")))
 
 
+def _without_dots(url: Column) -> Column:
+    """``url`` with the steps ``.`` and ``..`` of its path taken."""
+    path = url_path(url)
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    walked = F.concat(F.regexp_extract(url, "^([^/?#]*://[^/?#]*)", 1), F.array_join(steps, "/"),
+                      F.regexp_extract(url, "^[^?#]*(.*)$", 1))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), walked).otherwise(url)
+
+
 def resolve(base: Column, link: Column) -> Column:
-    """The absolute URL that ``link`` names on the page ``base``."""
+    """The absolute URL that ``link`` names on the page ``base``, as browsers read it."""
     origin = F.regexp_extract(base, "^([^/?#]*://[^/?#]*)", 1)
     folder = F.regexp_replace(url_path(base), "[^/]*$", "")
-    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+    return _without_dots(
+            F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
             .when(link.startswith("//"), F.concat(F.regexp_extract(base, "^([^/?#]*:)", 1), link))
             .when(link.startswith("/"), F.concat(origin, link))
+            .when(link.rlike("^[?#]"), F.concat(origin, url_path(base), link))
             .otherwise(F.concat(origin, F.when(folder == "", "/").otherwise(folder), link)))
 
 

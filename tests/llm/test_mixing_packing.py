@@ -63,7 +63,6 @@ def test_packed_sequences_are_gapless_and_true(spark):
     docs = spark.createDataFrame([(i % 45, t, "p") for i, t in enumerate(texts)], "doc_id long, text string, piece string")
     got = packing.pack(docs, read_tokenizer(), capacity=64).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     expected = []
     for i, text in enumerate(texts):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
