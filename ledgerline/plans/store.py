@@ -216,7 +216,7 @@ ORDER BY {_STATE_SQL} DESC NULLS LAST, lower(first_name) ASC, customer_id ASC
 
 def customers_page(spark: SparkSession, data_dir: str, skip: int = 6, take: int = 3) -> DataFrame:
     """One page of customers in customer id order: skip ``skip`` rows, return
-    ``take``; deep pages are numbered in parallel instead of gathered."""
+    ``take``; each task keeps only the rows up to the page's end."""
     return page(_t(spark, data_dir, "customers"), "customer_id", skip, take)
 
 
