@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import dates, text
+from ledgerline.operators.baskets import bought_together
 from ledgerline.operators.totals import running_total
 from ledgerline.plans.store import drop_client_functions, register_client_functions
 from ledgerline.session import new_output_dir
@@ -204,3 +205,21 @@ SELECT r.order_id, r.product_id, requested,
          - (sum(requested) OVER (PARTITION BY r.product_id ORDER BY order_date, r.order_id) - requested), 0))
 FROM r LEFT JOIN products p ON r.product_id = p.product_id
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, take: int = 5) -> DataFrame:
+    """The ``take`` products most often bought on the same orders as each product."""
+    best = bought_together(read_table(spark, data_dir, "order_items"), "order_id", "product_id", take)
+    return best.select(F.col("item").alias("product_id"), "partner_rank", F.col("partner").alias("other_product_id"),
+                       F.col("together").alias("orders_together"), F.col("baskets").alias("product_orders"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, product_id FROM order_items),
+pairs AS (
+  SELECT a.product_id, b.product_id AS other, count(*) AS together
+  FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY together DESC, other) AS place FROM pairs)
+SELECT r.product_id, place, other, together, (SELECT count(*) FROM l WHERE l.product_id = r.product_id)
+FROM ranked r WHERE place <= 5
+"""

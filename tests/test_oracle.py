@@ -25,6 +25,7 @@ CASES = [
     (fulfilment.client_monthly_statement, fulfilment.CLIENT_MONTHLY_STATEMENT_SQL, False),
     (fulfilment.restore_order_item_key, fulfilment.RESTORE_ORDER_ITEM_KEY_SQL, False),
     (fulfilment.allocate_stock, fulfilment.ALLOCATE_STOCK_SQL, False),
+    (fulfilment.products_bought_together, fulfilment.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     (invoicing.sales_by_client, invoicing.SALES_BY_CLIENT_SQL, False),
     (invoicing.top_clients_by_sales, invoicing.TOP_CLIENTS_BY_SALES_SQL, True),
     (invoicing.client_sales_top_k, invoicing.CLIENT_SALES_TOP_K_SQL, False),
