@@ -121,6 +121,7 @@ CASES = [
     (blog.post_search_phrase, blog.POST_SEARCH_PHRASE_SQL, False),
     (blog.posts_like_phrase, blog.POSTS_LIKE_PHRASE_SQL, False),
     (streams.payment_change_stream, changes.PAYMENT_CHANGE_STREAM_SQL, False),
+    (streams.order_intake_stream, streams.ORDER_INTAKE_STREAM_SQL, False),
     (invoicing.invoice_aging_report, invoicing.INVOICE_AGING_REPORT_SQL, False),
     (invoicing.payment_method_mix, invoicing.PAYMENT_METHOD_MIX_SQL, False),
     (store.order_status_by_year, store.ORDER_STATUS_BY_YEAR_SQL, False),
