@@ -4,7 +4,8 @@ Posts are indexed over title and body together.  The positional index says where
 every word stands.  It is stored range-clustered by word, so each file holds a
 narrow band of words, and all searches share it: the first one builds it, later
 ones read only the files and row groups that may hold their words, and no search
-reads the posts' texts.  A change of the posts leads to a new index.
+reads the posts' texts.  New files of posts are indexed on their own; the words of
+the others are not read again until there are about half as many new ones.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from ledgerline.functions.text import MIN_TOKEN_LENGTH, STOP_WORDS, query_terms
 from ledgerline.operators import layout, search
 from ledgerline.session import new_output_dir
 from ledgerline.sources.sinks import stage, write_table
-from ledgerline.sources.stored import stored_copy
+from ledgerline.sources.stored import stored_segments
 from ledgerline.sources.tables import read_table, table_path
 
 COLUMNS = ["title", "body"]
@@ -34,17 +35,17 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posts")
 
 
-def write_position_index(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Write where every word of the posts stands to ``path``, range-clustered by word."""
-    places = stage(search.build_positions(_posts(spark, data_dir), "post_id", COLUMNS), "post_positions_staged")
+def write_position_index(posts: DataFrame, path: str) -> DataFrame:
+    """Write where every word of ``posts`` stands to ``path``, range-clustered by word."""
+    places = stage(search.build_positions(posts, "post_id", COLUMNS), "post_positions_staged")
     return layout.write_range_clustered(places, path, ["term"], tiebreak=["post_id"])
 
 
 def position_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored positional index of the posts, built if there is none for their present state."""
-    folder = stored_copy(spark, "post_positions", [table_path(data_dir, "posts")],
-                         lambda path: write_position_index(spark, data_dir, path))
-    return spark.read.parquet(folder)
+    """The stored positional index of the posts; only files that it doesn't cover yet are indexed."""
+    folders = stored_segments(spark, "post_positions", table_path(data_dir, "posts"),
+                              lambda files, path: write_position_index(spark.read.parquet(*files), path))
+    return spark.read.parquet(*folders)
 
 
 def post_word_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import search
 from ledgerline.plans import blog
-from ledgerline.sources.stored import stored_copy
+from ledgerline.sources.stored import stored_copy, stored_segments
 from tests.conftest import data_dir
 
 POSTS = "post_id long, title string, body string"
@@ -48,6 +48,53 @@ def test_a_copy_that_failed_does_not_count(spark, tmp_path):
     assert spark.read.parquet(folder).count() == 7
 
 
+def test_new_files_are_indexed_on_their_own(spark, tmp_path):
+    source, built = str(tmp_path / "numbers"), []
+
+    def build(files, folder):
+        built.append(len(files))
+        spark.read.parquet(*files).write.parquet(folder)
+
+    def numbers():
+        folders = stored_segments(spark, "numbers_segments", source, build)
+        return len(folders), sorted(r.id for r in spark.read.parquet(*folders).collect())
+
+    sizes = []
+    for load in range(8):
+        spark.range(load * 10, load * 10 + 10).coalesce(1).write.mode("append").parquet(source)
+        segments, found = numbers()
+        assert found == list(range(load * 10 + 10))
+        sizes.append(segments)
+    # Sizes more than double from segment to segment, so eight equal loads leave three at most.
+    assert max(sizes) <= 3 and built[:2] == [1, 2] and 1 in built[2:]
+    assert numbers() == (sizes[-1], list(range(80))) and len(built) == 8
+
+
+def test_a_replaced_file_is_indexed_again(spark, tmp_path):
+    source = tmp_path / "numbers"
+
+    def numbers():
+        folders = stored_segments(spark, "replaced_segments", str(source),
+                                  lambda files, folder: spark.read.parquet(*files).write.parquet(folder))
+        return sorted(r.id for r in spark.read.parquet(*folders).collect())
+
+    spark.range(0, 3).coalesce(1).write.parquet(str(source / "a"))
+    spark.range(3, 6).coalesce(1).write.parquet(str(source / "b"))
+    assert numbers() == [0, 1, 2, 3, 4, 5]
+    spark.range(7, 9).coalesce(1).write.mode("overwrite").parquet(str(source / "a"))
+    assert numbers() == [3, 4, 5, 7, 8]
+
+
+def test_searches_find_posts_that_came_later(spark, tmp_path):
+    folder = str(tmp_path)
+    later = [("amber lantern in a harbour", 1), ("a quiet meadow", 2), ("the amber lantern", 3)]
+    for n, (body, post_id) in enumerate(later, 1):
+        spark.createDataFrame([(post_id, None, body)], POSTS).coalesce(1).write.mode("append").parquet(f"{folder}/posts.parquet")
+        expected = [i for text, i in later[:n] if "amber lantern" in text]
+        assert sorted(r.post_id for r in blog.post_search_phrase(spark, folder, "amber lantern").collect()) == expected
+        assert sorted(r.post_id for r in blog.post_search_any(spark, folder, ["amber"]).collect()) == expected
+
+
 def test_phrases_in_the_index_equal_a_scan_of_the_texts(spark, tmp_path):
     rng = random.Random(2)
     words = ["the", "a", "of", "Lantern", "lantern", "élan", "elan", "x_1", "..."]
