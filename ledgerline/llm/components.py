@@ -5,7 +5,8 @@ neighbours to its smallest one, then every node links its smaller neighbours
 to the smallest of them.  Each component ends as a star around its smallest
 node.  The number of rounds grows with the logarithm of the longest chain, and
 the edges of a busy node stay separate rows, so a component of any size is
-spread over the tasks.
+spread over the tasks.  Tables with a row per node are joined by merging, since
+broadcasts of them would pile up in the driver's memory round after round.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ def _large_star(edges: DataFrame, job: str) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     # Written first, so that the join can split the edges of a busy node.
     low = stage(_lowest_neighbour(both).withColumn("low", F.least("a", "low")), job)
-    return (both.filter(F.col("b") > F.col("a")).join(low, "a")
+    return (both.filter(F.col("b") > F.col("a")).join(low.hint("merge"), "a")
             .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     low = _lowest_neighbour(edges)
-    moved = (edges.join(low, "a").filter(F.col("b") != F.col("low"))
+    moved = (edges.join(low.hint("merge"), "a").filter(F.col("b") != F.col("low"))
              .select(F.col("b").alias("a"), F.col("low").alias("b")))
     return moved.unionByName(low.select("a", F.col("low").alias("b"))).distinct()
 

@@ -95,7 +95,8 @@ def near_links(prints: DataFrame) -> DataFrame:
     fingerprints within the distance are connected through returned links."""
     postings = _postings(prints)
     sizes = postings.groupBy("free", "held").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = stage(postings.join(sizes, ["free", "held"]).select("free", "held", "fp"), "simhash_shared")
+    # Spark's size estimate misses the 28 postings of a fingerprint, so it would broadcast millions of them.
+    shared = stage(postings.join(sizes.hint("merge"), ["free", "held"]).select("free", "held", "fp"), "simhash_shared")
 
     flips = F.array(*[F.array(F.lit(0).cast("long"), *[F.lit(_signed(1 << bit)).cast("long")
                                                        for byte in free for bit in range(8 * byte, 8 * byte + 8)])
@@ -122,13 +123,14 @@ def find_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
                  "simhash_prints")
     prints = stage(rows.groupBy("fp").agg(F.min("_id").alias("low")), "simhash_distinct")
     labels = connected_components(near_links(prints.select("fp")), "a", "b", "simhash_components")
-    groups = (prints.join(labels, prints["fp"] == labels["node"], "left")
+    # Every table below has a row per fingerprint or group, so none is broadcast.
+    groups = (prints.join(labels.hint("merge"), prints["fp"] == labels["node"], "left")
               .select("fp", "low", F.coalesce("component", "fp").alias("group")))
     # Written first, so that the join below can split a group of many fingerprints.
     reached = stage(groups.groupBy("group").agg(F.min("low").alias("component_id")), "simhash_groups")
-    named = groups.join(reached, "group").select("fp", "component_id", "group")
-    return rows.join(named, "fp").select(F.col("_id").alias(id_column), F.col("fp").alias("fingerprint"),
-                                         "component_id", "group", "text_key")
+    named = groups.join(reached.hint("merge"), "group").select("fp", "component_id", "group")
+    return rows.join(named.hint("merge"), "fp").select(
+        F.col("_id").alias(id_column), F.col("fp").alias("fingerprint"), "component_id", "group", "text_key")
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

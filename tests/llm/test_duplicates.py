@@ -86,6 +86,19 @@ def test_near_links_connect_like_all_pairs(spark):
     assert groups_of(links, signed) == groups_of(near, signed)
 
 
+def test_links_of_many_fingerprints_are_found_without_broadcasts(spark):
+    """A broadcast passes whole through the driver, so none may hold a row per fingerprint."""
+    prints = spark.range(4000).selectExpr("xxhash64(id div 2) ^ (id % 2) AS fp")
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "20k")
+    try:
+        links = simhash.near_links(prints)
+        assert links.count() == 2000
+        assert connected_components(links, "a", "b", "test").count() == 4000
+    finally:
+        spark.conf.unset(limit)
+
+
 def test_near_copies_of_odd_rows(spark):
     words = [f"word{i}" for i in range(400)]
     rows = [(9, " ".join(words)), (4, " ".join(words).upper()), (6, None), (2, " \n"), (5, "other text here"),
