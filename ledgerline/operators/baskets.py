@@ -15,18 +15,22 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.sinks import stage
 
+# Lines and pairs aimed at one task, so that its memory stays the same however many there are.
+PAIRS_PER_TASK = 1_000_000
+FEWEST_TASKS = 8
+
 
 def _best(df: DataFrame, key: str, order: list[str | Column], take: int, rank: str = "rank") -> DataFrame:
     # Spark keeps each task's first rows of a key before the shuffle, so a hot key stays small.
     return df.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*order))).filter(F.col(rank) <= take)
 
 
-def _ordinary_pairs(lines: DataFrame) -> DataFrame:
+def _ordinary_pairs(lines: DataFrame, tasks: int) -> DataFrame:
     """(first, second, together) with first < second, over baskets that fit in a row."""
-    baskets = lines.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    baskets = lines.repartition(tasks, "basket").groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     firsts = baskets.select("items", F.posexplode("items").alias("place", "first"))
     later = F.slice("items", F.col("place") + 2, F.size("items"))
-    return (firsts.select("first", F.explode(later).alias("second"))
+    return (firsts.select("first", F.explode(later).alias("second")).repartition(tasks, "first", "second")
             .groupBy("first", "second").agg(F.count("*").alias("together")))
 
 
@@ -53,9 +57,13 @@ def bought_together(lines: DataFrame, basket: str, item: str, take: int = 5, lar
     """
     lines = stage(lines.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct(),
                   "basket_lines")
-    big = lines.groupBy("basket").count().filter(F.col("count") > large).select("basket")
+    sizes = stage(lines.groupBy("basket").agg(F.count("*").alias("size")), "basket_sizes")
+    # Written first: Spark then knows how few they are and leaves the lines where they lie.
+    big = stage(sizes.filter(F.col("size") > large).select("basket"), "large_baskets")
     big_lines = stage(lines.join(big, "basket", "left_semi"), "large_basket_lines")
-    pairs = _ordinary_pairs(lines.join(big, "basket", "left_anti"))
+    rows = sizes.filter(F.col("size") <= large).agg(F.sum(F.expr("size + size * (size - 1) div 2"))).first()[0] or 0
+    tasks = max(FEWEST_TASKS, -(-rows // PAIRS_PER_TASK))
+    pairs = _ordinary_pairs(lines.join(big, "basket", "left_anti"), tasks)
 
     # Large baskets: classes share as many of them as their lowest items do.
     classes = stage(_classes(big_lines), "item_classes")
@@ -78,8 +86,8 @@ def bought_together(lines: DataFrame, basket: str, item: str, take: int = 5, lar
     both_ways = F.array(F.struct(F.col("first").alias("item"), F.col("second").alias("partner")),
                         F.struct(F.col("second").alias("item"), F.col("first").alias("partner")))
     order = [F.desc("together"), "partner"]
-    near = _best(counted.select(F.explode(both_ways).alias("pair"), "together").select("pair.*", "together"),
-                 "item", order, take).drop("rank")
+    listed = counted.select(F.explode(both_ways).alias("pair"), "together").select("pair.*", "together")
+    near = _best(listed.repartition(2 * tasks, "item"), "item", order, take).drop("rank")
 
     # A pair on both lists counts with its whole, larger number.
     found = near.unionByName(through_large).groupBy("item", "partner").agg(F.max("together").alias("together"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import permutations
 
 import pytest
 
+from ledgerline.operators import baskets
 from ledgerline.operators.baskets import bought_together
 
 
@@ -42,6 +44,16 @@ def test_equals_counting_every_pair(spark, seed, take, large):
     assert sorted(map(tuple, got)) == every_pair(lines, take)
 
 
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    """40 baskets of 10 items have 400 lines and 1,800 pairs, so 22 tasks of about 100 count them."""
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 100)
+    lines = [(basket, item) for basket in range(40) for item in range(basket, basket + 10)]
+    got = bought_together(spark.createDataFrame(lines, "b long, i long"), "b", "i")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(first#\d+L, second#\d+L, 22\)", plan)
+    assert sorted(map(tuple, got.collect())) == every_pair(lines, 5)
+
+
 def test_no_lines(spark):
     assert bought_together(spark.createDataFrame([], "b long, i long"), "b", "i").collect() == []
 
