@@ -33,19 +33,37 @@ def build_postings(docs: DataFrame, id_col: str, columns: list[str]) -> DataFram
             .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
+def _words_with_places(c: str) -> Column:
+    """(term, place) for every word of a text, numbered from 1, sorted by both."""
+    return F.sort_array(F.transform(tokens(c), lambda word, at: F.struct(word.alias("term"), (at + 1).alias("place"))))
+
+
 def build_positions(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     """(id, source, term, positions, tf): where each word stands in each column.
 
     Words are numbered from 1 in every column on its own; stop words and short
     words are kept, so that phrases can be found.  A word's places in one text
-    are gathered on the task that reads the text.
+    are gathered on the task that reads the text, without a shuffle.  Only if
+    ids repeat are the places of their texts merged.
     """
-    texts = F.explode(F.array(*[F.struct(F.lit(c).alias("source"), tokens(c).alias("words")) for c in columns]))
-    words = (docs.select(id_col, texts.alias("t"))
-             .select(id_col, "t.source", F.posexplode("t.words").alias("place", "term")))
-    return (words.groupBy(id_col, "source", "term")
-            .agg(F.sort_array(F.collect_list(F.col("place") + 1)).alias("positions"))
-            .withColumn("tf", F.size("positions").cast("bigint")))
+    texts = F.explode(F.array(*[F.struct(F.lit(c).alias("source"), _words_with_places(c).alias("words"))
+                                for c in columns]))
+    # In the sorted words, a term begins where the word before is another one.
+    begins = F.filter(F.transform("words", lambda word, at: F.when(
+        ~word["term"].eqNullSafe(F.get("words", at - 1)["term"]), at + 1)), lambda at: at.isNotNull())
+    split = docs.select(id_col, texts.alias("t")).select(id_col, "t.source", "t.words").withColumn("begins", begins)
+
+    def gathered(start: Column, n: Column) -> Column:
+        last = F.coalesce(F.get("begins", n + 1) - 1, F.size("words"))
+        places = F.transform(F.sequence(start, last), lambda at: F.element_at("words", at)["place"])
+        return F.struct(F.element_at("words", start)["term"].alias("term"), places.alias("positions"))
+
+    found = (split.select(id_col, "source", F.explode(F.transform("begins", gathered)).alias("w"))
+             .select(id_col, "source", "w.term", "w.positions"))
+    if not docs.groupBy(id_col).count().filter("count > 1").isEmpty():
+        found = (found.groupBy(id_col, "source", "term")
+                 .agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions")))
+    return found.withColumn("tf", F.size("positions").cast("bigint"))
 
 
 def postings_of(positions: DataFrame, id_col: str, terms: list[str]) -> DataFrame:

@@ -121,3 +121,21 @@ def test_searches_share_one_index_and_leave_the_texts_alone(spark):
     assert len(folders) == 1
     read = blog.position_index(spark, where).filter(F.col("term").isin("vizen"))
     assert "PushedFilters: [EqualTo(term,vizen)" in plan_of(read).replace("IsNotNull(term), ", "")
+
+
+def test_places_are_gathered_without_a_shuffle(spark, tmp_path):
+    rows = [(1, "b a B", "the a, b"), (2, None, ""), (3, "É é", "x" + " y x" * 40)]
+    spark.createDataFrame(rows, POSTS).write.parquet(str(tmp_path / "posts"))
+    found = search.build_positions(spark.read.parquet(str(tmp_path / "posts")), "post_id", ["title", "body"])
+    assert "Exchange" not in plan_of(found)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "body", "a", [2], 1), (1, "body", "b", [3], 1), (1, "body", "the", [1], 1),
+        (1, "title", "a", [2], 1), (1, "title", "b", [1, 3], 2),
+        (3, "body", "x", list(range(1, 82, 2)), 41), (3, "body", "y", list(range(2, 81, 2)), 40),
+        (3, "title", "é", [1, 2], 2)]
+
+
+def test_places_of_repeated_ids_are_merged(spark):
+    posts = spark.createDataFrame([(1, "a b", None), (1, "b", None), (2, "a", None)], POSTS)
+    found = search.build_positions(posts, "post_id", ["title", "body"]).collect()
+    assert sorted(map(tuple, found)) == [(1, "title", "a", [1], 1), (1, "title", "b", [1, 2], 2), (2, "title", "a", [1], 1)]
