@@ -14,8 +14,11 @@ is broadcast; everything proportional to the corpus is partitioned.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +36,27 @@ def build_postings(docs: DataFrame, id_col: str, columns: list[str]) -> DataFram
             .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def _words_with_places(c: str) -> Column:
-    """(term, place) for every word of a text, numbered from 1, sorted by both."""
-    return F.sort_array(F.transform(tokens(c), lambda word, at: F.struct(word.alias("term"), (at + 1).alias("place"))))
+def _gather_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn (id, words of a column, words of the next, ...) into a row per text and
+    word with the word's places.
+
+    Rows of one word lie together, so they compress well on their way into the index.
+    """
+    for batch in batches:
+        ids = batch.column(0)
+        for source, texts in zip(batch.schema.names[1:], batch.columns[1:]):
+            words, lengths = texts.flatten(), texts.value_lengths().to_numpy()
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            place = np.arange(1, len(words) + 1) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            word = words.dictionary_encode().indices.to_numpy()
+            order = np.argsort(word, kind="stable")
+            word, text = word[order], text[order]
+            first = np.flatnonzero((np.diff(word, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+            places = pa.ListArray.from_arrays(pa.array(np.append(first, len(words)), pa.int32()),
+                                              pa.array(place[order], pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(text[first])), pa.repeat(source, len(first)), words.take(pa.array(order[first])), places],
+                ["id", "source", "term", "positions"])
 
 
 def build_positions(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
@@ -46,24 +67,14 @@ def build_positions(docs: DataFrame, id_col: str, columns: list[str]) -> DataFra
     are gathered on the task that reads the text, without a shuffle.  Only if
     ids repeat are the places of their texts merged.
     """
-    texts = F.explode(F.array(*[F.struct(F.lit(c).alias("source"), _words_with_places(c).alias("words"))
-                                for c in columns]))
-    # In the sorted words, a term begins where the word before is another one.
-    begins = F.filter(F.transform("words", lambda word, at: F.when(
-        ~word["term"].eqNullSafe(F.get("words", at - 1)["term"]), at + 1)), lambda at: at.isNotNull())
-    split = docs.select(id_col, texts.alias("t")).select(id_col, "t.source", "t.words").withColumn("begins", begins)
-
-    def gathered(start: Column, n: Column) -> Column:
-        last = F.coalesce(F.get("begins", n + 1) - 1, F.size("words"))
-        places = F.transform(F.sequence(start, last), lambda at: F.element_at("words", at)["place"])
-        return F.struct(F.element_at("words", start)["term"].alias("term"), places.alias("positions"))
-
-    found = (split.select(id_col, "source", F.explode(F.transform("begins", gathered)).alias("w"))
-             .select(id_col, "source", "w.term", "w.positions"))
-    if not docs.groupBy(id_col).count().filter("count > 1").isEmpty():
-        found = (found.groupBy(id_col, "source", "term")
+    ids = docs.select(F.col(id_col).alias("id"))
+    found = (docs.select(F.col(id_col).alias("id"), *[tokens(c).alias(c) for c in columns])
+             .mapInArrow(_gather_places, f"id {ids.schema['id'].dataType.simpleString()}, source string, "
+                                         "term string, positions array<int>"))
+    if not ids.groupBy("id").count().filter("count > 1").isEmpty():
+        found = (found.groupBy("id", "source", "term")
                  .agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions")))
-    return found.withColumn("tf", F.size("positions").cast("bigint"))
+    return found.withColumnRenamed("id", id_col).withColumn("tf", F.size("positions").cast("bigint"))
 
 
 def postings_of(positions: DataFrame, id_col: str, terms: list[str]) -> DataFrame:

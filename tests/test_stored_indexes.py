@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +140,11 @@ def test_places_of_repeated_ids_are_merged(spark):
     posts = spark.createDataFrame([(1, "a b", None), (1, "b", None), (2, "a", None)], POSTS)
     found = search.build_positions(posts, "post_id", ["title", "body"]).collect()
     assert sorted(map(tuple, found)) == [(1, "title", "a", [1], 1), (1, "title", "b", [1, 2], 2), (2, "title", "a", [1], 1)]
+
+
+def test_places_of_one_word_lie_together(spark):
+    posts = spark.createDataFrame([(n, "amber", "lantern amber meadow") for n in range(50)], POSTS).coalesce(1)
+    found = search.build_positions(posts, "post_id", ["title", "body"]).collect()
+    assert len(found) == 200
+    assert [(source, term) for (source, term), _ in groupby(found, lambda r: (r.source, r.term))] == [
+        ("title", "amber"), ("body", "lantern"), ("body", "amber"), ("body", "meadow")]
